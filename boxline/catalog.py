@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxline.operators import cleaning, game_features as gf, ingest
+from boxline.names import MODEL_SEASONS
+from boxline.operators import cleaning, game_features as gf, ingest, quality, seasons
 from boxline.sources import read_input
 
 
@@ -93,3 +94,120 @@ def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 47-column team-game feature table."""
     return Inputs(spark, data_dir).game_stats()
+
+
+# Season tables -------------------------------------------------------------
+
+def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player name, team and season: games, minutes, points, rebounds, assists."""
+    inp = Inputs(spark, data_dir)
+    return seasons.player_season_stats(inp.clean(), inp.current_games())
+
+
+def win_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-percent win rate per team-season from the feature table."""
+    return seasons.win_percentage(Inputs(spark, data_dir).game_stats())
+
+
+def home_away_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games, wins and mean margin per team, season and venue side."""
+    inp = Inputs(spark, data_dir)
+    return seasons.home_away_records(gf.game_outcomes(inp.current_games()))
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season standings from results, ranked within each season."""
+    inp = Inputs(spark, data_dir)
+    return seasons.season_standings(gf.game_outcomes(inp.current_games()))
+
+
+def season_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings joined to team-season averages: the input of the season models."""
+    inp = Inputs(spark, data_dir)
+    standings = seasons.season_standings(gf.game_outcomes(inp.current_games()))
+    return seasons.season_model_table(standings, gf.team_season_stats(inp.team_game_rows()))
+
+
+def extreme_seasons(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The n worst and n best team-seasons of the modelled seasons by win percentage."""
+    wins = seasons.win_percentage(Inputs(spark, data_dir).game_stats())
+    return seasons.extreme_seasons(wins, n, MODEL_SEASONS)
+
+
+# Data-quality checks -------------------------------------------------------
+
+def delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-game delivery history and lateness after game day."""
+    inp = Inputs(spark, data_dir)
+    return quality.delivery_log(inp.raw("box_scores"), inp.current_games())
+
+
+def team_code_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team codes of box scores, games and player_stat that match no team."""
+    inp = Inputs(spark, data_dir)
+    return quality.team_code_validation(inp.raw("box_scores"), inp.raw("games"),
+                                        inp.raw("player_stat"), inp.raw("teams"))
+
+
+def player_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per team-game summed from uncleaned lines with plain-digit points."""
+    return quality.player_score_totals(Inputs(spark, data_dir).current_box())
+
+
+def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-games whose summed player points differ from the recorded score."""
+    inp = Inputs(spark, data_dir)
+    return quality.score_reconciliation(quality.player_score_totals(inp.current_box()),
+                                        inp.current_games())
+
+
+def season_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct players seen in each team's box scores per season."""
+    inp = Inputs(spark, data_dir)
+    return quality.season_roster(inp.current_box(), inp.current_games())
+
+
+def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full outer match of season rosters against the season player table."""
+    inp = Inputs(spark, data_dir)
+    return quality.roster_reconciliation(quality.season_roster(inp.current_box(), inp.current_games()),
+                                         ingest.normalised_player_stat(inp.raw("player_stat")))
+
+
+def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reconciled roster rows lack a rating or a games-played figure."""
+    return quality.roster_coverage(roster_reconciliation(spark, data_dir))
+
+
+def orphan_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current team-games whose game is missing from the results."""
+    inp = Inputs(spark, data_dir)
+    return quality.orphan_box_scores(inp.current_box(), inp.raw("games"))
+
+
+def schedule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home, away and total games per team and season in the schedule."""
+    return quality.schedule_counts(Inputs(spark, data_dir).current_games())
+
+
+def schedule_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-seasons whose home and away game counts differ."""
+    return quality.schedule_imbalance(schedule_counts(spark, data_dir))
+
+
+def schedule_vs_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game counts that differ from plan, and games dated outside their season."""
+    inp = Inputs(spark, data_dir)
+    games = inp.current_games()
+    return quality.schedule_vs_calendar(quality.schedule_counts(games), games, inp.raw("seasons"))
+
+
+def expected_games_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-seasons of the feature table whose game count differs from plan."""
+    inp = Inputs(spark, data_dir)
+    return quality.expected_games_check(inp.game_stats(), inp.raw("seasons"))
+
+
+def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of non-null values in every column of the feature table."""
+    return quality.feature_completeness(Inputs(spark, data_dir).game_stats())

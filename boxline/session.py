@@ -25,7 +25,7 @@ def build_session(master: str | None = None, app_name: str = "boxline",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in RUNTIME_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
