@@ -10,8 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxline.names import MODEL_SEASONS
-from boxline.operators import cleaning, game_features as gf, ingest, quality, seasons
+from boxline.names import (
+    CORR_COLUMNS, MARGIN_FEATURES, MODEL_FEATURES, MODEL_SEASONS, RANK_FEATURES, SEQUENTIAL_FEATURES,
+    SUCCESS_FEATURES, TTEST_FEATURES, WIN_FEATURES,
+)
+from boxline.operators import (
+    cleaning, elastic_net, game_features as gf, grouped, ingest, linear, logistic, pairs, quality, roc,
+    seasons,
+)
 from boxline.sources import read_input
 
 
@@ -211,3 +217,168 @@ def expected_games_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of non-null values in every column of the feature table."""
     return quality.feature_completeness(Inputs(spark, data_dir).game_stats())
+
+
+# Opponent pairs and t-tests ------------------------------------------------
+
+def opponent_pairs(spark: SparkSession, data_dir: str, feature: str = "d_rebounds") -> DataFrame:
+    """Each team-game paired with its opponent's value of one feature."""
+    return pairs.opponent_pairs(Inputs(spark, data_dir).game_stats(), feature)
+
+
+def win_loss_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-tests of the opponent edge in wins against losses (report features)."""
+    return pairs.win_loss_ttest(Inputs(spark, data_dir).game_stats(), TTEST_FEATURES, MODEL_SEASONS)
+
+
+def win_loss_ttest_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The win-versus-loss t-test for every model feature and every team-season."""
+    return pairs.win_loss_ttest(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES, None)
+
+
+def insignificant_count(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Per report feature, how many team-seasons show no significant difference."""
+    return pairs.insignificant_count(win_loss_ttest(spark, data_dir), alpha)
+
+
+# Whole-table statistics and models ----------------------------------------
+
+def success_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the season win rate with four team-season averages."""
+    return linear.success_correlations(season_model_table(spark, data_dir), SUCCESS_FEATURES,
+                                       "tot_success")
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation matrix of the 42 numeric feature-table columns."""
+    return linear.correlation_matrix(Inputs(spark, data_dir).game_stats(), CORR_COLUMNS)
+
+
+def rank_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear regression of season rank on the sixteen team-season averages."""
+    table = season_model_table(spark, data_dir)
+    return linear.linear_regression(table, "rank", RANK_FEATURES)
+
+
+def margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear regression of the game margin on nineteen team-game statistics."""
+    return linear.linear_regression(Inputs(spark, data_dir).game_stats(), "game_diff", MARGIN_FEATURES)
+
+
+def stepwise_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both-direction stepwise AIC selection of a linear margin model."""
+    return linear.stepwise_regression(Inputs(spark, data_dir).game_stats(), "game_diff", MARGIN_FEATURES)
+
+
+def added_feature_gain(spark: SparkSession, data_dir: str, label: str = "game_diff",
+                       basic: tuple[str, ...] = ("steals", "blocks"), added: str = "assists") -> DataFrame:
+    """Gain in adjusted R-squared from adding one feature to a linear model."""
+    return linear.added_feature_gain(Inputs(spark, data_dir).game_stats(), label, list(basic), added)
+
+
+def win_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression of winning on fifteen team-game totals."""
+    return logistic.logistic_regression(Inputs(spark, data_dir).game_stats(), "Is_Winner", WIN_FEATURES)
+
+
+def score_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-odds and win probability of every team-game under the fitted win model."""
+    stats = Inputs(spark, data_dir).game_stats()
+    coefficients = logistic.logistic_regression(stats, "Is_Winner", WIN_FEATURES)
+    return logistic.score_rows(stats, coefficients, ["GAME_ID", "TEAM", "Is_Winner"])
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of the win model's in-sample scores."""
+    return roc.roc_curve(score_games(spark, data_dir)).drop("pos", "neg")
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of the win model's in-sample scores."""
+    return roc.roc_auc(roc.roc_curve(score_games(spark, data_dir)))
+
+
+def elastic_net_cv(spark: SparkSession, data_dir: str, label: str = "game_diff",
+                   features: tuple[str, ...] = ("steals", "blocks", "assists")) -> DataFrame:
+    """Elastic-net tuning grid by 3 x 10-fold cross-validation, best row flagged."""
+    grid, _ = elastic_net.elastic_net_cv(Inputs(spark, data_dir).game_stats(), label, list(features),
+                                         ["GAME_ID", "TEAM"])
+    return grid
+
+
+def feature_importance(spark: SparkSession, data_dir: str, label: str = "game_diff",
+                       features: tuple[str, ...] = ("steals", "blocks", "assists")) -> DataFrame:
+    """Absolute coefficients of the tuned elastic net on scaled features."""
+    _, importance = elastic_net.elastic_net_cv(Inputs(spark, data_dir).game_stats(), label,
+                                               list(features), ["GAME_ID", "TEAM"])
+    return importance
+
+
+# Per-team-season models ----------------------------------------------------
+
+def forward_selection(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per team-season forward selection of up to k logistic win-model features."""
+    return grouped.forward_selection(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES,
+                                     MODEL_SEASONS, k)
+
+
+def feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season deviance share of each feature forward selection added."""
+    return grouped.feature_influence(forward_selection(spark, data_dir))
+
+
+def sequential_deviance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season deviance share of ten features entered in fixed order."""
+    return grouped.sequential_deviance(Inputs(spark, data_dir).game_stats(), SEQUENTIAL_FEATURES,
+                                       MODEL_SEASONS)
+
+
+def influence_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per team-season of deviance shares, and the win rate."""
+    stats = Inputs(spark, data_dir).game_stats()
+    selection = grouped.forward_selection(stats, MODEL_FEATURES, MODEL_SEASONS)
+    return grouped.influence_table(selection, seasons.win_percentage(stats), MODEL_FEATURES)
+
+
+def selection_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of team-seasons whose selection chose each candidate feature."""
+    return grouped.selection_frequency(influence_table(spark, data_dir), MODEL_FEATURES)
+
+
+def cohort_frequency(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Selection frequency within the worst, the best and all team-seasons."""
+    stats = Inputs(spark, data_dir).game_stats()
+    wins = seasons.win_percentage(stats)
+    selection = grouped.forward_selection(stats, MODEL_FEATURES, MODEL_SEASONS)
+    table = grouped.influence_table(selection, wins, MODEL_FEATURES)
+    extremes = seasons.extreme_seasons(wins, n, MODEL_SEASONS)
+    return grouped.cohort_frequency(table, extremes, MODEL_FEATURES)
+
+
+def top_features(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per team-season, the k selected features that explained most deviance."""
+    return grouped.top_features(feature_influence(spark, data_dir), k)
+
+
+def team_season_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season logistic win model on all candidates: in-sample probabilities."""
+    scores = grouped.logistic_scores(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES,
+                                     MODEL_SEASONS, with_cv=False)
+    return grouped.team_season_logistic(scores)
+
+
+def best_accuracy(spark: SparkSession, data_dir: str, score: str = "shots_perc") -> DataFrame:
+    """Per team-season best cut-off accuracy and AUC of a score column."""
+    return roc.best_accuracy(Inputs(spark, data_dir).game_stats(), score)
+
+
+def logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season one minus the 10-fold cross-validated Brier score."""
+    scores = grouped.logistic_scores(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES, MODEL_SEASONS)
+    return grouped.logistic_cv(scores)
+
+
+def prediction_ability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season in-sample AUC, best accuracy and CV score of the full model."""
+    scores = grouped.logistic_scores(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES, MODEL_SEASONS)
+    return grouped.prediction_ability(scores)
