@@ -18,32 +18,7 @@ from boxline.operators import (
     cleaning, elastic_net, game_features as gf, grouped, ingest, linear, logistic, pairs, quality, roc,
     seasons,
 )
-from boxline.sources import read_input
-
-
-class Inputs:
-    """Lazily read raw tables and their current-state views for one folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
-
-    def raw(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.data_dir, name)
-
-    def current_box(self) -> DataFrame:
-        return ingest.current_box_scores(self.raw("box_scores"))
-
-    def current_games(self) -> DataFrame:
-        return ingest.current_games(self.raw("games"))
-
-    def clean(self) -> DataFrame:
-        return cleaning.clean_box_scores(self.current_box())
-
-    def team_game_rows(self) -> DataFrame:
-        return gf.team_game_rows(gf.team_game_totals(self.clean()), self.current_games())
-
-    def game_stats(self) -> DataFrame:
-        return gf.game_stats(self.team_game_rows())
+from boxline.plans.inputs import Inputs
 
 
 def box_score_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,3 +357,24 @@ def prediction_ability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team-season in-sample AUC, best accuracy and CV score of the full model."""
     scores = grouped.logistic_scores(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES, MODEL_SEASONS)
     return grouped.prediction_ability(scores)
+
+
+# Composite jobs ------------------------------------------------------------
+
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of findings of every data-quality check, over one input snapshot."""
+    from boxline.plans.checks import quality_summary as summary
+    return summary(Inputs(spark, data_dir, pinned=True))
+
+
+def feature_build_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restartable build of current inputs and derived tables; returns game_stats."""
+    from boxline.plans.build import feature_build_job as build
+    from boxline.session import scratch_dir
+    return build(spark, data_dir, out_dir or scratch_dir(spark, "feature-build"))
+
+
+def modeling_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The per-team-season modelling report as one long digest."""
+    from boxline.plans.report import modeling_report as report
+    return report(spark, data_dir, out_dir)
