@@ -23,9 +23,15 @@ def _col(c) -> Column:
 
 
 def read_number(c) -> Column:
-    """Text read as a finite double, or NULL when it is not a plain number."""
-    c = _col(c)
-    value = F.when(c.rlike(NUMBER_PATTERN), F.regexp_extract(c, NUMBER_PATTERN, 1)).try_cast("double")
+    """Text read as a finite double, or NULL when it is not a plain number.
+
+    ``regexp_extract`` yields the empty string when the pattern does not
+    match, and casting that gives NULL, so one regex evaluation decides both
+    whether the text is a number and what it says.  The pattern admits no
+    infinity or NaN text; only an exponent beyond the double range can still
+    overflow, and the comparison with infinity maps that to NULL.
+    """
+    value = F.regexp_extract(_col(c), NUMBER_PATTERN, 1).try_cast("double")
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
