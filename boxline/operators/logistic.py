@@ -10,6 +10,8 @@ takes.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +33,28 @@ LOGIT_SCHEMA = T.StructType([
 
 
 def _fit_glm(data: DataFrame, label: str, names: list[str], max_iter: int, tol: float):
-    """MLlib binomial GLM fit (IRLS in the JVM over a tree aggregation)."""
+    """MLlib binomial GLM fit (IRLS in the JVM over a tree aggregation).
+
+    Returns (model, residual deviance, largest |log-odds|); the deviance and
+    the bound come from one pass over the fitted link values.
+    """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression
-    assembled = VectorAssembler(inputCols=names, outputCol="__features").transform(data) if names \
-        else data.withColumn("__features", F.array().cast("array<double>"))
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=label,
-                                      featuresCol="__features", maxIter=max_iter, tol=tol,
-                                      fitIntercept=True, linkPredictionCol="__link")
-    model = glr.fit(assembled)
-    max_eta = model.transform(assembled).agg(F.max(F.abs("__link"))).collect()[0][0] or 0.0
-    return model, float(max_eta)
+    assembled = (VectorAssembler(inputCols=names, outputCol="__features").transform(data)
+                 .select(label, "__features").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        glr = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=label,
+                                          featuresCol="__features", maxIter=max_iter, tol=tol,
+                                          fitIntercept=True, linkPredictionCol="__link")
+        model = glr.fit(assembled)
+        eta = F.col("__link")
+        clipped = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), eta))
+        unit = F.when(F.col(label) > 0.5, F.log1p(F.exp(-clipped))).otherwise(F.log1p(F.exp(clipped)))
+        row = model.transform(assembled).agg(F.sum(unit * 2.0).alias("dev"),
+                                             F.max(F.abs(eta)).alias("max_eta")).collect()[0]
+    finally:
+        assembled.unpersist()
+    return model, float(row["dev"]), float(row["max_eta"] or 0.0)
 
 
 def logistic_regression(df: DataFrame, label: str, features: list[str], max_iter: int = 50,
@@ -62,9 +75,12 @@ def logistic_regression(df: DataFrame, label: str, features: list[str], max_iter
         if n == 0:
             return spark.createDataFrame([], LOGIT_SCHEMA)
         kept = independent(m, features)
-        model, max_eta = _fit_glm(data, label, kept, max_iter, tol)
+        model, dev, max_eta = _fit_glm(data, label, kept, max_iter, tol)
         summary = model.summary
-        null_dev, dev = float(summary.nullDeviance), float(summary.deviance)
+        ybar = m.mean[0]
+        null_dev = 0.0
+        if 0 < ybar < 1:
+            null_dev = -2.0 * n * (ybar * math.log(ybar) + (1 - ybar) * math.log(1 - ybar))
         iterations = summary.numIterations
         exists = iterations < max_iter and max_eta <= SEPARATION_ETA
         coef = list(model.coefficients) + [model.intercept]

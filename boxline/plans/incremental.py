@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from boxline.names import GAME_STATS_COLUMNS, GROUP_KEYS
 from boxline.operators.game_features import build_game_stats
 from boxline.operators.ingest import DELIVERY_KEY, GAMES_COLUMNS, current_box_scores, current_games
-from boxline.plans.store import BucketedTable, path_exists, read_marker, remove_own_folder, write_marker
+from boxline.plans.store import (
+    BucketedTable, game_range_bucket, path_exists, read_marker, remove_own_folder, write_marker,
+)
 from boxline.sources import BOX_SCORES_SCHEMA
 
 BOX_COLUMNS = [f.name for f in BOX_SCORES_SCHEMA.fields]
@@ -33,8 +35,8 @@ class GameStatsStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.box = BucketedTable(spark, f"{self.root}/current_box", DELIVERY_KEY)
-        self.games = BucketedTable(spark, f"{self.root}/current_games", ["game_id"])
+        self.box = BucketedTable(spark, f"{self.root}/current_box", DELIVERY_KEY, bucket=game_range_bucket())
+        self.games = BucketedTable(spark, f"{self.root}/current_games", ["game_id"], bucket=game_range_bucket())
         self.stats_dir = f"{self.root}/game_stats"
         self.marks_path = f"{self.root}/_marks.json"
 

@@ -60,13 +60,33 @@ def bucket_of(key: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
+# Games per range bucket of a game-keyed table (about 20,000 team-games).
+GAME_RANGE = 10_000
+
+
+def game_range_bucket(column: str = "game_id") -> Column:
+    """Bucket of consecutive game ids.
+
+    Game ids are assigned in schedule order, so new and corrected deliveries,
+    which concern recent games, fall into the few newest buckets and an
+    update rewrites only those.  Any id order stays correct, only less
+    selective.
+    """
+    return F.floor(F.col(column) / F.lit(GAME_RANGE)).cast("bigint")
+
+
 class BucketedTable:
-    """A parquet table partitioned by a hash bucket of ``key``."""
+    """A parquet table partitioned by a bucket of ``key`` (a hash bucket by default).
+
+    The bucket expression must depend on the key only, so all versions of a
+    key fall into the same bucket.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 64,
-                 partition_cols: list[str] | None = None):
+                 partition_cols: list[str] | None = None, bucket: Column | None = None):
         self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
         self.partition_cols = partition_cols or []
+        self.bucket = bucket if bucket is not None else bucket_of(key, buckets)
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path) and self._has_data()
@@ -91,7 +111,7 @@ class BucketedTable:
         fixes the stored column order.
         """
         spark = self.spark
-        updates = updates.select(*columns).withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        updates = updates.select(*columns).withColumn(BUCKET, self.bucket)
         touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
         if not touched:
             return
@@ -101,7 +121,7 @@ class BucketedTable:
                    .select(*columns, BUCKET))
             merged_input = old.unionByName(updates)
         merged = combine(merged_input.drop(BUCKET)).select(*columns)
-        merged = merged.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        merged = merged.withColumn(BUCKET, self.bucket)
         if extra_keep is not None:
             merged = extra_keep(merged)
         parts = self.partition_cols + [BUCKET]

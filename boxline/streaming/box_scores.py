@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from boxline.operators.ingest import DELIVERY_KEY, current_box_scores
-from boxline.plans.store import BucketedTable
+from boxline.plans.store import BucketedTable, game_range_bucket
 from boxline.sources import BOX_SCORES_SCHEMA
 
 BOX_COLUMNS = [f.name for f in BOX_SCORES_SCHEMA.fields]
 
 
 def current_box_table(spark: SparkSession, table_dir: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(spark, table_dir, DELIVERY_KEY, buckets)
+    return BucketedTable(spark, table_dir, DELIVERY_KEY, buckets, bucket=game_range_bucket())
 
 
 def merge_box_batch(spark: SparkSession, batch: DataFrame, table_dir: str, staging_dir: str,

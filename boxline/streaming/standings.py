@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boxline.operators.game_features import game_outcomes
 from boxline.operators.ingest import GAMES_COLUMNS, current_games
 from boxline.operators.seasons import season_standings
-from boxline.plans.store import BucketedTable, path_exists, remove_own_folder
+from boxline.plans.store import BucketedTable, game_range_bucket, path_exists, remove_own_folder
 from boxline.sources import GAMES_SCHEMA
 
 STANDINGS_COLUMNS = ["PLAY_SEASON", "TEAM", "home_success", "away_success", "tot_success",
@@ -26,7 +26,7 @@ STANDINGS_COLUMNS = ["PLAY_SEASON", "TEAM", "home_success", "away_success", "tot
 def merge_games_batch(spark: SparkSession, batch: DataFrame, games_dir: str, standings_dir: str,
                       staging_dir: str, buckets: int = 64) -> None:
     """Apply one batch of game rows to the current games and the standings."""
-    table = BucketedTable(spark, games_dir, ["game_id"], buckets)
+    table = BucketedTable(spark, games_dir, ["game_id"], buckets, bucket=game_range_bucket())
     new_rows = current_games(batch).select(*GAMES_COLUMNS)
     ids = new_rows.select("game_id")
     seasons = new_rows.select("play_season")
