@@ -276,3 +276,46 @@ def success_correlations(table: DataFrame, features: list[str], target: str) ->
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f"c{i}").alias("corr"), F.col(f"n{i}").alias("n"))
         for i, f in enumerate(features)])))
+
+
+def _correlation_sql() -> dict[str, str]:
+    from boxline.names import CORR_COLUMNS, SUCCESS_FEATURES
+    from boxline.operators.game_features import GAME_STATS_WITH
+    from boxline.operators.seasons import SEASON_MODEL_TABLE_SQL
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in CORR_COLUMNS)
+    values = ", ".join(f"('{c}', CAST({c} AS DOUBLE))" for c in CORR_COLUMNS)
+    matrix = GAME_STATS_WITH + f""",
+complete_rows AS (SELECT row_number() OVER () AS rid, * FROM game_stats WHERE {complete}),
+long_rows AS (
+  SELECT rid, v.feature, v.value
+  FROM complete_rows, LATERAL (VALUES {values}) AS v(feature, value)
+),
+pairs AS (
+  SELECT a.feature AS feature_x, b.feature AS feature_y, corr(a.value, b.value) AS r,
+    var_pop(a.value) AS vx, var_pop(b.value) AS vy, count(*) AS n
+  FROM long_rows a JOIN long_rows b ON a.rid = b.rid
+  GROUP BY a.feature, b.feature
+)
+SELECT feature_x, feature_y,
+  CASE WHEN n < 2 OR vx <= 0 OR vy <= 0 THEN NULL WHEN feature_x = feature_y THEN 1.0
+       ELSE greatest(-1.0, least(1.0, r)) END AS corr,
+  CAST((SELECT count(*) FROM complete_rows) AS BIGINT) AS n
+FROM pairs"""
+    arms = []
+    for f in SUCCESS_FEATURES:
+        arms.append(f"""SELECT '{f}' AS feature,
+  CASE WHEN count(*) FILTER (WHERE {f} IS NOT NULL AND tot_success IS NOT NULL) >= 2
+        AND var_pop({f}) FILTER (WHERE tot_success IS NOT NULL) > 0
+        AND var_pop(tot_success) FILTER (WHERE {f} IS NOT NULL) > 0
+       THEN corr({f}, tot_success) END AS corr,
+  CAST(count(*) FILTER (WHERE {f} IS NOT NULL AND tot_success IS NOT NULL) AS BIGINT) AS n
+FROM smt""")
+    success = ("WITH smt AS (\n" + SEASON_MODEL_TABLE_SQL + "\n)\n" + "\nUNION ALL\n".join(arms))
+    return {"matrix": matrix, "success": success}
+
+
+_CORR_SQL = _correlation_sql()
+
+# Reference SQL (DuckDB dialect) for correlation_matrix and success_correlations.
+CORRELATION_MATRIX_SQL = _CORR_SQL["matrix"]
+SUCCESS_CORRELATIONS_SQL = _CORR_SQL["success"]

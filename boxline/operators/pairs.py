@@ -104,3 +104,15 @@ def insignificant_count(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
     return tests.groupBy("FEATURE").agg(
         F.count("P_VAL").alias("tested"),
         F.count_if(F.col("P_VAL") > alpha).alias("insignificant"))
+
+
+def _opponent_pairs_sql() -> str:
+    from boxline.operators.game_features import GAME_STATS_WITH
+    return GAME_STATS_WITH + """
+SELECT a.GAME_ID, a.PLAY_SEASON, a.TEAM AS TEAM1, b.TEAM AS TEAM2, a.Is_Winner,
+  a.d_rebounds AS feature1, b.d_rebounds AS feature2, a.d_rebounds - b.d_rebounds AS feature_diff
+FROM game_stats a JOIN game_stats b ON a.GAME_ID = b.GAME_ID AND a.TEAM <> b.TEAM"""
+
+
+# Reference SQL (DuckDB dialect): every ordered pair of sides of a game, d_rebounds.
+OPPONENT_PAIRS_SQL = _opponent_pairs_sql()

@@ -291,3 +291,15 @@ SCHEDULE_COUNTS_SQL = _SQL["schedule_counts"]
 SCHEDULE_IMBALANCE_SQL = _SQL["schedule_imbalance"]
 SCHEDULE_VS_CALENDAR_SQL = _SQL["schedule_vs_calendar"]
 EXPECTED_GAMES_CHECK_SQL = _SQL["expected_games_check"]
+
+
+def _feature_completeness_sql() -> str:
+    from boxline.names import GAME_STATS_COLUMNS
+    from boxline.operators.game_features import GAME_STATS_WITH
+    arms = [f"SELECT '{c}' AS column_name, CAST(count(\"{c}\") AS BIGINT) AS non_null, "
+            f"count(\"{c}\") / count(*) AS non_null_share FROM game_stats" for c in GAME_STATS_COLUMNS]
+    return GAME_STATS_WITH + "\n" + "\nUNION ALL\n".join(arms)
+
+
+# Reference SQL (DuckDB dialect) for feature_completeness.
+FEATURE_COMPLETENESS_SQL = _feature_completeness_sql()

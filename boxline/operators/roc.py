@@ -101,3 +101,39 @@ def roc_auc(curve: DataFrame) -> DataFrame:
     neg = F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint")
     return agg.select(pos.alias("positives"), neg.alias("negatives"),
                       F.try_divide(F.col("num"), F.when((pos > 0) & (neg > 0), pos * neg)).alias("auc"))
+
+
+def _best_accuracy_sql() -> str:
+    from boxline.operators.game_features import GAME_STATS_WITH
+    return GAME_STATS_WITH + """,
+scored AS (
+  SELECT PLAY_SEASON, TEAM, shots_perc AS s, Is_Winner AS y FROM game_stats
+  WHERE shots_perc IS NOT NULL AND NOT isnan(shots_perc)
+),
+cuts AS (
+  SELECT DISTINCT PLAY_SEASON, TEAM, s AS c FROM scored
+  UNION ALL SELECT DISTINCT PLAY_SEASON, TEAM, 'infinity'::DOUBLE FROM scored
+),
+accuracy AS (
+  SELECT k.PLAY_SEASON, k.TEAM, k.c,
+    sum(CASE WHEN (r.s >= k.c AND r.y = 1) OR (r.s < k.c AND r.y <> 1) THEN 1 ELSE 0 END) AS correct,
+    count(*) AS n
+  FROM cuts k JOIN scored r ON k.PLAY_SEASON = r.PLAY_SEASON AND k.TEAM = r.TEAM
+  GROUP BY k.PLAY_SEASON, k.TEAM, k.c
+),
+pair_auc AS (
+  SELECT w.PLAY_SEASON, w.TEAM,
+    avg(CASE WHEN w.s > l.s THEN 1.0 WHEN w.s = l.s THEN 0.5 ELSE 0.0 END) AS auc
+  FROM scored w JOIN scored l ON w.PLAY_SEASON = l.PLAY_SEASON AND w.TEAM = l.TEAM
+  WHERE w.y = 1 AND l.y <> 1
+  GROUP BY w.PLAY_SEASON, w.TEAM
+)
+SELECT a.PLAY_SEASON, a.TEAM, CAST(max(a.n) AS BIGINT) AS rows, max(a.correct / a.n) AS accuracy,
+  any_value(p.auc) AS auc
+FROM accuracy a LEFT JOIN pair_auc p ON a.PLAY_SEASON = p.PLAY_SEASON AND a.TEAM = p.TEAM
+GROUP BY a.PLAY_SEASON, a.TEAM"""
+
+
+# Reference SQL (DuckDB dialect) for best_accuracy on shots_perc, by brute force:
+# every cut-off is tried and every (win, loss) pair is compared.
+BEST_ACCURACY_SQL = _best_accuracy_sql()

@@ -45,3 +45,21 @@ def quality_summary(inp: Inputs, current_box: DataFrame | None = None,
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def _quality_summary_sql() -> str:
+    from boxline.operators import cleaning as c, quality as q
+    arms = [f"SELECT 'schedule_imbalance' AS check_name, CAST(count(*) AS BIGINT) AS findings FROM ({q.SCHEDULE_IMBALANCE_SQL})",
+            f"SELECT 'schedule_vs_calendar', CAST(count(*) AS BIGINT) FROM ({q.SCHEDULE_VS_CALENDAR_SQL})",
+            f"SELECT 'score_reconciliation', CAST(count(*) AS BIGINT) FROM ({q.SCORE_RECONCILIATION_SQL})",
+            f"SELECT 'orphan_box_scores', CAST(count(*) AS BIGINT) FROM ({q.ORPHAN_BOX_SCORES_SQL})",
+            f"SELECT 'team_code_validation', CAST(coalesce(sum(rows), 0) AS BIGINT) FROM ({q.TEAM_CODE_VALIDATION_SQL})",
+            f"SELECT 'box_score_validation', CAST(count(*) AS BIGINT) FROM ({c.BOX_SCORE_VALIDATION_SQL})",
+            f"SELECT 'roster_unmatched', CAST(count(*) AS BIGINT) FROM ({q.ROSTER_RECONCILIATION_SQL}) "
+            "WHERE NAME IS NULL OR (GP IS NULL AND PER IS NULL)",
+            f"SELECT 'roster_per_missing', CAST(per_missing AS BIGINT) FROM ({q.ROSTER_COVERAGE_SQL})"]
+    return "\nUNION ALL\n".join(arms)
+
+
+# Reference SQL (DuckDB dialect) for quality_summary.
+QUALITY_SUMMARY_SQL = _quality_summary_sql()

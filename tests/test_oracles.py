@@ -7,7 +7,8 @@ import os
 import pytest
 
 from boxline import catalog
-from boxline.operators import cleaning, game_features, ingest, quality, seasons
+from boxline.operators import cleaning, game_features, ingest, linear, pairs, quality, roc, seasons
+from boxline.plans import checks
 from tests.conftest import data_root, rows_equal
 
 CASES = [
@@ -40,6 +41,12 @@ CASES = [
     ("schedule_imbalance", catalog.schedule_imbalance, quality.SCHEDULE_IMBALANCE_SQL),
     ("schedule_vs_calendar", catalog.schedule_vs_calendar, quality.SCHEDULE_VS_CALENDAR_SQL),
     ("expected_games_check", catalog.expected_games_check, quality.EXPECTED_GAMES_CHECK_SQL),
+    ("feature_completeness", catalog.feature_completeness, quality.FEATURE_COMPLETENESS_SQL),
+    ("opponent_pairs", catalog.opponent_pairs, pairs.OPPONENT_PAIRS_SQL),
+    ("best_accuracy", catalog.best_accuracy, roc.BEST_ACCURACY_SQL),
+    ("correlation_matrix", catalog.correlation_matrix, linear.CORRELATION_MATRIX_SQL),
+    ("success_correlations", catalog.success_correlations, linear.SUCCESS_CORRELATIONS_SQL),
+    ("quality_summary", catalog.quality_summary, checks.QUALITY_SUMMARY_SQL),
 ]
 
 
