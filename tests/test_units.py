@@ -231,3 +231,29 @@ def test_glm_rescaling_changes_nothing():
     b = glm.forward_select(X * np.array([10.0, 0.01, 3.0, 1e3]), y, 3)
     assert [r[1] for r in a] == [r[1] for r in b]
     assert [r[2] for r in a] == pytest.approx([r[2] for r in b], rel=1e-6)
+
+
+# The two invented games above, as a scraper CSV export with its own headers.
+SCRAPER_CSV = """GAME_ID,TEAM,NAME,ID,MIN,FG,3PT,FT,OREB,DREB,REB,AST,STL,BLK,TO,PF,+/-,PTS
+1,a,A1,1,30,5-10,1-3,1-2,1,4,5,3,1,0,2,2,+8,12
+1,a,A2,2,20,3-6,0-1,0-0,0,2,2,1,0,1,1,3,+4,6
+1,a,A3,3,2,1-1,0-0,0-0,0,0,0,0,0,0,0,0,0,2
+1,b,B1,4,35,4-12,2-5,2-2,2,3,5,2,1,0,3,1,-8,12
+1,b,B2,5,DNP,,,,,,,,,,,,,
+2,a,A1,1,28,3-9,0-2,0-0,1,2,3,1,0,0,1,1,-5,6
+2,a,A2,2,22,2-5,0-0,0-0,1,1,2,1,1,0,0,2,-3,4
+2,b,B1,4,33,4-8,1-2,1-1,0,5,5,4,2,1,1,2,+5,10
+2,b,B2,5,3,2-2,0-0,0-0,0,1,1,0,0,0,0,1,+1,4
+"""
+
+
+def test_scraper_csv_reads_like_the_table(spark, two_games, tmp_path):
+    from boxline.sources.scraper_csv import read_scraper_csv
+    path = tmp_path / "players.csv"
+    path.write_text(SCRAPER_CSV)
+    box, games = two_games
+    from_csv = read_scraper_csv(spark, str(path), LOADED)
+    assert from_csv.columns == box.columns
+    got = sorted(map(tuple, cleaning.clean_box_scores(from_csv).collect()))
+    want = sorted(map(tuple, cleaning.clean_box_scores(box).collect()))
+    assert got == want
