@@ -3,14 +3,14 @@
 Plan shape (the flagship query): the cleaned player rows are aggregated to
 one row per team-game first (partial aggregation before the shuffle), so
 every later join and aggregation runs at team-game grain, about a tenth of
-the player rows.  Season baselines are a second aggregation of those rows,
-joined back; adaptive execution broadcasts the baselines when they are
-small and splits skewed partitions when they are not.
+the player rows.  The season baselines of the feature table are window
+sums over each team-season of those rows, so the text is parsed once; the
+stand-alone season tables are partially aggregated ``groupBy``s.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxline.functions.columns import ratio, sample_std
@@ -108,12 +108,27 @@ def game_stats(rows: DataFrame) -> DataFrame:
 
     Each ``x_relative`` divides the game value by the team's season baseline,
     which includes the game itself.
+
+    The baselines are window sums over the team-season rather than a
+    separate aggregation joined back: the two branches of such a self-join
+    are pruned to different columns, so Spark cannot reuse one for the other
+    and would scan and parse the box-score text twice.  The window needs one
+    shuffle of team-game rows, and a team-season partition holds at most one
+    row per game on the team's schedule.  Rows without a season or team
+    have no baseline and are dropped, as an equi-join would drop them.
     """
-    base = season_baselines(rows).drop("games_counter")
-    joined = rows.join(base, GROUP_KEYS, "inner")
-    relative = [ratio(name, f"{name}_avg").alias(f"{name}_relative")
-                for name in TOTAL_NAMES + RATE_NAMES]
-    return joined.select(*GAME_STATS_COLUMNS[:28], *relative)
+    season = Window.partitionBy(*GROUP_KEYS)
+    keyed = rows.where(F.col("PLAY_SEASON").isNotNull() & F.col("TEAM").isNotNull())
+    n = F.count(F.lit(1)).over(season)
+
+    def season_sum(name: str) -> Column:
+        return F.sum(name).over(season)
+
+    relative = [ratio(name, ratio(season_sum(name), n)).alias(f"{name}_relative")
+                for name in TOTAL_NAMES]
+    relative += [ratio(rate, ratio(season_sum(made), season_sum(attempted))).alias(f"{rate}_relative")
+                 for rate, made, attempted in RATES]
+    return keyed.select(*GAME_STATS_COLUMNS[:28], *relative)
 
 
 def build_game_stats(current_box: DataFrame, current_games_df: DataFrame) -> DataFrame:
