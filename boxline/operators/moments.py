@@ -16,6 +16,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass
@@ -43,10 +44,6 @@ def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(cond).select(*[F.col(c).cast("double").alias(c) for c in columns])
 
 
-def _upper_pairs(p: int):
-    return [(i, j) for i in range(p) for j in range(i, p)]
-
-
 def moments(df: DataFrame, columns: list[str], complete: bool = True,
             grouping: list[Column] | None = None):
     """Moments of ``columns`` over the rows of ``df`` complete in all of them.
@@ -85,36 +82,66 @@ def moments(df: DataFrame, columns: list[str], complete: bool = True,
             n, mean, constant = results.get((), (0, np.zeros(p), np.ones(p, dtype=bool)))
             if n == 0:
                 return Moments(columns, 0, np.full(p, np.nan), np.zeros((p, p)), constant)
-            centred = [F.col(c) - F.lit(float(mean[i])) for i, c in enumerate(columns)]
-            aggs = [F.sum(centred[i] * centred[j]).alias(f"c{i}_{j}") for i, j in _upper_pairs(p)]
-            aggs += [F.sum(centred[i]).alias(f"s{i}") for i in range(p)]
-            row = data.agg(*aggs).collect()[0]
-            return _assemble(columns, n, mean, row, constant)
+            sums = _centred_sums(data, columns, [], {(): mean})
+            s, cross = sums.get((), (np.zeros(p), np.zeros((p, p))))
+            return _assemble(columns, n, mean, s, cross, constant)
+        # Second pass: every group centred on its own mean, in the same job.
+        sums = _centred_sums(data, columns, group_names, dict(shift_rows))
         out = {}
-        # Second pass: one grouped aggregation, centring each group on its own mean.
-        mean_df = data.sparkSession.createDataFrame(
-            [tuple(k) + tuple(float(x) for x in m) for k, m in shift_rows],
-            group_names + [f"__m{i}" for i in range(p)])
-        joined = data.join(F.broadcast(mean_df), group_names)
-        centred = [F.col(c) - F.col(f"__m{i}") for i, c in enumerate(columns)]
-        aggs = [F.sum(centred[i] * centred[j]).alias(f"c{i}_{j}") for i, j in _upper_pairs(p)]
-        aggs += [F.sum(centred[i]).alias(f"s{i}") for i in range(p)]
-        for row in joined.groupBy(*group_names).agg(*aggs).collect():
-            key = tuple(row[g] for g in group_names)
+        for key, (s, cross) in sums.items():
             n, mean, constant = results[key]
-            out[key] = _assemble(columns, n, mean, row, constant)
+            out[key] = _assemble(columns, n, mean, s, cross, constant)
         return out
     finally:
         data.unpersist()
 
 
-def _assemble(columns, n, mean, row, constant) -> Moments:
+def _centred_sums(data: DataFrame, columns: list[str], group_names: list[str],
+                  shifts: dict[tuple, np.ndarray]) -> dict[tuple, tuple[np.ndarray, np.ndarray]]:
+    """Per group: column sums and cross-product matrix of the shifted columns.
+
+    Each task multiplies its rows out with NumPy (one Arrow batch at a time)
+    and emits one partial row per group it saw; the partials are added up
+    element by element with a partially aggregated ``groupBy``.  Only
+    ``groups x (p + p*p)`` sums reach the driver.  Written as one SQL
+    aggregate instead, the p*p sums compile to code too large for
+    whole-stage generation and cost seconds to plan and run.
+    """
+    import pandas as pd
+
     p = len(columns)
-    s = np.array([row[f"s{i}"] or 0.0 for i in range(p)])
-    cross = np.zeros((p, p))
-    for i, j in _upper_pairs(p):
-        v = row[f"c{i}_{j}"] or 0.0
-        cross[i, j] = cross[j, i] = v
+    key_fields = [f for f in data.schema.fields if f.name in group_names]
+    schema = T.StructType(key_fields + [T.StructField("__v", T.ArrayType(T.DoubleType()))])
+
+    def partial(batches):
+        acc: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            if group_names:
+                parts = pdf.groupby(group_names, dropna=False, sort=False)
+                items = ((k if isinstance(k, tuple) else (k,), g) for k, g in parts)
+            else:
+                items = [((), pdf)]
+            for key, g in items:
+                key = tuple(v.item() if hasattr(v, "item") else v for v in key)
+                x = g[columns].to_numpy(dtype=float) - shifts[key]
+                v = np.concatenate([x.sum(axis=0), (x.T @ x).ravel()])
+                acc[key] = acc[key] + v if key in acc else v
+        rows = [list(k) + [v.tolist()] for k, v in acc.items()]
+        yield pd.DataFrame(rows, columns=group_names + ["__v"])
+
+    flat = (data.select(*group_names, *columns).mapInPandas(partial, schema)
+            .select(*group_names, F.posexplode("__v").alias("__i", "__x"))
+            .groupBy(*group_names, "__i").agg(F.sum("__x").alias("__x")))
+    vectors: dict[tuple, np.ndarray] = {}
+    for row in flat.collect():
+        key = tuple(row[g] for g in group_names)
+        vec = vectors.setdefault(key, np.zeros(p + p * p))
+        vec[row["__i"]] = row["__x"]
+    return {k: (v[:p], v[p:].reshape(p, p)) for k, v in vectors.items()}
+
+
+def _assemble(columns, n, mean, s, cross, constant) -> Moments:
+    cross = (cross + cross.T) / 2.0
     # Correct for the small error of the shift (exact when the shift is the mean).
     cross -= np.outer(s, s) / n
     cross[constant, :] = 0.0
