@@ -87,15 +87,33 @@ def adds_rank(design: np.ndarray, candidates: np.ndarray, tol: float = 1e-7) ->
 
 
 def independent_columns(X: np.ndarray, tol: float = 1e-7) -> list[int]:
-    """Indices of the columns of X (after an implicit intercept) kept left to right."""
-    n = X.shape[0]
-    design = np.ones((n, 1))
+    """Indices of the columns of X (after an implicit intercept) kept left to right.
+
+    The same test as :func:`adds_rank`, applied column by column against an
+    orthonormal basis of the kept columns that grows by one vector per kept
+    column (Gram-Schmidt, orthogonalised twice), instead of a new QR
+    factorisation per candidate.
+    """
+    n, p = X.shape
+    if n == 0:
+        return []
+    basis = np.empty((n, p + 1))
+    basis[:, 0] = 1.0 / np.sqrt(n)
+    size = 1
     kept = []
-    for j in range(X.shape[1]):
-        col = X[:, j:j + 1]
-        if adds_rank(design, col, tol)[0]:
+    for j in range(p):
+        col = X[:, j]
+        norm = np.linalg.norm(col)
+        if norm == 0:
+            continue
+        q = basis[:, :size]
+        resid = col - q @ (q.T @ col)
+        resid -= q @ (q.T @ resid)
+        rnorm = np.linalg.norm(resid)
+        if rnorm > tol * norm:
             kept.append(j)
-            design = np.hstack([design, col])
+            basis[:, size] = resid / rnorm
+            size += 1
     return kept
 
 
