@@ -11,13 +11,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxline.functions.distributions import f_upper_p, t_two_sided_p
-from boxline.operators.moments import Moments, complete_rows, exact_quantiles, moments
+from boxline.operators.moments import Moments, complete_rows, exact_quantiles, moments, persisted
 
 # Relative precision below which a column counts as dependent on earlier ones.
 COLLINEAR_TOL = 1e-7
@@ -148,8 +147,7 @@ def linear_regression(df: DataFrame, label: str, features: list[str]) -> DataFra
     """
     spark = df.sparkSession
     cols = [label] + features
-    data = complete_rows(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with persisted(complete_rows(df, cols)) as data:
         m = moments(data, cols, complete=False)
         if m.n == 0:
             return spark.createDataFrame([], OLS_SCHEMA)
@@ -160,8 +158,6 @@ def linear_regression(df: DataFrame, label: str, features: list[str]) -> DataFra
         residuals = data.select(resid.alias("resid"))
         rss = residuals.agg(F.sum(F.col("resid") * F.col("resid"))).collect()[0][0] or 0.0
         qs = exact_quantiles(residuals, "resid", [0.0, 0.25, 0.5, 0.75, 1.0], n=m.n)
-    finally:
-        data.unpersist()
     rows = [tuple(_clean(v) for v in r + tuple(qs)) for r in _summary_rows(fit, features, float(rss))]
     return spark.createDataFrame(rows, OLS_SCHEMA)
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from boxline.functions.distributions import normal_two_sided_p
 from boxline.functions.glm import SEPARATION_ETA
 from boxline.operators.linear import _clean, independent
-from boxline.operators.moments import complete_rows, moments
+from boxline.operators.moments import complete_rows, moments, persisted
 
 LOGIT_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
@@ -68,8 +68,7 @@ def logistic_regression(df: DataFrame, label: str, features: list[str], max_iter
     """
     spark = df.sparkSession
     cols = [label] + features
-    data = complete_rows(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with persisted(complete_rows(df, cols)) as data:
         m = moments(data, cols, complete=False)
         n = m.n
         if n == 0:
@@ -85,8 +84,6 @@ def logistic_regression(df: DataFrame, label: str, features: list[str], max_iter
         exists = iterations < max_iter and max_eta <= SEPARATION_ETA
         coef = list(model.coefficients) + [model.intercept]
         ses = list(summary.coefficientStandardErrors) if exists else None
-    finally:
-        data.unpersist()
     rank = 1 + len(kept)
     stats = (int(n), null_dev, dev, int(n - 1), int(n - rank), dev + 2.0 * rank)
     position = {name: i for i, name in enumerate(kept)}

@@ -10,6 +10,8 @@ cost precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +38,27 @@ class Moments:
         return self.cross / (self.n - 1)
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` persisted (memory, then disk) for the duration of a block.
+
+    Spark keeps one cache entry per plan: persisting a plan that is already
+    cached adds nothing, and unpersisting it would drop the caller's entry.
+    A DataFrame whose plan is already cached is therefore used as it is and
+    left cached; otherwise it is persisted here and released on exit.  Lost
+    cached blocks are recomputed from lineage.
+    """
+    level = df.storageLevel
+    if level.useMemory or level.useDisk:
+        yield df
+        return
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with no NULL in any of ``columns``, projected to them."""
     cond = F.lit(True)
@@ -60,8 +83,7 @@ def moments(df: DataFrame, columns: list[str], complete: bool = True,
             for c in columns:
                 cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
             data = data.where(cond)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with persisted(data) as data:
         p = len(columns)
         group_names = [g for g in data.columns[:len(grouping)]] if grouping else []
         first = (data.groupBy(*group_names) if group_names else data.groupBy()).agg(
@@ -92,8 +114,6 @@ def moments(df: DataFrame, columns: list[str], complete: bool = True,
             n, mean, constant = results[key]
             out[key] = _assemble(columns, n, mean, s, cross, constant)
         return out
-    finally:
-        data.unpersist()
 
 
 def _centred_sums(data: DataFrame, columns: list[str], group_names: list[str],
@@ -161,8 +181,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], n: int | Non
     """
     x = F.col(column)
     data = df.select(x.cast("double").alias("__x")).where(F.col("__x").isNotNull())
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with persisted(data) as data:
         if n is None:
             n = data.count()
         if n == 0:
@@ -178,8 +197,6 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], n: int | Non
             lo, hi = int(np.floor(h)), int(np.ceil(h))
             out.append(values[lo] + (h - lo) * (values[hi] - values[lo]))
         return out
-    finally:
-        data.unpersist()
 
 
 def _order_statistic(data: DataFrame, rank: int, n: int, accuracy: int, max_band: int) -> float:

@@ -59,8 +59,13 @@ def best_accuracy(table: DataFrame, score: str = "shots_perc", label: str = "Is_
 
 def roc_curve(scored: DataFrame, score: str = "probability", label: str = "Is_Winner",
               buckets: int = 64) -> DataFrame:
-    """Confusion counts, sensitivity and specificity at every distinct score."""
-    counts = class_counts(scored, score, label, [])
+    """Confusion counts, sensitivity and specificity at every distinct score.
+
+    The class counts are checkpointed to the shared checkpoint folder: both
+    the quantile pass that places the range edges and the curve itself read
+    them, and neither recomputes the scoring upstream.
+    """
+    counts = class_counts(scored, score, label, []).checkpoint()
     splits = counts.approxQuantile(
         "threshold", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
     edges = sorted(set([-float("inf")] + list(splits) + [float("inf")]))

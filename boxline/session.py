@@ -45,12 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Tables that cut lineage or hold job state live under it, so every
-    executor of a cluster sees them.  Raises when the setting is missing,
+    executor of a cluster sees them.  A folder set at run time with
+    ``SparkContext.setCheckpointDir`` counts as well.  Raises when the setting is missing,
     because a machine-local fallback would break on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        # A folder given to SparkContext.setCheckpointDir after start-up.
+        chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = chosen.get() if chosen.isDefined() else None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; boxline keeps job state there")
     return root.rstrip("/")

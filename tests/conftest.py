@@ -25,9 +25,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="boxline-tests", shuffle_partitions=4)
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and \
-            not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="boxline-ckpt-"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="boxline-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
