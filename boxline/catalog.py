@@ -258,7 +258,7 @@ def win_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-odds and win probability of every team-game under the fitted win model."""
-    stats = Inputs(spark, data_dir).game_stats()
+    stats = Inputs(spark, data_dir).shared_game_stats()
     coefficients = logistic.logistic_regression(stats, "Is_Winner", WIN_FEATURES)
     return logistic.score_rows(stats, coefficients, ["GAME_ID", "TEAM", "Is_Winner"])
 
@@ -310,7 +310,7 @@ def sequential_deviance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influence_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per team-season of deviance shares, and the win rate."""
-    stats = Inputs(spark, data_dir).game_stats()
+    stats = Inputs(spark, data_dir).shared_game_stats()
     selection = grouped.forward_selection(stats, MODEL_FEATURES, MODEL_SEASONS)
     return grouped.influence_table(selection, seasons.win_percentage(stats), MODEL_FEATURES)
 
@@ -322,7 +322,7 @@ def selection_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_frequency(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Selection frequency within the worst, the best and all team-seasons."""
-    stats = Inputs(spark, data_dir).game_stats()
+    stats = Inputs(spark, data_dir).shared_game_stats()
     wins = seasons.win_percentage(stats)
     selection = grouped.forward_selection(stats, MODEL_FEATURES, MODEL_SEASONS)
     table = grouped.influence_table(selection, wins, MODEL_FEATURES)
@@ -354,8 +354,13 @@ def logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_ability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per team-season in-sample AUC, best accuracy and CV score of the full model."""
-    scores = grouped.logistic_scores(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES, MODEL_SEASONS)
+    """Per team-season in-sample AUC, best accuracy and CV score of the full model.
+
+    The model scores feed two branches (accuracy and CV), so they are
+    checkpointed once instead of refitting every team-season twice.
+    """
+    scores = grouped.logistic_scores(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES,
+                                     MODEL_SEASONS).checkpoint()
     return grouped.prediction_ability(scores)
 
 

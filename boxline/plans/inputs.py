@@ -59,3 +59,13 @@ class Inputs:
 
     def game_stats(self) -> DataFrame:
         return gf.game_stats(self.team_game_rows())
+
+    def shared_game_stats(self) -> DataFrame:
+        """The feature table, written once to the shared checkpoint folder.
+
+        For queries that read it in several differently pruned branches (a
+        model fit and its scoring, selections joined to win rates): Spark
+        reuses an exchange only between identical plans, so each branch
+        would otherwise rebuild the table from the raw text.
+        """
+        return self.game_stats().checkpoint()
