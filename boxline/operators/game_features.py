@@ -23,12 +23,19 @@ TEAM_GAME_COLUMNS = (["GAME_ID", "TEAM"] + TOTAL_NAMES + RATE_NAMES
 
 
 def team_game_totals(clean: DataFrame) -> DataFrame:
-    """One row per (GAME_ID, TEAM): totals, shooting rates, spread, player count."""
+    """One row per (GAME_ID, TEAM): totals, shooting rates, spread, player count.
+
+    The player count is the size of the set of distinct names rather than a
+    DISTINCT aggregate, which Spark would plan as a second shuffle of the
+    player rows keyed by name.  A set holds the distinct names of one
+    team-game, so its size is bounded by the roster, and sets are merged
+    map-side like the sums.
+    """
     totals = clean.groupBy("GAME_ID", "TEAM").agg(
         *[F.sum(F.col(source)).alias(name) for name, source in TOTALS],
         sample_std("PTS").alias("points_std"),
         sample_std("MIN").alias("minutes_std"),
-        F.count_distinct("NAME").alias("Players_counter"),
+        F.size(F.collect_set("NAME")).cast("bigint").alias("Players_counter"),
     )
     return totals.select(
         "GAME_ID", "TEAM", *TOTAL_NAMES,
