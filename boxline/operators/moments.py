@@ -190,7 +190,12 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], n: int | Non
         for p in probs:
             h = (n - 1) * p
             ranks.update({int(np.floor(h)), int(np.ceil(h))})
-        values = {r: _order_statistic(data, r, n, accuracy, max_band) for r in sorted(ranks)}
+        if n <= max_band:
+            # Every rank lies in the one band that holds all values: sort it once.
+            ordered = sorted(r[0] for r in data.collect())
+            values = {r: float(ordered[r]) for r in ranks}
+        else:
+            values = {r: _order_statistic(data, r, n, accuracy, max_band) for r in sorted(ranks)}
         out = []
         for p in probs:
             h = (n - 1) * p

@@ -66,3 +66,16 @@ def test_persisted_leaves_a_callers_cache_in_place(spark):
             assert inner.count() == 100
         assert outer.storageLevel.useMemory
     assert not df.storageLevel.useMemory
+
+
+def test_exact_quantiles_match_numpy_on_both_paths(spark):
+    from boxline.operators.moments import exact_quantiles
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(size=997), [5.0, 5.0, -7.5]])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double").repartition(3)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    expected = np.quantile(values, probs)
+    # All values within the band bound, and the narrowing path with a small bound.
+    for band in (200_000, 50):
+        got = exact_quantiles(df, "x", probs, max_band=band)
+        assert np.allclose(got, expected, rtol=0, atol=1e-12), band
