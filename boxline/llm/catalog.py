@@ -5,10 +5,13 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxline.llm import line_runs, packing, quality, simhash
+from boxline.llm import byte_bpe, html_content, line_runs, packing, quality, simhash, url_rules, warc
 from boxline.llm.tables import read_table
 from boxline.session import scratch_dir
 
@@ -17,6 +20,9 @@ SHINGLE_WORDS = 3
 FINGERPRINT_RADIUS = 2
 LINE_DOCUMENTS = 10
 
+# Which hosts and paths are allowed or blocked whatever their pages' labels say.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document assigned to training sequences; copies share a cluster."""
@@ -46,3 +52,38 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     runs.add(docs, 0)
     return line_runs.drop_shared_lines(docs, runs, LINE_DOCUMENTS).select(
         "doc_id", "line_counts.n_lines", "line_counts.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts, and digests of the encoded and decoded texts, of every document."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
+    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_bpe.decoded(spark, F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives, read back, and merged into one capture index."""
+    folder = scratch_dir(spark, "archives")
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
+    return warc.merge_captures(warc.read_archives(archives, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "offset", "length")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    costs = html_content.learn_tag_costs(pages)
+    texts = pages.select("page_id", "url", html_content.extracted_text(F.col("html"), costs).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page's URL, by the stated rules and by rules mined from labelled pages."""
+    pages = read_table(spark, data_dir, "pages")
+    labels = read_table(spark, data_dir, "labels")
+    labelled = pages.join(labels, pages["page_id"] == labels["doc_id"]).select(
+        "url", F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).alias("bad"))
+    return url_rules.judge_urls(pages, URL_RULES, url_rules.mine_rules(labelled))
