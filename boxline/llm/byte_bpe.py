@@ -118,7 +118,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, chunk_chars: int = CHUNK_
                 parts = list(chunks(text, chunk_chars, overlap_chars))
                 for number, (chunk, head, tail) in enumerate(parts):
                     yield pd.DataFrame([(*row, len(parts), number, chunk, head, tail)],
-                                       columns=[*key, "chunks", "chunk", "text", "head", "tail"]).astype({"doc_id": "Int64"})
+                                       columns=[*key, "chunks", "chunk", "text", "head", "tail"])
 
     @F.pandas_udf("string")
     def stitched(texts: pd.Series, heads: pd.Series, tails: pd.Series) -> pd.Series:
@@ -132,12 +132,14 @@ def encode_documents(docs: DataFrame, ranks_path: str, chunk_chars: int = CHUNK_
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     short = texts.where(F.length("text") <= chunk_chars).select("doc_id", encode("text").alias("token_ids"))
+    # Ids travel as text: a column with nulls would otherwise lose digits on its way to pandas.
     long = (texts.where(F.length("text") > chunk_chars)
-            .select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), F.hash("doc_id", "text").alias("row_check"), "text")
-            .mapInPandas(cut, "doc_id long, row_hash long, row_check int, chunks int, chunk int, text string, head int, tail int"))
+            .select(F.col("doc_id").cast("string"), F.xxhash64("doc_id", "text").alias("row_hash"), F.hash("doc_id", "text").alias("row_check"), "text")
+            .mapInPandas(cut, "doc_id string, row_hash long, row_check int, chunks int, chunk int, text string, head int, tail int"))
     spread = long.repartition("row_hash", "chunk")
     encoded = spread.select(*key, "chunks", "chunk", encode(stitched("text", "head", "tail")).alias("token_ids"))
-    return short.union(encoded.groupBy(*key).applyInPandas(join, "doc_id long, token_ids binary"))
+    joined = encoded.groupBy(*key).applyInPandas(join, "doc_id string, token_ids binary")
+    return short.union(joined.withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def decoded(spark: SparkSession, token_ids: Column, ranks_path: str) -> Column:

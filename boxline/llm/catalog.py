@@ -11,7 +11,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxline.llm import byte_bpe, html_content, line_runs, packing, quality, simhash, url_rules, warc
+from boxline.llm import (byte_bpe, html_content, language_model, line_runs, packing, quality, simhash, url_rules, vector_search,
+                         warc)
 from boxline.llm.tables import read_table
 from boxline.session import scratch_dir
 
@@ -19,6 +20,7 @@ SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 3
 FINGERPRINT_RADIUS = 2
 LINE_DOCUMENTS = 10
+NEIGHBOURS = 20
 
 # Which hosts and paths are allowed or blocked whatever their pages' labels say.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -71,6 +73,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "offset", "length")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other vectors of every twentieth one, by inner product."""
+    found = vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0,
+                                          NEIGHBOURS)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them, chosen by id, is not learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    group = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
+    scored = language_model.score_documents(docs, learned=group != 2, held_out=group == 3)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, data_dir, "pages")
@@ -79,7 +96,6 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl each page's URL, by the stated rules and by rules mined from labelled pages."""
     pages = read_table(spark, data_dir, "pages")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from boxline.functions.shipping import ship_package
 
 BLOCK_PIECES = 20_000
-PIECES = "doc_id long, piece int, first_token long, n_tokens int, bin_id long, bin_tokens int"
+PIECES = "doc_id string, piece int, first_token long, n_tokens int, bin_id long, bin_tokens int"
 
 
 def word_tokens(text: Column) -> Column:
@@ -150,5 +150,6 @@ def pack_documents(docs: DataFrame, size: Column, source: Column, cluster: Colum
         if sum(map(len, waiting)):
             yield pd.concat(waiting, ignore_index=True)
 
-    columns = docs.select("doc_id", size.cast("long").alias("size"), source.alias("source"), cluster.alias("cluster"))
-    return columns.mapInPandas(pack, PIECES)
+    # Ids travel as text: a column with nulls would otherwise lose digits on its way to pandas.
+    columns = docs.select(F.col("doc_id").cast("string"), size.cast("long").alias("size"), source.alias("source"), cluster.alias("cluster"))
+    return columns.mapInPandas(pack, PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -31,8 +31,10 @@ from boxline.llm.tables import stored
 
 ARCHIVE_BYTES = 1_000_000_000
 READ_BYTES = 1 << 20
-RECORD = ("url_key string, captured_at timestamp, page_id long, payload_bytes long, payload_digest string, record_type string, "
-          "refers_to long, archive string, offset long, length long")
+# Ids travel as text: a column with nulls would otherwise lose digits on its way to pandas.
+RECORD = ("url_key string, captured_at timestamp, page_id string, payload_bytes long, payload_digest string, record_type string, "
+          "refers_to string, archive string, offset long, length long")
+IDS = ["page_id", "refers_to"]
 
 
 def url_key(url: Column) -> Column:
@@ -53,8 +55,8 @@ def with_record_types(pages: DataFrame, min_bytes: int) -> DataFrame:
                          F.when(~revisit, F.col("payload")).alias("payload"), F.when(revisit, F.col("stored_by")).alias("refers_to"))
 
 
-def record_bytes(page_id: int | None, url: str | None, captured_at: datetime, payload: bytes | None, payload_bytes: int,
-                 digest: str, refers_to: int | None) -> bytes:
+def record_bytes(page_id: str | None, url: str | None, captured_at: datetime, payload: bytes | None, payload_bytes: int,
+                 digest: str, refers_to: str | None) -> bytes:
     """One WARC record: a whole HTTP response, or its head alone for a revisit."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n").encode()
     block = http + (payload or b"")
@@ -79,11 +81,11 @@ def base32_digest(sha1: bytes) -> str:
 
 
 def parse_record(record: bytes) -> tuple:
-    """(captured_at, page_id, payload_bytes, payload_digest, record_type, refers_to) of one record."""
+    """(captured_at, page_id, payload_bytes, payload_digest, record_type, refers_to) of one record; ids as text."""
     lines, _, rest = record.partition(b"\r\n\r\n")
     head = dict(line.split(": ", 1) for line in lines.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(head["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda urn: int(number) if (number := urn.removeprefix("<urn:page:").removesuffix(">")) else None
+    page = lambda urn: urn.removeprefix("<urn:page:").removesuffix(">") or None
     captured_at = datetime.strptime(head["WARC-Date"], "%Y-%m-%dT%H:%M:%S.%fZ")
     own = captured_at, page(head["WARC-Record-ID"])
     if head["WARC-Type"] == "revisit":
@@ -130,9 +132,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_byt
                 if out is None:
                     draft, size = f"{root}/.draft-{task.partitionId()}-{task.taskAttemptId()}-{number}", 0
                     out = files.open_output_stream(draft, compression=None)
-                whole = lambda value: None if pd.isna(value) else int(value)
-                record = record_bytes(whole(row.page_id), row.url, captured_at, row.payload, row.payload_bytes,
-                                      base32_digest(bytes.fromhex(row.digest)), whole(row.refers_to))
+                record = record_bytes(row.page_id, row.url, captured_at, row.payload, row.payload_bytes,
+                                      base32_digest(bytes.fromhex(row.digest)), row.refers_to)
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
                 member = packer.compress(record) + packer.flush()
                 out.write(member)
@@ -144,9 +145,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_byt
             yield finish()
 
     records = with_record_types(pages, min_bytes)
-    # Ids travel as text: a column with nulls would otherwise lose digits on its way to pandas.
     runs = (records.withColumn("url_key", url_key(F.col("url"))).sortWithinPartitions("url_key", "page_id").drop("url_key")
-            .withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}))
+            .withColumns({c: F.col(c).cast("string") for c in IDS}))
     return stored(runs.mapInPandas(write, "archive string"), "archive-names")
 
 
@@ -170,12 +170,11 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 yield frame_of(rows, urls)
 
     def frame_of(rows: list[tuple], urls: list[str]) -> pd.DataFrame:
-        frame = pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
-        return frame.assign(url=urls)
+        return pd.DataFrame(rows, columns=names).assign(url=urls)
 
     spread = archives.repartition(max(1, archives.count()))
     found = spread.mapInPandas(read, RECORD.removeprefix("url_key string, ") + ", url string")
-    return found.select(url_key(F.col("url")).alias("url_key"), *names)
+    return found.select(url_key(F.col("url")).alias("url_key"), *names).withColumns({c: F.col(c).cast("long") for c in IDS})
 
 
 class LoserTree:
@@ -220,13 +219,12 @@ def merge_captures(records: DataFrame) -> DataFrame:
         rows = pd.concat(list(frames) or [pd.DataFrame()], ignore_index=True)
         if rows.empty:
             return
-        page = rows["page_id"].astype("Int64").fillna(-1)
+        page = rows["page_id"].map(lambda text: -1 if text is None else int(text)).astype("int64")
         runs = [zip(run["url_key"], run["captured_at"], page[run.index], run.index) for _, run in rows.groupby("archive", sort=True)]
         order = [position for *_, position in LoserTree([iter(run) for run in runs])]
         yield rows.iloc[order]
 
     kept = stored(records, "captures")
-    as_text = kept.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
+    as_text = kept.withColumns({c: F.col(c).cast("string") for c in IDS})
     return (as_text.repartitionByRange("url_key", "captured_at", F.col("page_id").cast("long")).sortWithinPartitions("archive", "offset")
-            .mapInPandas(merge, RECORD.replace("page_id long", "page_id string").replace("refers_to long", "refers_to string"))
-            .withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")}))
+            .mapInPandas(merge, RECORD).withColumns({c: F.col(c).cast("long") for c in IDS}))
