@@ -46,6 +46,15 @@ BIGRAM = np.uint64(1)
 BLOCKS = "block long, role int, doc_ids array<string>, lengths binary, words binary, codes binary"
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers with bytes of equal weight side by side, in which form small or sorted ones compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 @dataclass
 class Tokens:
     """The distinct keys (words and bigrams) of one block in order, and where each token's own keys stand."""
@@ -57,7 +66,7 @@ class Tokens:
 
     @classmethod
     def of(cls, words: bytes, codes: bytes) -> Tokens:
-        words, codes = np.frombuffer(words, np.uint64), np.frombuffer(codes, np.int32)
+        words, codes = unpacked(words, np.uint64), unpacked(codes, np.int32)
         before = np.concatenate((codes[-1:], codes[:-1]))  # every block ends with an end token
         mixed = (words[before] * np.uint64(0x9E3779B97F4A7C15) ^ words[codes]) * np.uint64(0xC2B2AE3D27D4EB4F)
         bigrams, bigram_of = np.unique((mixed ^ mixed >> np.uint64(29)) | BIGRAM, return_inverse=True)
@@ -94,7 +103,7 @@ def tokenised(docs: DataFrame, role: Column) -> DataFrame:
         codes = np.fromiter((place[word] for _, words in found for word in words), np.int32)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, place), np.uint64, len(place)) & ~BIGRAM
         lengths = np.array([len(words) for _, words in found], np.int64)
-        row = number, use, [doc_id for doc_id, _ in found], lengths.tobytes(), hashes.tobytes(), codes.tobytes()
+        row = number, use, [doc_id for doc_id, _ in found], packed(lengths), packed(hashes), packed(codes)
         return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCKS.split(", ")])
 
     # Ids travel as text: a column with nulls would otherwise lose digits on its way to pandas.
@@ -117,20 +126,20 @@ def corpus_counts(blocks: DataFrame, parts: int) -> DataFrame:
                 uses = sum(np.bincount(at, minlength=len(tokens.keys)) for at in (tokens.word, tokens.bigram))
                 cuts = [0, *np.searchsorted(tokens.keys, bounds).tolist(), len(uses)]
                 uses = uses.astype(np.uint32)
-                yield pd.DataFrame([(part, row.block, row.role, tokens.keys[a:b].tobytes(), uses[a:b].tobytes())
+                yield pd.DataFrame([(part, row.block, row.role, packed(tokens.keys[a:b]), packed(uses[a:b]))
                                     for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a],
                                    columns=["part", "block", "role", "keys", "uses"])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+        keys = [unpacked(k, np.uint64) for k in rows["keys"]]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         places = np.split(place.astype(np.int32), np.cumsum([len(k) for k in keys])[:-1])
         totals = np.zeros((2, len(distinct)), np.int64)
         for at, role, uses in zip(places, rows["role"], rows["uses"]):
             if role != SCORED:
-                totals[role, at] += np.frombuffer(uses, np.uint32)  # a block holds each key once
+                totals[role, at] += unpacked(uses, np.uint32)  # a block holds each key once
         whole = totals.sum(axis=0)
-        found = [(block, part, totals[0, at].tobytes() if role == HELD_OUT else b"", whole[at].tobytes())
+        found = [(block, part, packed(totals[0, at]) if role == HELD_OUT else b"", packed(whole[at]))
                  for block, part, role, at in zip(rows["block"], rows["part"], rows["role"], places)]
         words = distinct & BIGRAM == 0
         sums = [np.array([(t[words] > 0).sum(), t[words].sum()], np.int64) for t in (totals[0], whole)]
@@ -202,7 +211,7 @@ def score_documents(docs: DataFrame, learned: Column, held_out: Column) -> DataF
     counted_words, counted_tokens, distinct, total = (int(x) for x in np.sum(sums, axis=0)) if sums else (0, 0, 0, 0)
 
     def counts_of(rows: pd.DataFrame, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(rows.sort_values("part")[kind]), np.int64)
+        return np.concatenate([unpacked(part, np.int64) for part in rows.sort_values("part")[kind]])
 
     def ratios(own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if own.empty:
@@ -214,7 +223,7 @@ def score_documents(docs: DataFrame, learned: Column, held_out: Column) -> DataF
         if own.empty:
             return pd.DataFrame(columns=names)
         shares = Shares.of(Tokens.of(own["words"][0], own["codes"][0]), counts_of(found, "learned"), distinct, total)
-        lengths = np.frombuffer(own["lengths"][0], np.int64)
+        lengths = unpacked(own["lengths"][0], np.int64)
         starts = np.cumsum(lengths) - lengths
         mixed = (weights[shares.bucket].T * shares.parts).sum(axis=0)
         base = (shares.seen + 1) / (total + distinct + 1)
