@@ -77,35 +77,46 @@ class Tokens:
         return cls(keys[order], place[codes], place[before], place[len(words) + bigram_of])
 
 
+class OpenBlock:
+    """A block that still takes documents; each distinct word is kept once."""
+
+    def __init__(self) -> None:
+        self.place: dict[bytes, int] = defaultdict()
+        self.place.default_factory = self.place.__len__
+        self.doc_ids: list[str | None] = []
+        self.codes: list[np.ndarray] = []
+        self.tokens = 0
+
+    def add(self, doc_id: str | None, text: bytes | None) -> None:
+        words = (text or b"").lower().split()
+        words.append(END)
+        self.doc_ids.append(doc_id)
+        self.codes.append(np.fromiter(map(self.place.__getitem__, words), np.int32, len(words)))
+        self.tokens += len(words)
+
+    def closed(self, number: int, use: int) -> pd.DataFrame:
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.place), np.uint64, len(self.place)) & ~BIGRAM
+        lengths = np.array([len(codes) for codes in self.codes], np.int64)
+        row = number, use, self.doc_ids, packed(lengths), packed(hashes), packed(np.concatenate(self.codes))
+        return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCKS.split(", ")])
+
+
 def tokenised(docs: DataFrame, role: Column) -> DataFrame:
     """Blocks of tokens; each holds documents of one role."""
 
     def tokenise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
-        waiting: dict[int, list[tuple]] = defaultdict(list)
-        sizes: dict[int, int] = defaultdict(int)
+        blocks: dict[int, OpenBlock] = defaultdict(OpenBlock)
         for frame in frames:
             for doc_id, use, text in frame.itertuples(index=False):
-                words = (text or b"").lower().split()
-                words.append(END)
-                waiting[use].append((doc_id, words))
-                sizes[use] += len(words)
-                if sizes[use] >= BLOCK_TOKENS:
-                    yield block(number, use, waiting.pop(use))
-                    number, sizes[use] = number + 1, 0
-        for use, found in waiting.items():
-            yield block(number, use, found)
+                blocks[use].add(doc_id, text)
+                if blocks[use].tokens >= BLOCK_TOKENS:
+                    yield blocks.pop(use).closed(number, use)
+                    number += 1
+        for use, block in blocks.items():
+            yield block.closed(number, use)
             number += 1
 
-    def block(number: int, use: int, found: list[tuple]) -> pd.DataFrame:
-        place: dict[bytes, int] = defaultdict()
-        place.default_factory = place.__len__
-        codes = np.fromiter((place[word] for _, words in found for word in words), np.int32)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, place), np.uint64, len(place)) & ~BIGRAM
-        lengths = np.array([len(words) for _, words in found], np.int64)
-        row = number, use, [doc_id for doc_id, _ in found], packed(lengths), packed(hashes), packed(codes)
-        return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCKS.split(", ")])
-
     # Ids travel as text: a column with nulls would otherwise lose digits on its way to pandas.
     rows = docs.select(F.col("doc_id").cast("string"), role.cast("int").alias("role"), F.col("text").cast("binary"))
     return stored(rows.mapInPandas(tokenise, BLOCKS), "token-blocks")
