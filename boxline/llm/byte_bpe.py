@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -41,10 +42,19 @@ class ByteBpe:
     """Encoder and decoder for the ranks in the content of a .tiktoken file."""
 
     def __init__(self, ranks_file: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-        self.by_text = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.by_piece = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
+
+    @cached_property
+    def by_text(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def by_piece(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
 
     def encode(self, text: str) -> bytes:
         if LONG_SPACE.search(text):
