@@ -5,7 +5,7 @@ uniform share that leaves room for one unknown token.  How much each part counts
 token before was seen: contexts fall into buckets by the power of two of their count.  The weights are found by
 expectation-maximisation on training documents held out from the counts; the final counts then hold them too.
 
-Texts are tokenised once into blocks of about a million tokens.  A block asks for each of its distinct words
+Texts are tokenised once into blocks of some hundred thousand tokens.  A block asks for each of its distinct words
 and bigrams once, by hash, whatever their frequency, and gets back how often the training texts hold them.
 Expectation-maximisation only needs the ratios of the three shares, so held-out tokens are counted on a grid of
 rounded ratios, whose size doesn't depend on the corpus.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from boxline.functions.shipping import ship_package
 from boxline.llm.tables import stored
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 300_000
 END = b"\n"  # no word holds white space
 # What a document serves for.
 COUNTED, HELD_OUT, SCORED = 0, 1, 2
