@@ -37,6 +37,8 @@ BLOCK_TOKENS = 300_000
 END = b"\n"  # no word holds white space
 # What a document serves for.
 COUNTED, HELD_OUT, SCORED = 0, 1, 2
+# Key ranges that a shuffle partition takes, one after the other.
+RANGES = 6
 # Steps of the grid per doubling of a ratio, and the largest power of two on it.
 STEPS, REACH = 8, 48
 ROUNDS = 50
@@ -217,7 +219,7 @@ def score_documents(docs: DataFrame, learned: Column, held_out: Column) -> DataF
     spark = docs.sparkSession
     role = F.when(~F.coalesce(learned, F.lit(False)), SCORED).when(F.coalesce(held_out, F.lit(False)), HELD_OUT).otherwise(COUNTED)
     blocks = tokenised(docs, role)
-    counts = corpus_counts(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = corpus_counts(blocks, RANGES * int(spark.conf.get("spark.sql.shuffle.partitions")))
     sums = [np.frombuffer(r.counted + r.learned, np.int64) for r in counts.where("block = -1").select("counted", "learned").collect()]
     counted_words, counted_tokens, distinct, total = (int(x) for x in np.sum(sums, axis=0)) if sums else (0, 0, 0, 0)
 
@@ -245,7 +247,7 @@ def score_documents(docs: DataFrame, learned: Column, held_out: Column) -> DataF
 
     answers = counts.where("block >= 0").groupBy("block")
     held = blocks.where(F.col("role") == HELD_OUT)
-    answered = counts.join(held.select("block"), "block", "left_semi").groupBy("block")
+    answered = counts.where("block >= 0 AND octet_length(counted) > 0").groupBy("block")
     grid = (held.groupBy("block").cogroup(answered).applyInPandas(ratios, "bucket long, word long, bigram long, tokens long")
             .groupBy("bucket", "word", "bigram").agg(F.sum("tokens").alias("tokens")).toPandas())
     weights = mixture_weights(grid)
