@@ -4,74 +4,84 @@ A team-season holds one row per game, so its model fits are small; the
 per-group operators hand each group to these helpers through
 ``applyInPandas`` and fit all candidate models of a selection step at once
 as a stack of design matrices.
+
+Fits are Newton's method with step halving on an orthonormal basis of the
+design.  Near a finite maximum the steps shrink to nothing.  Without one
+(some combination of the features separates the labels) they keep moving the
+log-odds by about one while the deviance closes in on its infimum, which is
+how :func:`settled` tells the two apart, whatever the size of the log-odds.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-# Log-odds are clipped here when computing probabilities; beyond it a fitted
-# probability is numerically 0 or 1.
-ETA_CLIP = 30.0
-# A fit whose largest |log-odds| exceeds this is treated as separated.
-SEPARATION_ETA = 20.0
-
-
-def _softplus(v):
-    return np.logaddexp(0.0, v)
+# A step that moves no log-odds further than this has reached the maximum.
+ARRIVED = 1e-7
+# Deviance still to be gained below which it counts as having reached its infimum.
+GAINED = 1e-10
+# Log-odds that a step still moves when there is no maximum to arrive at.
+RUNNING = 0.3
+MAX_STEPS = 200
 
 
 def deviance(eta: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Binomial deviance for log-odds ``eta`` (..., n) and 0/1 labels y (n,)."""
-    eta = np.clip(eta, -ETA_CLIP, ETA_CLIP)
-    return 2.0 * np.sum(np.where(y > 0.5, _softplus(-eta), _softplus(eta)), axis=-1)
+    return 2.0 * np.sum(np.logaddexp(0.0, np.where(y > 0.5, -eta, eta)), axis=-1)
+
+
+def residuals_and_weights(eta: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """y minus the fitted probability, and the variance of y; exact for any log-odds."""
+    away = np.exp(-np.abs(eta))
+    small = away / (1.0 + away)
+    wrong = np.where((y > 0.5) == (eta >= 0.0), small, 1.0 - small)
+    return np.where(y > 0.5, wrong, -wrong), small * (1.0 - small)
+
+
+def settled(moved: np.ndarray, gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a fit has arrived at its maximum, and whether it has none.
+
+    ``moved`` is the largest change of any log-odds by the full Newton step
+    and ``gain`` the product of step and gradient, about the deviance left.
+    """
+    return moved < ARRIVED, (gain < GAINED) & (moved > RUNNING)
 
 
-def fit_logistic(X: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float = 1e-8):
-    """Maximum-likelihood logistic fits by IRLS for a stack of designs.
+def fit_logistic(X: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximum-likelihood logistic fits for a stack of designs of full rank.
 
     ``X`` has shape (m, n, p) and includes the intercept column; ``y`` has
-    shape (n,).  Returns (beta (m, p), deviance (m,), converged (m,)).  When no
-    finite maximum exists the deviance approaches its infimum and
-    ``converged`` reflects only the deviance criterion.
+    shape (n,).  Returns (beta (m, p), deviance (m,), exists (m,)).  When no
+    finite maximum exists the deviance is its infimum and ``beta`` the last
+    step towards it.
     """
-    X = np.asarray(X, float)
+    basis, triangle = np.linalg.qr(np.asarray(X, float))
     m, n, p = X.shape
-    mu0 = (y + 0.5) / 2.0
-    eta = np.broadcast_to(np.log(mu0 / (1.0 - mu0)), (m, n)).copy()
-    dev_old = deviance(eta, y)
-    beta = np.zeros((m, p))
-    converged = np.zeros(m, dtype=bool)
-    active = np.ones(m, dtype=bool)
-    for _ in range(max_iter):
-        idx = np.nonzero(active)[0]
-        if idx.size == 0:
+    coef, eta, exists = np.zeros((m, p)), np.zeros((m, n)), np.zeros(m, dtype=bool)
+    dev = deviance(eta, y)
+    active = np.arange(m)
+    for _ in range(MAX_STEPS):
+        if not active.size:
             break
-        e = np.clip(eta[idx], -ETA_CLIP, ETA_CLIP)
-        mu = 1.0 / (1.0 + np.exp(-e))
-        w = np.maximum(mu * (1.0 - mu), 1e-14)
-        z = e + (y - mu) / w
-        Xa = X[idx]
-        xtw = Xa.transpose(0, 2, 1) * w[:, None, :]
-        A = xtw @ Xa
-        b = (xtw @ z[:, :, None])[:, :, 0]
-        try:
-            new_beta = np.linalg.solve(A, b[:, :, None])[:, :, 0]
-        except np.linalg.LinAlgError:
-            new_beta = (np.linalg.pinv(A) @ b[:, :, None])[:, :, 0]
-        beta[idx] = new_beta
-        eta[idx] = (Xa @ new_beta[:, :, None])[:, :, 0]
-        dev = deviance(eta[idx], y)
-        done = np.abs(dev - dev_old[idx]) / (np.abs(dev) + 0.1) < tol
-        dev_old[idx] = dev
-        converged[idx[done]] = True
-        active[idx[done]] = False
-    return beta, deviance(eta, y), converged
-
-
-def separated(X: np.ndarray, beta: np.ndarray) -> bool:
-    """True when the fit pushes some log-odds past the separation bound."""
-    return bool(np.max(np.abs(X @ beta)) > SEPARATION_ETA)
+        q = basis[active]
+        residual, weight = residuals_and_weights(eta[active], y)
+        gradient = (residual[:, None, :] @ q)[:, 0]
+        information = (q * weight[:, :, None]).transpose(0, 2, 1) @ q
+        step = np.linalg.solve(information + 1e-15 * np.eye(p), gradient[:, :, None])[:, :, 0]
+        move = (q @ step[:, :, None])[:, :, 0]
+        arrived, endless = settled(np.abs(move).max(axis=1), (gradient * step).sum(axis=1))
+        size = np.ones(len(active))
+        reached = deviance(eta[active] + move, y)
+        while (worse := (reached > dev[active] * (1.0 + 1e-12) + 1e-12) & (size > 1e-9)).any():
+            size[worse] /= 2.0
+            reached = deviance(eta[active] + size[:, None] * move, y)
+        coef[active] += size[:, None] * step
+        eta[active] += size[:, None] * move
+        dev[active] = reached
+        exists[active[arrived]] = True
+        active = active[~(arrived | endless)]
+    beta = np.linalg.solve(triangle, coef[:, :, None])[:, :, 0]
+    return beta, np.where(~exists & (dev < 1e-8), 0.0, dev), exists
 
 
 def adds_rank(design: np.ndarray, candidates: np.ndarray, tol: float = 1e-7) -> np.ndarray:
@@ -174,16 +184,15 @@ def sequential_deviance(X: np.ndarray, y: np.ndarray):
     return devs
 
 
-def fit_full(X: np.ndarray, y: np.ndarray):
-    """One fit on all independent columns: (kept indices, beta, converged, separated)."""
+def fit_full(X: np.ndarray, y: np.ndarray) -> tuple[list[int], np.ndarray, bool]:
+    """One fit on all independent columns: (kept indices, beta, whether a finite maximum exists)."""
     kept = independent_columns(X)
     design = np.hstack([np.ones((X.shape[0], 1)), X[:, kept]])
-    beta, _, conv = fit_logistic(design[None], y)
-    b = beta[0]
-    return kept, b, bool(conv[0]), separated(design, b)
+    beta, _, exists = fit_logistic(design[None], y)
+    return kept, beta[0], bool(exists[0])
 
 
 def probabilities(X: np.ndarray, kept: list[int], beta: np.ndarray) -> np.ndarray:
     """Fitted probabilities of a model fitted by :func:`fit_full`."""
     eta = beta[0] + X[:, kept] @ beta[1:]
-    return 1.0 / (1.0 + np.exp(-np.clip(eta, -ETA_CLIP, ETA_CLIP)))
+    return np.exp(-np.logaddexp(0.0, -eta))
