@@ -31,9 +31,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxline.functions.shipping import ship_package
-from boxline.llm.tables import stored
+from boxline.llm.tables import arrow_batches_of, stored
 
 BLOCK_TOKENS = 300_000
+BATCH = "4m"
 END = b"\n"  # no word holds white space
 # What a document serves for.
 COUNTED, HELD_OUT, SCORED = 0, 1, 2
@@ -121,7 +122,8 @@ def tokenised(docs: DataFrame, role: Column) -> DataFrame:
 
     # Ids travel as text: a column with nulls would otherwise lose digits on its way to pandas.
     rows = docs.select(F.col("doc_id").cast("string"), role.cast("int").alias("role"), F.col("text").cast("binary"))
-    return stored(rows.mapInPandas(tokenise, BLOCKS), "token-blocks")
+    with arrow_batches_of(docs.sparkSession, BATCH):
+        return stored(rows.mapInPandas(tokenise, BLOCKS), "token-blocks")
 
 
 def corpus_counts(blocks: DataFrame, parts: int) -> DataFrame:
@@ -160,7 +162,8 @@ def corpus_counts(blocks: DataFrame, parts: int) -> DataFrame:
         return pd.DataFrame(found, columns=["block", "part", "counted", "learned"])
 
     asked = blocks.mapInPandas(ask, "part int, block long, role int, keys binary, uses binary")
-    return stored(asked.groupBy("part").applyInPandas(count, "block long, part int, counted binary, learned binary"), "corpus-counts")
+    with arrow_batches_of(blocks.sparkSession, BATCH):
+        return stored(asked.groupBy("part").applyInPandas(count, "block long, part int, counted binary, learned binary"), "corpus-counts")
 
 
 @dataclass

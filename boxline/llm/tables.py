@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxline.session import scratch_dir
@@ -22,6 +25,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: str) -> Iterator[None]:
+    """Rows reach the Python workers in batches of at most ``size`` while jobs run in this block."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def unused_name(df: DataFrame, wish: str) -> str:
     """``wish``, with underscores added until no column of ``df`` has that name in any case."""
     taken = {c.lower() for c in df.columns}
