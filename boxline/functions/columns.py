@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$"
 
 # One or more ASCII digits and nothing else.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -81,6 +81,10 @@ def _held_out(m: Moments, intercept: float, raw: np.ndarray):
     return rmse, r2
 
 
+GRID = "alpha double, lambda double, rmse double, rmse_sd double, rsquared double, resamples int, best boolean"
+IMPORTANCE = "feature string, importance double, coefficient double"
+
+
 def elastic_net_cv(df: DataFrame, label: str, features: list[str], key: list[str],
                    folds: int = 10, repeats: int = 3):
     """Tune (alpha, lambda) by repeated K-fold CV and refit the best on all rows.
@@ -88,7 +92,7 @@ def elastic_net_cv(df: DataFrame, label: str, features: list[str], key: list[str
     Returns (grid DataFrame, importance DataFrame): the grid has one row per
     (alpha, lambda) with mean and spread of held-out RMSE and mean R-squared
     and a ``best`` flag; importance is the absolute coefficient of each
-    scaled feature in the refitted model.
+    scaled feature in the refitted model.  Both are empty without a complete row.
     """
     spark = df.sparkSession
     cols = [label] + features
@@ -99,6 +103,8 @@ def elastic_net_cv(df: DataFrame, label: str, features: list[str], key: list[str
         base = base.where(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
     with_rep = base.select("*", rep).select("*", fold)
     parts = moments(with_rep, cols, grouping=[F.col("__repeat"), F.col("__fold")])
+    if not parts:
+        return spark.createDataFrame([], GRID), spark.createDataFrame([], IMPORTANCE)
     full = merge([v for (r, _), v in parts.items() if r == 0])
     _, _, cov_full = _standardised(full)
     lam_max = float(np.max(np.abs(cov_full))) / 0.5 if len(cov_full) else 0.0
@@ -122,11 +128,8 @@ def elastic_net_cv(df: DataFrame, label: str, features: list[str], key: list[str
                          float(np.nanmean(r2s)) if r2s else None, len(rmses)))
     best = min((g for g in grid if g[2] is not None), key=lambda g: g[2])
     rows = [g + (g is best,) for g in grid]
-    grid_df = spark.createDataFrame(
-        rows, "alpha double, lambda double, rmse double, rmse_sd double, rsquared double, "
-              "resamples int, best boolean")
+    grid_df = spark.createDataFrame(rows, GRID)
     intercept, raw, scaled, _ = fit(full, best[1], best[0])
     imp = spark.createDataFrame(
-        [(f, float(abs(s)), float(s)) for f, s in zip(features, scaled)],
-        "feature string, importance double, coefficient double")
+        [(f, float(abs(s)), float(s)) for f, s in zip(features, scaled)], IMPORTANCE)
     return grid_df, imp

@@ -2,15 +2,15 @@
 
 Box scores and results arrive as repeated deliveries: a team-game may be
 delivered again with corrections, and a game row may be corrected later.
-These operators reduce the raw tables to one current version without ever
-gathering a whole key group in one task: the latest load time is found by a
-partially aggregated ``groupBy`` and joined back, so a hot key is split by
-map-side combining and by adaptive skew-join handling.
+These operators reduce the raw tables to one current version.  Box scores are
+read and shuffled once: the deliveries of one team-game, a few dozen lines
+each, meet in one task, and every later step by game or team-game reuses that
+partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxline.functions.columns import strip_space
@@ -28,9 +28,10 @@ def current_box_scores(box_scores: DataFrame) -> DataFrame:
     deliveries are dropped whole; text is kept exactly as delivered.  The
     operator is idempotent: applied to its own output it returns it unchanged.
     """
-    latest = box_scores.groupBy(*DELIVERY_KEY).agg(F.max("loaded_at").alias("loaded_at"))
-    return (box_scores
-            .join(latest, DELIVERY_KEY + ["loaded_at"], "left_semi")
+    latest = F.max("loaded_at").over(Window.partitionBy(*DELIVERY_KEY))
+    return (box_scores.where(F.col("game_id").isNotNull() & F.col("team").isNotNull())
+            .select("*", latest.alias("latest_load"))
+            .where(F.col("loaded_at") == F.col("latest_load"))
             .select(*box_scores.columns)
             .dropDuplicates())
 

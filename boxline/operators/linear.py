@@ -157,7 +157,7 @@ def linear_regression(df: DataFrame, label: str, features: list[str]) -> DataFra
             resid = resid - F.lit(float(b)) * F.col(name)
         residuals = data.select(resid.alias("resid"))
         rss = residuals.agg(F.sum(F.col("resid") * F.col("resid"))).collect()[0][0] or 0.0
-        qs = exact_quantiles(residuals, "resid", [0.0, 0.25, 0.5, 0.75, 1.0], n=m.n)
+        qs = exact_quantiles(residuals, "resid", [0.0, 0.25, 0.5, 0.75, 1.0])
     rows = [tuple(_clean(v) for v in r + tuple(qs)) for r in _summary_rows(fit, features, float(rss))]
     return spark.createDataFrame(rows, OLS_SCHEMA)
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,65 +170,35 @@ def _assemble(columns, n, mean, s, cross, constant) -> Moments:
     return Moments(columns, n, mean + s / n, cross, constant)
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float], n: int | None = None,
-                    accuracy: int = 10000, max_band: int = 200_000) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], splits: int = 100) -> list[float | None]:
     """Exact quantiles with linear interpolation between order statistics.
 
-    Uses R's default (type 7) definition.  Each wanted order statistic is
-    bracketed by approximate percentiles, the rows below the bracket are
-    counted, and the bracket is narrowed until it holds at most ``max_band``
-    values; only those are brought to the driver.  No task ever holds more
-    than a bounded sketch or band, whatever the row count.
+    Each pass cuts the values into ranges at their approximate percentiles and
+    counts every range.  A wanted order statistic is known once its range holds
+    a single value, however often; other ranges that hold one are cut again.
+    Every cut value gets a range of its own, so ties are found in one pass.
+    Only counts and range ends reach the driver.
     """
-    x = F.col(column)
-    data = df.select(x.cast("double").alias("__x")).where(F.col("__x").isNotNull())
-    with persisted(data) as data:
-        if n is None:
-            n = data.count()
-        if n == 0:
-            return [None for _ in probs]
-        ranks = set()
-        for p in probs:
-            h = (n - 1) * p
-            ranks.update({int(np.floor(h)), int(np.ceil(h))})
-        if n <= max_band:
-            # Every rank lies in the one band that holds all values: sort it once.
-            ordered = sorted(r[0] for r in data.collect())
-            values = {r: float(ordered[r]) for r in ranks}
-        else:
-            values = {r: _order_statistic(data, r, n, accuracy, max_band) for r in sorted(ranks)}
-        out = []
-        for p in probs:
-            h = (n - 1) * p
-            lo, hi = int(np.floor(h)), int(np.ceil(h))
-            out.append(values[lo] + (h - lo) * (values[hi] - values[lo]))
-        return out
-
-
-def _order_statistic(data: DataFrame, rank: int, n: int, accuracy: int, max_band: int) -> float:
-    """The value of 0-based order statistic ``rank`` of column __x."""
-    x = F.col("__x")
-    lo, hi, below, band = None, None, 0, n
-    delta = 2.0 / accuracy
-    while band > max_band:
-        in_band = F.lit(True)
-        if lo is not None:
-            in_band = (x >= F.lit(lo)) & (x <= F.lit(hi))
-        target = (rank - below + 0.5) / band
-        qs = [max(0.0, target - delta), min(1.0, target + delta)]
-        row = data.where(in_band).agg(F.percentile_approx("__x", qs, accuracy).alias("q")).collect()[0]
-        new_lo, new_hi = float(row["q"][0]), float(row["q"][1])
-        counts = data.agg(
-            F.count_if(in_band & (x < F.lit(new_lo))).alias("below"),
-            F.count_if((x >= F.lit(new_lo)) & (x <= F.lit(new_hi))).alias("band")).collect()[0]
-        new_below = below + int(counts["below"])
-        new_band = int(counts["band"])
-        if new_below <= rank < new_below + new_band and new_band < band:
-            lo, hi, below, band = new_lo, new_hi, new_below, new_band
-        else:
-            delta *= 4
-            if delta >= 1.0:
-                break
-    cond = F.lit(True) if lo is None else (x >= F.lit(lo)) & (x <= F.lit(hi))
-    vals = sorted(r[0] for r in data.where(cond).collect())
-    return float(vals[rank - below])
+    x = F.col(column).cast("double")
+    with persisted(df.where(x.isNotNull() & ~F.isnan(x)).select(x.alias("__x"))) as data:
+        shares = [i / splits for i in range(splits + 1)]
+        edges, wanted, values = [-np.inf, 0.0, np.inf], None, {}
+        while wanted is None or len(values) < len(wanted):
+            ranges = (Bucketizer(splits=edges, inputCol="__x", outputCol="__range").transform(data).groupBy("__range")
+                      .agg(F.count("*").alias("rows"), F.min("__x").alias("low"), F.max("__x").alias("high"),
+                           F.percentile_approx("__x", shares).alias("cuts")).orderBy("__range").collect())
+            ends = np.cumsum([r["rows"] for r in ranges])
+            if not len(ends):
+                return [None for _ in probs]
+            places = [(int(ends[-1]) - 1) * p for p in probs]
+            wanted = {int(f(h)) for h in places for f in (np.floor, np.ceil)}
+            finer = {-np.inf, np.inf}
+            for rank in wanted - values.keys():
+                found = ranges[int(np.searchsorted(ends, rank, side="right"))]
+                if found["low"] == found["high"]:
+                    values[rank] = found["low"]
+                else:
+                    cuts = [found["low"], *found["cuts"], found["high"]]
+                    finer.update(cuts, np.nextafter(cuts, np.inf).tolist())
+            edges = sorted(finer)
+    return [values[int(h)] + (h - int(h)) * (values[int(np.ceil(h))] - values[int(h)]) if h % 1 else values[int(h)] for h in places]

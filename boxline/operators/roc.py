@@ -3,10 +3,10 @@
 Scores are first reduced to (score, positives, negatives) by a partially
 aggregated ``groupBy``.  Per-group curves then need only a window
 partitioned by the group.  The whole-table curve must not run an
-unpartitioned window (one task): scores are cut into a bounded number of
-ranges at approximate quantiles, running counts are taken within each range
-in parallel, and the totals of the higher ranges, a table of at most
-``buckets`` rows, are broadcast as offsets.
+unpartitioned window (one task): scores are cut into as many ranges as there
+are shuffle partitions, at approximate quantiles, running counts are taken
+within each range in parallel, and the totals of the higher ranges, one row
+for each range, are broadcast as offsets.
 """
 
 from __future__ import annotations
@@ -54,11 +54,10 @@ def best_accuracy(table: DataFrame, score: str = "shots_perc", label: str = "Is_
         *keys, "rows",
         (F.col("best_correct") / F.col("rows")).alias("accuracy"),
         F.try_divide(F.col("auc_num"), F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                              F.col("P") * F.col("N"))).alias("auc"))
+                                              F.col("P").cast("double") * F.col("N"))).alias("auc"))
 
 
-def roc_curve(scored: DataFrame, score: str = "probability", label: str = "Is_Winner",
-              buckets: int = 64) -> DataFrame:
+def roc_curve(scored: DataFrame, score: str = "probability", label: str = "Is_Winner") -> DataFrame:
     """Confusion counts, sensitivity and specificity at every distinct score.
 
     The class counts are checkpointed to the shared checkpoint folder: both
@@ -66,9 +65,11 @@ def roc_curve(scored: DataFrame, score: str = "probability", label: str = "Is_Wi
     them, and neither recomputes the scoring upstream.
     """
     counts = class_counts(scored, score, label, []).checkpoint()
+    buckets = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splits = counts.approxQuantile(
         "threshold", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
-    edges = sorted(set([-float("inf")] + list(splits) + [float("inf")]))
+    # The edge at one half serves tables with fewer than two distinct scores.
+    edges = sorted({-float("inf"), 0.5, *splits, float("inf")})
     bucketed = Bucketizer(splits=edges, inputCol="threshold", outputCol="bucket").transform(counts)
     within = Window.partitionBy("bucket").orderBy(F.desc("threshold")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -105,7 +106,7 @@ def roc_auc(curve: DataFrame) -> DataFrame:
     pos = F.coalesce(F.col("positives"), F.lit(0)).cast("bigint")
     neg = F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint")
     return agg.select(pos.alias("positives"), neg.alias("negatives"),
-                      F.try_divide(F.col("num"), F.when((pos > 0) & (neg > 0), pos * neg)).alias("auc"))
+                      F.try_divide(F.col("num"), F.when((pos > 0) & (neg > 0), pos.cast("double") * neg)).alias("auc"))
 
 
 def _best_accuracy_sql() -> str:

@@ -37,9 +37,10 @@ def modeling_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     inp = Inputs(spark, data_dir, pinned=True)
     work = out_dir or scratch_dir(spark, "modeling-report")
     accepted, _ = ingest.team_dimension(inp.raw("teams"))
-    stats = inp.game_stats().join(accepted.select(F.col("prefix_2").alias("TEAM")), "TEAM", "left_semi")
-    stats.write.mode("overwrite").parquet(f"{work}/game_stats")
-    stats = spark.read.parquet(f"{work}/game_stats")
+    listed = accepted.select(F.col("prefix_2").alias("TEAM"))
+    inp.game_stats().write.mode("overwrite").parquet(f"{work}/game_stats")
+    every_team = spark.read.parquet(f"{work}/game_stats")
+    stats = every_team.join(listed, "TEAM", "left_semi")
     grouped.forward_selection(stats, MODEL_FEATURES, MODEL_SEASONS).write.mode("overwrite").parquet(
         f"{work}/forward_selection")
     selection = spark.read.parquet(f"{work}/forward_selection")
@@ -47,7 +48,8 @@ def modeling_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     table = grouped.influence_table(selection, wins, MODEL_FEATURES)
     frequency = grouped.selection_frequency(table, MODEL_FEATURES)
     cohorts = grouped.cohort_frequency(table, seasons.extreme_seasons(wins, n, MODEL_SEASONS), MODEL_FEATURES)
-    tests = pairs.win_loss_ttest(stats, TTEST_FEATURES, MODEL_SEASONS)
+    # Opponents count whether the team list has them or not.
+    tests = pairs.win_loss_ttest(every_team, TTEST_FEATURES, MODEL_SEASONS).join(listed, "TEAM", "left_semi")
     counts = pairs.insignificant_count(tests, alpha)
     parts = {"influence_table": table, "selection_frequency": frequency, "cohort_frequency": cohorts,
              "win_loss_ttest": tests, "insignificant_count": counts}

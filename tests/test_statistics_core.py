@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from boxline.functions import glm
-from boxline.operators.moments import moments, persisted
+from boxline.functions.columns import DIGITS_PATTERN
+from boxline.operators.moments import exact_quantiles, moments, persisted
+from boxline.operators.roc import roc_auc, roc_curve
 
 
 def _qr_independent(X: np.ndarray, tol: float = 1e-7) -> list[int]:
@@ -68,14 +71,38 @@ def test_persisted_leaves_a_callers_cache_in_place(spark):
     assert not df.storageLevel.useMemory
 
 
-def test_exact_quantiles_match_numpy_on_both_paths(spark):
-    from boxline.operators.moments import exact_quantiles
-    rng = np.random.default_rng(3)
-    values = np.concatenate([rng.normal(size=997), [5.0, 5.0, -7.5]])
-    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double").repartition(3)
-    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    expected = np.quantile(values, probs)
-    # All values within the band bound, and the narrowing path with a small bound.
-    for band in (200_000, 50):
-        got = exact_quantiles(df, "x", probs, max_band=band)
-        assert np.allclose(got, expected, rtol=0, atol=1e-12), band
+@pytest.mark.parametrize("values", [
+    np.concatenate([np.random.default_rng(3).normal(size=2997), [5.0, 5.0, -7.5]]),
+    np.concatenate([np.full(5000, 2.0), np.arange(40.0), [1e300, -1e-300, np.inf]]), np.array([4.0]), np.array([1.0, 2.0])])
+def test_exact_quantiles_match_numpy_with_ties_and_outliers(spark, values):
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "x double").repartition(3)
+    probs = [0.0, 0.25, 0.5, 0.75, 0.99]
+    for splits in (100, 4):
+        assert np.allclose(exact_quantiles(df, "x", probs, splits), np.quantile(values, probs), rtol=0, atol=1e-12)
+    assert exact_quantiles(df.limit(0), "x", probs) == [None] * 5
+
+
+def test_roc_of_no_scores_and_of_billions_of_games(spark):
+    none = spark.createDataFrame([(None, 1), (None, 0)], "probability double, Is_Winner int")
+    curve = roc_curve(none)
+    assert curve.count() == 0
+    assert [tuple(r) for r in roc_auc(curve).collect()] == [(0, 0, None)]
+    many = 5_000_000_000
+    counts = spark.createDataFrame([(0.9, many, 0, many, 0), (0.1, many, many, 0, many)], "threshold double, tp long, fp long, pos long, neg long")
+    assert [tuple(r) for r in roc_auc(counts).collect()] == [(many, many, 1.0)]
+
+
+def test_roc_curve_counts_every_threshold(spark):
+    """Few distinct scores, so that many ranges stay empty."""
+    rng = np.random.default_rng(4)
+    scores, won = rng.integers(0, 7, 300) / 7, rng.integers(0, 2, 300)
+    table = spark.createDataFrame(list(zip(scores.tolist(), won.tolist())), "probability double, Is_Winner int")
+    found = {r["threshold"]: (r["tp"], r["fp"], r["tn"], r["fn"]) for r in roc_curve(table).collect()}
+    assert found == {float(t): tuple(int(((scores >= t) == said).astype(int) @ (won == real)) for said, real in ((1, 1), (1, 0), (0, 0), (0, 1)))
+                     for t in set(scores)}
+
+
+def test_only_ascii_digits_count_as_digits(spark):
+    texts = [("12", True), ("12\n", False), ("", False), ("1.0", False), ("\u0661", False), (" 1", False)]
+    found = spark.createDataFrame(texts, "t string, digits boolean").select(F.col("t").rlike(DIGITS_PATTERN).alias("is"), "digits").collect()
+    assert all(r["is"] == r["digits"] for r in found)

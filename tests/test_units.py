@@ -202,9 +202,9 @@ def test_auc_and_best_accuracy(spark):
     r = roc.best_accuracy(df, "score").first()
     assert r["auc"] == pytest.approx(0.75)
     assert r["accuracy"] == pytest.approx(0.75)
-    curve = roc.roc_curve(df, "score", buckets=4)
+    curve = roc.roc_curve(df, "score")
     assert roc.roc_auc(curve).first()["auc"] == pytest.approx(0.75)
-    negated = roc.roc_curve(df.withColumn("score", -F.col("score")), "score", buckets=4)
+    negated = roc.roc_curve(df.withColumn("score", -F.col("score")), "score")
     assert roc.roc_auc(negated).first()["auc"] == pytest.approx(0.25)
 
 
@@ -213,14 +213,14 @@ def test_roc_matches_brute_force(spark):
     scores = np.round(rng.normal(size=300), 1)
     labels = (rng.random(300) < 1 / (1 + np.exp(-scores))).astype(int)
     df = spark.createDataFrame([(float(s), int(y)) for s, y in zip(scores, labels)], "p double, Is_Winner int")
-    curve = {r["threshold"]: r for r in roc.roc_curve(df, "p", buckets=8).collect()}
+    curve = {r["threshold"]: r for r in roc.roc_curve(df, "p").collect()}
     for t in np.unique(scores):
         row = curve[float(t)]
         assert row["tp"] == int(((scores >= t) & (labels == 1)).sum())
         assert row["fp"] == int(((scores >= t) & (labels == 0)).sum())
     pos, neg = scores[labels == 1], scores[labels == 0]
     brute = np.mean([(p > n) + 0.5 * (p == n) for p in pos for n in neg])
-    assert roc.roc_auc(roc.roc_curve(df, "p", buckets=8)).first()["auc"] == pytest.approx(brute)
+    assert roc.roc_auc(roc.roc_curve(df, "p")).first()["auc"] == pytest.approx(brute)
 
 
 def test_glm_rescaling_changes_nothing():
