@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the raw parquet
 tables, reads what it needs with explicit schemas and returns the result as
-a lazy DataFrame.  They are the entry points a scheduler or notebook calls;
+a DataFrame; those that fit models run jobs when called.  They are the entry points a scheduler or notebook calls;
 the operators they compose live in ``boxline.operators``.
 """
 
