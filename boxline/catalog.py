@@ -1,45 +1,61 @@
 """Named jobs over a data folder.
 
-Each function takes a session and the folder holding the raw parquet
-tables, reads what it needs with explicit schemas and returns the result as
-a DataFrame; those that fit models run jobs when called.  They are the entry points a scheduler or notebook calls;
-the operators they compose live in ``boxline.operators``.
+Each function takes a session and the folder holding the raw tables, each as
+``<name>.parquet`` or ``<name>.csv``, reads what it needs with explicit schemas
+and returns the result as a DataFrame; those that write tables or fit models
+run jobs when called.  They are the entry points a scheduler or notebook
+calls; the operators they compose live in ``boxline.operators``.
+
+Jobs that write tables take ``out_dir``, a folder that doesn't hold them yet;
+by default it is a new one in the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxline.names import (
     CORR_COLUMNS, MARGIN_FEATURES, MODEL_FEATURES, MODEL_SEASONS, RANK_FEATURES, SEQUENTIAL_FEATURES,
     SUCCESS_FEATURES, TTEST_FEATURES, WIN_FEATURES,
 )
 from boxline.operators import (
-    cleaning, elastic_net, game_features as gf, grouped, ingest, linear, logistic, pairs, quality, roc,
-    seasons,
+    absence, cleaning, corrections, elastic_net, forecast, game_features as gf, grouped, ingest, linear, logistic,
+    pairs, quality, roc, seasons as season_tables, strength,
 )
 from boxline.plans.inputs import Inputs
+from boxline.session import checkpoint_root, scratch_dir
+
+
+def written(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str | None) -> DataFrame:
+    """Write named tables to ``out_dir``; return the first as stored."""
+    out_dir = out_dir or scratch_dir(spark, "ingest")
+    for name, table in tables.items():
+        table.write.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/{next(iter(tables))}")
 
 
-def box_score_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current box-score table: the latest delivery of each team-game."""
-    return Inputs(spark, data_dir).current_box()
+def box_score_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current box-score table: the latest delivery of each team-game."""
+    return written(spark, {"current_box_scores": Inputs(spark, data_dir).current_box()}, out_dir)
 
 
-def games_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current games: one row per game with later corrections applied."""
-    return Inputs(spark, data_dir).current_games()
+def games_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current games: one row per game with later corrections applied."""
+    return written(spark, {"current_games": Inputs(spark, data_dir).current_games()}, out_dir)
 
 
-def team_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team dimension keyed by the unique, non-null team code."""
-    accepted, _ = ingest.team_dimension(Inputs(spark, data_dir).raw("teams"))
-    return accepted
+def team_dimension_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the team dimension keyed by the unique, non-null team code, and the rejected teams."""
+    accepted, rejected = ingest.team_dimension(Inputs(spark, data_dir).raw("teams"))
+    return written(spark, {"teams": accepted, "rejected_teams": rejected}, out_dir)
 
 
-def player_stat_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Season player table with normalised team codes, exact repeats removed."""
-    return ingest.normalised_player_stat(Inputs(spark, data_dir).raw("player_stat"))
+def player_stat_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the season player table with normalised team codes, exact repeats removed."""
+    return written(spark, {"player_stat": ingest.normalised_player_stat(Inputs(spark, data_dir).raw("player_stat"))}, out_dir)
 
 
 def clean_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +63,14 @@ def clean_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).clean()
 
 
-def box_score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine list of played values that cannot be read as numbers."""
-    return cleaning.box_score_validation(Inputs(spark, data_dir).current_box())
+def box_score_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table of played values that cannot be read as numbers."""
+    return written(spark, {"rejected_values": cleaning.box_score_validation(Inputs(spark, data_dir).current_box())}, out_dir)
+
+
+def box_score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every box-score line that a later delivery added, removed or altered."""
+    return corrections.box_score_corrections(Inputs(spark, data_dir).raw("box_scores"))
 
 
 def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,37 +103,48 @@ def game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player name, team and season: games, minutes, points, rebounds, assists."""
     inp = Inputs(spark, data_dir)
-    return seasons.player_season_stats(inp.clean(), inp.current_games())
+    return season_tables.player_season_stats(inp.clean(), inp.current_games())
 
 
 def win_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-percent win rate per team-season from the feature table."""
-    return seasons.win_percentage(Inputs(spark, data_dir).game_stats())
+    return season_tables.win_percentage(Inputs(spark, data_dir).game_stats())
 
 
 def home_away_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games, wins and mean margin per team, season and venue side."""
     inp = Inputs(spark, data_dir)
-    return seasons.home_away_records(gf.game_outcomes(inp.current_games()))
+    return season_tables.home_away_records(gf.game_outcomes(inp.current_games()))
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season standings from results, ranked within each season."""
     inp = Inputs(spark, data_dir)
-    return seasons.season_standings(gf.game_outcomes(inp.current_games()))
+    return season_tables.season_standings(gf.game_outcomes(inp.current_games()))
 
 
 def season_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings joined to team-season averages: the input of the season models."""
     inp = Inputs(spark, data_dir)
-    standings = seasons.season_standings(gf.game_outcomes(inp.current_games()))
-    return seasons.season_model_table(standings, gf.team_season_stats(inp.team_game_rows()))
+    standings = season_tables.season_standings(gf.game_outcomes(inp.current_games()))
+    return season_tables.season_model_table(standings, gf.team_season_stats(inp.team_game_rows()))
 
 
 def extreme_seasons(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n worst and n best team-seasons of the modelled seasons by win percentage."""
-    wins = seasons.win_percentage(Inputs(spark, data_dir).game_stats())
-    return seasons.extreme_seasons(wins, n, MODEL_SEASONS)
+    wins = season_tables.win_percentage(Inputs(spark, data_dir).game_stats())
+    return season_tables.extreme_seasons(wins, n, MODEL_SEASONS)
+
+
+def opponent_adjusted_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating of every team-season by margin, corrected for opponents and home games."""
+    return strength.opponent_adjusted_strength(Inputs(spark, data_dir).current_games())
+
+
+def player_absence_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player, team and season: results with the player against those without."""
+    inp = Inputs(spark, data_dir)
+    return absence.player_absence_effect(inp.clean(), inp.current_games())
 
 
 # Data-quality checks -------------------------------------------------------
@@ -273,6 +305,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_auc(roc.roc_curve(score_games(spark, data_dir)))
 
 
+def pregame_win_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home team's chance in each game, from form so far and a model of earlier seasons."""
+    inp = Inputs(spark, data_dir)
+    return forecast.pregame_win_forecast(inp.game_stats(), inp.current_games())
+
+
 def elastic_net_cv(spark: SparkSession, data_dir: str, label: str = "game_diff",
                    features: tuple[str, ...] = ("steals", "blocks", "assists")) -> DataFrame:
     """Elastic-net tuning grid by 3 x 10-fold cross-validation, best row flagged."""
@@ -290,11 +328,18 @@ def feature_importance(spark: SparkSession, data_dir: str, label: str = "game_di
 
 
 # Per-team-season models ----------------------------------------------------
+#
+# ``teams`` and ``seasons`` choose the team-seasons to model (None: all), ``features`` the candidates.
+
+def of_teams(stats: DataFrame, teams: list[str] | None) -> DataFrame:
+    return stats if teams is None else stats.where(F.col("TEAM").isin(teams))
 
-def forward_selection(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+
+def forward_selection(spark: SparkSession, data_dir: str, k: int = 5, teams: list[str] | None = None,
+                      seasons: list[str] | None = MODEL_SEASONS, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Per team-season forward selection of up to k logistic win-model features."""
-    return grouped.forward_selection(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES,
-                                     MODEL_SEASONS, k)
+    stats = of_teams(Inputs(spark, data_dir).game_stats(), teams)
+    return grouped.forward_selection(stats, features, seasons, k)
 
 
 def feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,31 +347,33 @@ def feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.feature_influence(forward_selection(spark, data_dir))
 
 
-def sequential_deviance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequential_deviance(spark: SparkSession, data_dir: str, teams: list[str] | None = None,
+                        seasons: list[str] | None = MODEL_SEASONS, features: list[str] = SEQUENTIAL_FEATURES) -> DataFrame:
     """Per team-season deviance share of ten features entered in fixed order."""
-    return grouped.sequential_deviance(Inputs(spark, data_dir).game_stats(), SEQUENTIAL_FEATURES,
-                                       MODEL_SEASONS)
+    return grouped.sequential_deviance(of_teams(Inputs(spark, data_dir).game_stats(), teams), features, seasons)
 
 
-def influence_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def influence_table(spark: SparkSession, data_dir: str, k: int = 5, teams: list[str] | None = None,
+                    seasons: list[str] | None = MODEL_SEASONS, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """One wide row per team-season of deviance shares, and the win rate."""
-    stats = Inputs(spark, data_dir).shared_game_stats()
-    selection = grouped.forward_selection(stats, MODEL_FEATURES, MODEL_SEASONS)
-    return grouped.influence_table(selection, seasons.win_percentage(stats), MODEL_FEATURES)
+    stats = of_teams(Inputs(spark, data_dir).shared_game_stats(), teams)
+    selection = grouped.forward_selection(stats, features, seasons, k).checkpoint()
+    return grouped.influence_table(selection, season_tables.win_percentage(stats), features)
 
 
-def selection_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_frequency(spark: SparkSession, data_dir: str, k: int = 5, teams: list[str] | None = None,
+                        seasons: list[str] | None = MODEL_SEASONS, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Share of team-seasons whose selection chose each candidate feature."""
-    return grouped.selection_frequency(influence_table(spark, data_dir), MODEL_FEATURES)
+    return grouped.selection_frequency(influence_table(spark, data_dir, k, teams, seasons, features), features)
 
 
 def cohort_frequency(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Selection frequency within the worst, the best and all team-seasons."""
     stats = Inputs(spark, data_dir).shared_game_stats()
-    wins = seasons.win_percentage(stats)
-    selection = grouped.forward_selection(stats, MODEL_FEATURES, MODEL_SEASONS)
+    wins = season_tables.win_percentage(stats)
+    selection = grouped.forward_selection(stats, MODEL_FEATURES, MODEL_SEASONS).checkpoint()
     table = grouped.influence_table(selection, wins, MODEL_FEATURES)
-    extremes = seasons.extreme_seasons(wins, n, MODEL_SEASONS)
+    extremes = season_tables.extreme_seasons(wins, n, MODEL_SEASONS)
     return grouped.cohort_frequency(table, extremes, MODEL_FEATURES)
 
 
@@ -335,11 +382,11 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return grouped.top_features(feature_influence(spark, data_dir), k)
 
 
-def team_season_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_season_logistic(spark: SparkSession, data_dir: str, teams: list[str] | None = None,
+                         seasons: list[str] | None = MODEL_SEASONS, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Per team-season logistic win model on all candidates: in-sample probabilities."""
-    scores = grouped.logistic_scores(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES,
-                                     MODEL_SEASONS, with_cv=False)
-    return grouped.team_season_logistic(scores)
+    stats = of_teams(Inputs(spark, data_dir).game_stats(), teams)
+    return grouped.team_season_logistic(grouped.logistic_scores(stats, features, seasons, with_cv=False))
 
 
 def best_accuracy(spark: SparkSession, data_dir: str, score: str = "shots_perc") -> DataFrame:
@@ -347,21 +394,21 @@ def best_accuracy(spark: SparkSession, data_dir: str, score: str = "shots_perc")
     return roc.best_accuracy(Inputs(spark, data_dir).game_stats(), score)
 
 
-def logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_cv(spark: SparkSession, data_dir: str, teams: list[str] | None = None,
+                seasons: list[str] | None = MODEL_SEASONS, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Per team-season one minus the 10-fold cross-validated Brier score."""
-    scores = grouped.logistic_scores(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES, MODEL_SEASONS)
-    return grouped.logistic_cv(scores)
+    return grouped.logistic_cv(grouped.logistic_scores(of_teams(Inputs(spark, data_dir).game_stats(), teams), features, seasons))
 
 
-def prediction_ability(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_ability(spark: SparkSession, data_dir: str, teams: list[str] | None = None,
+                       seasons: list[str] | None = MODEL_SEASONS, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Per team-season in-sample AUC, best accuracy and CV score of the full model.
 
     The model scores feed two branches (accuracy and CV), so they are
     checkpointed once instead of refitting every team-season twice.
     """
-    scores = grouped.logistic_scores(Inputs(spark, data_dir).game_stats(), MODEL_FEATURES,
-                                     MODEL_SEASONS).checkpoint()
-    return grouped.prediction_ability(scores)
+    stats = of_teams(Inputs(spark, data_dir).game_stats(), teams)
+    return grouped.prediction_ability(grouped.logistic_scores(stats, features, seasons).checkpoint())
 
 
 # Composite jobs ------------------------------------------------------------
@@ -373,10 +420,14 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_build_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Restartable build of current inputs and derived tables; returns game_stats."""
+    """Restartable build of current inputs and derived tables; returns game_stats.
+
+    Without ``out_dir`` the tables go to a folder named after ``data_dir``, where
+    the next call finds what a stopped one has finished.
+    """
     from boxline.plans.build import feature_build_job as build
-    from boxline.session import scratch_dir
-    return build(spark, data_dir, out_dir or scratch_dir(spark, "feature-build"))
+    default = f"{checkpoint_root(spark)}/boxline/feature-build-{hashlib.sha1(data_dir.encode()).hexdigest()}"
+    return build(spark, data_dir, out_dir or default)
 
 
 def modeling_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

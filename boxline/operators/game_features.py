@@ -64,14 +64,19 @@ def game_outcomes(games: DataFrame) -> DataFrame:
 
 
 def team_game_rows(totals: DataFrame, games: DataFrame) -> DataFrame:
-    """Team-game totals joined to current games: season, outcome, margin.
+    """Team-game totals joined to current games: season, outcome, margin."""
+    return with_outcomes(totals, games, TEAM_GAME_COLUMNS[2:])
+
+
+def with_outcomes(team_games: DataFrame, games: DataFrame, keep: list[str]) -> DataFrame:
+    """Rows keyed by (GAME_ID, TEAM) joined to current games; ``keep`` names further columns of either.
 
     Team-games whose game is missing from the results drop out.  A team that
     matches neither side of its game is treated as the visitor.
     """
     g = games.select(F.col("game_id").alias("GAME_ID"), F.col("play_season").alias("PLAY_SEASON"),
-                     "home_team", "home_team_score", "visit_team_score")
-    joined = totals.join(g, "GAME_ID", "inner")
+                     "game_date", "home_team", "home_team_score", "visit_team_score")
+    joined = team_games.join(g, "GAME_ID", "inner")
     hosting = F.col("TEAM") == F.col("home_team")
     own = F.when(hosting, F.col("home_team_score")).otherwise(F.col("visit_team_score"))
     other = F.when(hosting, F.col("visit_team_score")).otherwise(F.col("home_team_score"))
@@ -80,7 +85,7 @@ def team_game_rows(totals: DataFrame, games: DataFrame) -> DataFrame:
         F.coalesce(hosting, F.lit(False)).cast("int").alias("Is_Hosting"),
         F.coalesce(own > other, F.lit(False)).cast("int").alias("Is_Winner"),
         (own - other).alias("game_diff"),
-        *TEAM_GAME_COLUMNS[2:])
+        *keep)
 
 
 def season_sums(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,7 @@
 """Team versus opponent: paired features and win-versus-loss t-tests.
 
-A game normally has two sides, so the opponent's values come from one
-aggregation per game (the minimum and maximum team code and the values
-that go with them) joined back on GAME_ID, not from emitting all pairs of
-a game.  Games with more than two sides, which only defective data has,
-are paired by a self-join restricted to those games.
+The sides of a game, normally two, are gathered once and expanded into pairs, so
+the feature table is read and shuffled once.
 
 The t-tests aggregate counts, means and variances per team-season and
 feature in one ``groupBy``; only those aggregated rows reach Python, in an
@@ -23,8 +20,6 @@ from boxline.functions.shipping import ship_package
 
 ship_package()
 
-PAIR_KEYS = ["GAME_ID", "PLAY_SEASON", "TEAM", "Is_Winner"]
-
 
 def opponent_values(game_stats: DataFrame, features: list[str]) -> DataFrame:
     """Each team-game row with its opponent's TEAM and values of ``features``.
@@ -32,31 +27,12 @@ def opponent_values(game_stats: DataFrame, features: list[str]) -> DataFrame:
     Output: GAME_ID, PLAY_SEASON, TEAM1, TEAM2, Is_Winner, then for every
     feature f the columns f__1 (own) and f__2 (opponent).
     """
-    rows = game_stats.select(*PAIR_KEYS, *[F.col(f).cast("double").alias(f) for f in features])
-    per_game = rows.groupBy("GAME_ID").agg(
-        F.count(F.lit(1)).alias("__sides"),
-        F.min("TEAM").alias("__lo"), F.max("TEAM").alias("__hi"),
-        *[F.min_by(F.col(f), F.col("TEAM")).alias(f"{f}__lo") for f in features],
-        *[F.max_by(F.col(f), F.col("TEAM")).alias(f"{f}__hi") for f in features])
-    two = rows.join(per_game.where(F.col("__sides") == 2), "GAME_ID", "inner")
-    is_lo = F.col("TEAM") == F.col("__lo")
-    paired = two.where(F.col("__lo") != F.col("__hi")).select(
-        "GAME_ID", "PLAY_SEASON", F.col("TEAM").alias("TEAM1"),
-        F.when(is_lo, F.col("__hi")).otherwise(F.col("__lo")).alias("TEAM2"), "Is_Winner",
-        *[c for f in features for c in (
-            F.col(f).alias(f"{f}__1"),
-            F.when(is_lo, F.col(f"{f}__hi")).otherwise(F.col(f"{f}__lo")).alias(f"{f}__2"))])
-    many = per_game.where(F.col("__sides") > 2).select("GAME_ID")
-    wide = rows.join(many, "GAME_ID", "left_semi")
-    a = wide.alias("a")
-    b = wide.select("GAME_ID", F.col("TEAM").alias("TEAM2"),
-                    *[F.col(f).alias(f"{f}__2") for f in features]).alias("b")
-    multi = (a.join(b, (F.col("a.GAME_ID") == F.col("b.GAME_ID")) & (F.col("a.TEAM") != F.col("b.TEAM2")))
-             .select(F.col("a.GAME_ID").alias("GAME_ID"), "a.PLAY_SEASON", F.col("a.TEAM").alias("TEAM1"),
-                     "b.TEAM2", "a.Is_Winner",
-                     *[c for f in features for c in (F.col(f"a.{f}").alias(f"{f}__1"),
-                                                     F.col(f"b.{f}__2").alias(f"{f}__2"))]))
-    return paired.unionByName(multi)
+    side = F.struct("PLAY_SEASON", "TEAM", "Is_Winner", F.array(*[F.col(f).cast("double") for f in features]).alias("x"))
+    games = game_stats.where("GAME_ID IS NOT NULL").groupBy("GAME_ID").agg(F.collect_list(side).alias("sides"))
+    own = games.select("GAME_ID", "sides", F.explode("sides").alias("own"))
+    pairs = own.select("GAME_ID", "own", F.explode(F.filter("sides", lambda s: s["TEAM"] != F.col("own.TEAM"))).alias("other"))
+    return pairs.select("GAME_ID", "own.PLAY_SEASON", F.col("own.TEAM").alias("TEAM1"), F.col("other.TEAM").alias("TEAM2"), "own.Is_Winner",
+                        *[F.col(f"{side}.x")[i].alias(f"{f}__{n}") for i, f in enumerate(features) for n, side in ((1, "own"), (2, "other"))])
 
 
 def opponent_pairs(game_stats: DataFrame, feature: str = "d_rebounds") -> DataFrame:

@@ -92,8 +92,14 @@ def standings_from_sums(sums: DataFrame) -> DataFrame:
         home_avg.alias("home_avg_diff"),
         away_avg.alias("away_avg_diff"),
         ((home_avg + away_avg) / 2).alias("tot_avg_diff"))
-    order = Window.partitionBy("PLAY_SEASON").orderBy(F.desc_nulls_last("tot_success"), "TEAM")
-    return table.withColumn("rank", F.row_number().over(order))
+    # Teams of a season with the same win rate are ranked together, each rate in a task of its own, and
+    # moved down by the number of teams above them.  A schedule allows few different rates.
+    rates = table.groupBy(F.col("PLAY_SEASON").alias("season"), F.col("tot_success").alias("rate")).agg(F.count("*").alias("teams"))
+    higher = Window.partitionBy("season").orderBy(F.desc("rate")).rowsBetween(Window.unboundedPreceding, -1)
+    above = rates.select("season", "rate", F.coalesce(F.sum("teams").over(higher), F.lit(0)).alias("above"))
+    alike = Window.partitionBy("PLAY_SEASON", "tot_success").orderBy("TEAM")
+    return (table.join(above, F.col("PLAY_SEASON").eqNullSafe(F.col("season")) & (F.col("tot_success") == F.col("rate")))
+            .select(*table.columns, (F.col("above") + F.row_number().over(alike)).cast("int").alias("rank")))
 
 
 def season_standings(outcomes: DataFrame) -> DataFrame:

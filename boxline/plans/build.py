@@ -3,15 +3,16 @@
 A run pins the input files, derives a snapshot id from their paths, sizes
 and modification times, and writes every table under
 ``<out>/runs/<snapshot>/<table>``.  Each table is written by one Spark job
-whose commit leaves a ``_SUCCESS`` marker; a table that already has one is
-skipped, so a run stopped part way resumes where it stopped and never mixes
-two snapshots.  Downstream tables are computed from the written current
-tables, which also cuts their lineage.  When all tables exist the snapshot
-id is published in ``<out>/_published``.
+and skipped once it is complete, so a run stopped part way resumes where it
+stopped and never mixes two snapshots.  Downstream tables are computed from
+the written current tables, which also cuts their lineage.  The last step
+publishes the snapshot: it adds one row to ``<out>/published``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,7 @@ from boxline.names import GAME_STATS_COLUMNS, GROUP_KEYS, SEASON_AVG_NAMES, TOTA
 from boxline.operators import cleaning, game_features as gf, seasons
 from boxline.plans.checks import quality_summary
 from boxline.plans.inputs import Inputs
-from boxline.plans.store import path_exists, read_marker, write_marker
-
-TABLES = ["current_box_scores", "current_games", "game_stats", "team_season_stats",
-          "player_season_stats", "season_standings", "quality_summary"]
+from boxline.plans.store import finished, folder_names, write_once
 
 
 def team_season_stats_from_game_stats(stats: DataFrame) -> DataFrame:
@@ -39,35 +37,38 @@ def build_tables(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     snapshot = inp.snapshot_id()
     base = f"{out_dir.rstrip('/')}/runs/{snapshot}"
 
-    def done(name: str) -> bool:
-        return path_exists(spark, f"{base}/{name}/_SUCCESS")
-
-    def write(name: str, df: DataFrame) -> None:
-        if not done(name):
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{base}/{name}")
-
-    write("current_box_scores", inp.current_box())
-    write("current_games", inp.current_games())
-    box, games = read("current_box_scores"), read("current_games")
-    write("game_stats", gf.build_game_stats(box, games))
-    stats = read("game_stats").select(*GAME_STATS_COLUMNS)
-    write("team_season_stats", team_season_stats_from_game_stats(stats))
-    write("player_season_stats", seasons.player_season_stats(cleaning.clean_box_scores(box), games))
-    write("season_standings", seasons.season_standings(gf.game_outcomes(games)))
-    write("quality_summary", quality_summary(inp, box, games))
-    write_marker(spark, f"{out_dir.rstrip('/')}/_published", snapshot)
+    def write(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        return spark.read.parquet(write_once(spark, f"{base}/{name}", rows))
+
+    box = write("current_box_scores", inp.current_box)
+    games = write("current_games", inp.current_games)
+    stats = write("game_stats", lambda: gf.build_game_stats(box, games))
+    write("team_season_stats", lambda: team_season_stats_from_game_stats(stats))
+    write("player_season_stats", lambda: seasons.player_season_stats(cleaning.clean_box_scores(box), games))
+    write("season_standings", lambda: seasons.season_standings(gf.game_outcomes(games)))
+    write("quality_summary", lambda: quality_summary(inp, box, games))
+    if published_snapshot(spark, out_dir) != snapshot:
+        number = len(folder_names(spark, f"{out_dir.rstrip('/')}/published"))
+        row = spark.createDataFrame([(snapshot,)], "snapshot string").coalesce(1)
+        write_once(spark, f"{out_dir.rstrip('/')}/published/{number:08d}", lambda: row)
     return snapshot
 
 
+def published_snapshot(spark: SparkSession, out_dir: str) -> str | None:
+    """The id of the snapshot published last."""
+    folder = f"{out_dir.rstrip('/')}/published"
+    for number in reversed(folder_names(spark, folder)):
+        if complete := finished(spark, f"{folder}/{number}"):
+            return spark.read.parquet(complete).first()["snapshot"]
+    return None
+
+
 def published_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of the last published snapshot."""
-    snapshot = read_marker(spark, f"{out_dir.rstrip('/')}/_published")
+    snapshot = published_snapshot(spark, out_dir)
     if snapshot is None:
         raise FileNotFoundError(f"no published build under {out_dir}")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/runs/{snapshot.strip()}/{name}")
+    return spark.read.parquet(finished(spark, f"{out_dir.rstrip('/')}/runs/{snapshot}/{name}"))
 
 
 def feature_build_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

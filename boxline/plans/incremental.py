@@ -1,150 +1,113 @@
 """Keep a stored game_stats table current from newly loaded rows.
 
-A run reads only box-score and game rows loaded after the stored high-water
-marks, upserts them into stored current box-score and games tables, and
-finds the team-seasons they touch: every team with current box rows in a
-touched game, in the game's current season and in its previous season if a
-correction moved it.  Those team-seasons, and only those, are recomputed
-from the current tables (their baselines depend on nothing else) and
-replaced in the stored feature table, which is partitioned by season and a
-hash bucket of the team.  The marks are written last; a run that stops part
-way repeats idempotent steps when started again.
+A run takes the box-score and game rows loaded after those it has stored.
+It keeps team-game totals, not player lines, so the text of a delivery is
+parsed once.  The team-seasons that the new rows touch are those of every team
+with box scores in a touched game, in the game's current season and, if a
+correction moved it, in its previous one.  They, and only they, are computed
+anew from the stored totals and become the next version of their rows.
+
+Each step writes a run of its own (see ``plans.store``) and reads only
+finished ones, so a refresh that was stopped is completed by the next.  The
+high-water marks are the latest load times among the stored rows.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxline.names import GAME_STATS_COLUMNS, GROUP_KEYS
-from boxline.operators.game_features import build_game_stats
-from boxline.operators.ingest import DELIVERY_KEY, GAMES_COLUMNS, current_box_scores, current_games
-from boxline.plans.store import (
-    BucketedTable, game_range_bucket, path_exists, read_marker, remove_own_folder, write_marker,
-)
-from boxline.sources import BOX_SCORES_SCHEMA
+from boxline.operators.cleaning import clean_box_scores
+from boxline.operators.game_features import TEAM_GAME_COLUMNS, game_stats, team_game_rows, team_game_totals
+from boxline.operators.ingest import GAMES_COLUMNS, current_box_scores, current_games
+from boxline.plans.store import RunTable, latest_version
+from boxline.sources import GAMES_SCHEMA
+
+COLUMN_TYPES = {"PLAY_SEASON": "string", "TEAM": "string", "GAME_ID": "bigint", "Is_Hosting": "int", "Is_Winner": "int",
+                   "game_diff": "bigint", "Players_counter": "bigint"}
+
+
+def _schema(columns: list[str], *more: str) -> str:
+    return ", ".join([*(f"{c} {COLUMN_TYPES.get(c, 'double')}" for c in columns), *more])
+
 
-BOX_COLUMNS = [f.name for f in BOX_SCORES_SCHEMA.fields]
-TEAM_BUCKETS = 16
+def latest_totals(totals: DataFrame) -> DataFrame:
+    """The totals of the latest delivery of each team-game."""
+    latest = F.max("loaded_at").over(Window.partitionBy("GAME_ID", "TEAM"))
+    return (totals.select("*", latest.alias("latest_load")).where(F.col("loaded_at") == F.col("latest_load"))
+            .drop("latest_load"))
+
+
+def delivered_totals(box_scores: DataFrame) -> DataFrame:
+    """Totals of each team-game's latest delivery; null totals where nobody played, to replace earlier ones."""
+    current = current_box_scores(box_scores)
+    deliveries = current.groupBy(F.col("game_id").alias("GAME_ID"), F.col("team").alias("TEAM")).agg(F.max("loaded_at").alias("loaded_at"))
+    return (deliveries.join(team_game_totals(clean_box_scores(current)), ["GAME_ID", "TEAM"], "left")
+            .select(*TEAM_GAME_COLUMNS, "loaded_at"))
 
 
 class GameStatsStore:
-    """Folder layout of the incrementally maintained feature table."""
+    """The three tables behind the incrementally maintained feature table."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.box = BucketedTable(spark, f"{self.root}/current_box", DELIVERY_KEY, bucket=game_range_bucket())
-        self.games = BucketedTable(spark, f"{self.root}/current_games", ["game_id"], bucket=game_range_bucket())
-        self.stats_dir = f"{self.root}/game_stats"
-        self.marks_path = f"{self.root}/_marks.json"
-
-    def marks(self) -> dict:
-        text = read_marker(self.spark, self.marks_path)
-        return json.loads(text) if text else {"box_scores": None, "games": None}
+        root = root.rstrip("/")
+        self.totals = RunTable(spark, f"{root}/team_game_totals", _schema(TEAM_GAME_COLUMNS, "loaded_at timestamp"), "GAME_ID", latest_totals)
+        self.games = RunTable(spark, f"{root}/games", GAMES_SCHEMA, "game_id", current_games)
+        self.stats = RunTable(spark, f"{root}/game_stats", _schema(GAME_STATS_COLUMNS, "version int"), "GAME_ID", latest_version(GROUP_KEYS))
 
     def read_game_stats(self) -> DataFrame:
-        return self.spark.read.parquet(self.stats_dir).select(*GAME_STATS_COLUMNS)
+        # A row without a game marks a team-season that was computed, whether it has games left or not.
+        return self.stats.read().where("GAME_ID IS NOT NULL").select(*GAME_STATS_COLUMNS)
 
 
-def _since(df: DataFrame, mark: str | None, until: str | None) -> DataFrame:
+def _loaded_since(rows: DataFrame, stored: DataFrame, until: str | None) -> DataFrame:
+    mark = stored.agg(F.max("loaded_at").alias("mark")).first()["mark"]
     if mark is not None:
-        df = df.where(F.col("loaded_at") > F.lit(mark).cast("timestamp"))
+        rows = rows.where(F.col("loaded_at") > F.lit(mark))
     if until is not None:
-        df = df.where(F.col("loaded_at") <= F.lit(until).cast("timestamp"))
-    return df
+        rows = rows.where(F.col("loaded_at") <= F.lit(until).cast("timestamp"))
+    return rows
+
+
+def touched_team_seasons(store: GameStatsStore, number: int) -> DataFrame:
+    """(PLAY_SEASON, TEAM) whose feature rows a batch may change."""
+    games = store.totals.batch(number).select("GAME_ID").union(store.games.batch(number).select("game_id")).distinct()
+    seasons = store.games.read(before=number).union(store.games.read(before=number + 1)).select(
+        F.col("game_id").alias("GAME_ID"), F.col("play_season").alias("PLAY_SEASON"))
+    teams = store.totals.read(before=number + 1).select("GAME_ID", "TEAM")
+    return teams.join(games, "GAME_ID", "left_semi").join(seasons, "GAME_ID").select(*GROUP_KEYS).distinct()
 
 
 def refresh_game_stats(spark: SparkSession, box_scores: DataFrame, games: DataFrame, store_root: str,
-                       until: str | None = None) -> dict:
-    """One incremental run.  Returns the new high-water marks.
+                       until: str | None = None) -> int | None:
+    """One incremental run; returns its number, or None when there is nothing new.
 
     ``until`` (a timestamp text) bounds the rows taken, for catching up in
     steps; by default everything loaded since the last run is taken.
     """
     store = GameStatsStore(spark, store_root)
-    marks = store.marks()
-    new_box = _since(box_scores, marks["box_scores"], until).select(*BOX_COLUMNS)
-    new_games = _since(games, marks["games"], until).select(*GAMES_COLUMNS)
-    # Marks are kept as timestamp text in the session time zone, so they cast back exactly.
-    span = (new_box.agg(F.max("loaded_at").cast("string")).collect()[0][0],
-            new_games.agg(F.max("loaded_at").cast("string")).collect()[0][0])
-    if span == (None, None):
-        return marks
-
-    touched_games = (new_box.select("game_id").unionByName(new_games.select("game_id")).distinct())
-    old_seasons = None
-    if store.games.exists():
-        old_seasons = (store.games.read(GAMES_COLUMNS).join(touched_games, "game_id", "left_semi")
-                       .select("game_id", F.col("play_season").alias("PLAY_SEASON")))
-    if old_seasons is not None:
-        # Written out before the games table changes, so a lost executor cannot
-        # recompute it from the updated table.
-        saved = f"{store.root}/_staging/old_seasons"
-        old_seasons.write.mode("overwrite").parquet(saved)
-        old_seasons = spark.read.parquet(saved)
-
-    store.box.merge(current_box_scores(new_box), current_box_scores, f"{store.root}/_staging/box",
-                    BOX_COLUMNS)
-    store.games.merge(current_games(new_games), current_games, f"{store.root}/_staging/games",
-                      GAMES_COLUMNS)
-
-    cur_box = store.box.read(BOX_COLUMNS)
-    cur_games = store.games.read(GAMES_COLUMNS)
-    seasons_of = cur_games.join(touched_games, "game_id", "left_semi").select(
-        "game_id", F.col("play_season").alias("PLAY_SEASON"))
-    if old_seasons is not None:
-        seasons_of = seasons_of.unionByName(old_seasons)
-    teams_of = cur_box.join(touched_games, "game_id", "left_semi").select("game_id", F.col("team").alias("TEAM"))
-    teams_of = teams_of.unionByName(
-        cur_games.join(touched_games, "game_id", "left_semi")
-        .select("game_id", F.explode(F.array("home_team", "visit_team")).alias("TEAM")))
-    affected = seasons_of.join(teams_of.distinct(), "game_id").select(*GROUP_KEYS).distinct()
-    affected = affected.withColumn("team_bucket", F.pmod(F.xxhash64("TEAM"), F.lit(TEAM_BUCKETS)).cast("int")).cache()
-    parts = [(r["PLAY_SEASON"], r["team_bucket"]) for r in affected.select("PLAY_SEASON", "team_bucket").distinct().collect()]
-
-    # Recompute the affected team-seasons from the current tables.
-    team_games = (cur_games.select("game_id", F.col("play_season").alias("PLAY_SEASON"))
-                  .join(cur_box.select("game_id", F.col("team").alias("TEAM")).distinct(), "game_id")
-                  .join(affected.select(*GROUP_KEYS), GROUP_KEYS, "left_semi"))
-    box_subset = cur_box.join(team_games.select("game_id", F.col("TEAM").alias("team")),
-                              ["game_id", "team"], "left_semi")
-    games_subset = cur_games.join(team_games.select("game_id").distinct(), "game_id", "left_semi")
-    fresh = (build_game_stats(box_subset, games_subset)
-             .join(affected.select(*GROUP_KEYS), GROUP_KEYS, "left_semi"))
-
-    stats_cols = GAME_STATS_COLUMNS
-    part_cols = ["PLAY_SEASON", "team_bucket"]
-    if parts:
-        merged = fresh.select(*stats_cols).withColumn(
-            "team_bucket", F.pmod(F.xxhash64("TEAM"), F.lit(TEAM_BUCKETS)).cast("int"))
-        if path_exists(spark, store.stats_dir):
-            season_list = sorted({p[0] for p in parts})
-            kept = (spark.read.parquet(store.stats_dir)
-                    .where(F.col("PLAY_SEASON").isin(season_list))
-                    .join(F.broadcast(spark.createDataFrame(parts, "PLAY_SEASON string, team_bucket int")),
-                          part_cols, "left_semi")
-                    .join(affected.select(*GROUP_KEYS), GROUP_KEYS, "left_anti")
-                    .select(*stats_cols, "team_bucket"))
-            merged = kept.unionByName(merged)
-        stage = f"{store.root}/_staging/game_stats"
-        remove_own_folder(spark, stage)
-        merged.write.mode("overwrite").partitionBy(*part_cols).parquet(stage)
-        staged = spark.read.parquet(stage).select(*stats_cols, "team_bucket")
-        staged_parts = {(r[0], r[1]) for r in staged.select(*part_cols).distinct().collect()}
-        for season, tb in parts:
-            if (season, tb) not in staged_parts:
-                remove_own_folder(spark, f"{store.stats_dir}/PLAY_SEASON={season.replace('/', '%2F')}/team_bucket={tb}")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*part_cols).parquet(store.stats_dir))
-        remove_own_folder(spark, stage)
-    affected.unpersist()
-
-    new_marks = {
-        "box_scores": span[0] if span[0] is not None else marks["box_scores"],
-        "games": span[1] if span[1] is not None else marks["games"],
-    }
-    write_marker(spark, store.marks_path, json.dumps(new_marks))
-    remove_own_folder(spark, f"{store.root}/_staging")
-    return new_marks
+    number = store.stats.next_batch()
+    new_box = _loaded_since(box_scores, store.totals.read(before=number), until)
+    new_games = _loaded_since(games, store.games.read(before=number), until).select(*GAMES_COLUMNS)
+    begun = store.totals.next_batch() > number
+    if not begun and new_box.isEmpty() and new_games.isEmpty():
+        return None
+    store.totals.add(number, lambda: delivered_totals(new_box))
+    store.games.add(number, lambda: new_games)
+    store.stats.add(number, lambda: recomputed(store, number))
+    return number
+
+
+def recomputed(store: GameStatsStore, number: int) -> DataFrame:
+    """Feature rows of the team-seasons that a batch touched, and one marking row for each."""
+    touched = touched_team_seasons(store, number).checkpoint()
+    games = store.games.read(before=number + 1)
+    seasons = touched.select(F.col("PLAY_SEASON").alias("play_season")).distinct()
+    games = games.join(seasons, "play_season", "left_semi")
+    # Game ids follow the schedule, so their span lets the scan skip the totals of other seasons.
+    span = games.agg(F.min("game_id").alias("low"), F.max("game_id").alias("high")).first()
+    totals = store.totals.read(before=number + 1).where(F.col("GAME_ID").between(span["low"], span["high"]))
+    played = totals.where("Players_counter IS NOT NULL")
+    rows = team_game_rows(played, games).join(touched, GROUP_KEYS, "left_semi")
+    return game_stats(rows).unionByName(touched, allowMissingColumns=True).withColumn("version", F.lit(number))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxline.operators import cleaning, game_features as gf, ingest
 from boxline.sources import SCHEMAS, read_input
@@ -29,20 +30,15 @@ class Inputs:
         return self._files[name]
 
     def raw(self, name: str) -> DataFrame:
-        if self.pinned:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(*self.files(name))
-        return read_input(self.spark, self.data_dir, name)
+        return read_input(self.spark, self.data_dir, name, self.files(name) if self.pinned else None)
 
     def snapshot_id(self) -> str:
         """A digest of every input file's path, size and modification time."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         digest = hashlib.sha1()
         for name in sorted(SCHEMAS):
-            for f in self.files(name):
-                path = jvm.org.apache.hadoop.fs.Path(f)
-                status = path.getFileSystem(conf).getFileStatus(path)
-                digest.update(f"{f}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+            file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            files = self.raw(name).select(file.alias("file")).distinct()
+            digest.update(f"{name} {files.agg(F.count('*'), F.sum(F.col('file').cast('decimal(38,0)'))).first()}".encode())
         return digest.hexdigest()[:16]
 
     def current_box(self) -> DataFrame:

@@ -1,21 +1,22 @@
-"""Parquet tables that are updated in place, one hash bucket at a time.
-
-A current-state table is stored partitioned by a hash bucket of its key.
-An update reads only the buckets its new rows fall in, merges, writes the
-merged buckets to a staging folder, and then replaces exactly those
-buckets with dynamic partition overwrite.  Every step can be repeated: a
-retried or resumed update re-reads the same buckets and writes the same
-result, so executor loss or a restart never duplicates or loses rows.
+"""Tables that grow by whole folders, so that a job can be stopped anywhere and started again.
+
+Nothing stored is ever changed or deleted.  A step writes its rows to a folder
+of their own, and the folder counts once Spark has left its ``_SUCCESS`` file
+there; a step that was stopped is written again, next to the unfinished
+attempt, and one that had finished is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-BUCKET = "hash_bucket"
+# Runs of one level that are merged into a run of the next.
+FAN_IN = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,105 +30,108 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created earlier in the same run."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none if the folder is missing."""
     fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (overwriting), e.g. a progress or publish marker."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
 
+def finished(spark: SparkSession, path: str) -> str | None:
+    """The complete attempt among those written to ``path``, if there is one."""
+    for attempt in folder_names(spark, path):
+        if path_exists(spark, f"{path}/{attempt}/_SUCCESS"):
+            return f"{path}/{attempt}"
+    return None
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    jvm = spark.sparkContext._jvm
-    data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    stream.close()
-    return str(data)
 
+def write_once(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> str:
+    """Write ``rows()`` under ``path`` unless a complete attempt is there; return that attempt's folder."""
+    if finished(spark, path) is None:
+        rows().write.parquet(f"{path}/{uuid.uuid4().hex}")
+    return finished(spark, path)
 
-def bucket_of(key: list[str], buckets: int) -> Column:
-    """Stable hash bucket of the key columns."""
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
+class RunTable:
+    """A current-state table kept as runs, one for each numbered batch.
 
-# Games per range bucket of a game-keyed table (about 20,000 team-games).
-GAME_RANGE = 10_000
+    ``reduce`` brings old and new rows of the same keys down to the current
+    ones.  It is applied to a batch when its run is written, to several runs
+    when they are merged, and to all of them when the table is read.  Once
+    ``FAN_IN`` runs of a level have gathered, they are merged into one run of
+    the next level, ordered by ``sort_key``; readers take the widest runs, so
+    a table of many batches is read from a few folders, and its size on disk
+    is its rows times the number of levels.
 
-
-def game_range_bucket(column: str = "game_id") -> Column:
-    """Bucket of consecutive game ids.
-
-    Game ids are assigned in schedule order, so new and corrected deliveries,
-    which concern recent games, fall into the few newest buckets and an
-    update rewrites only those.  Any id order stays correct, only less
-    selective.
+    Because the merged runs' parts stay, the table can also be read as it
+    was before any batch, which is what makes replaying a batch exact.
     """
-    return F.floor(F.col(column) / F.lit(GAME_RANGE)).cast("bigint")
 
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, sort_key: str,
+                 reduce: Callable[[DataFrame], DataFrame]):
+        self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
+        self.sort_key, self.reduce = sort_key, reduce
+
+    def runs(self, before: int | None = None) -> dict[tuple[int, int, int], str]:
+        """Folders of the widest complete runs by (level, first batch, last batch)."""
+        named = [tuple(map(int, n.split("-")[1:])) for n in folder_names(self.spark, self.folder) if n.startswith("run-")]
+        eligible = sorted((r for r in named if before is None or r[2] < before), reverse=True)
+        widest: dict[tuple[int, int, int], str] = {}
+        for run in eligible:
+            if not any(w[1] <= run[1] and run[2] <= w[2] for w in widest):
+                attempt = finished(self.spark, self._path(run))
+                if attempt:
+                    widest[run] = attempt
+        return dict(sorted(widest.items()))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before a batch."""
+        return self.reduce(self._load(list(self.runs(before).values())))
+
+    def batch(self, number: int) -> DataFrame:
+        """The rows that one batch brought."""
+        attempt = finished(self.spark, self._path((0, number, number)))
+        return self._load([attempt] if attempt else [])
+
+    def add(self, number: int, rows: Callable[[], DataFrame]) -> None:
+        """Write the run of a batch unless it is there already, then merge full levels."""
+        write_once(self.spark, self._path((0, number, number)), lambda: self.reduce(rows()))
+        level = 0
+        while len(full := {r: path for r, path in self.runs().items() if r[0] == level}) >= FAN_IN:
+            merged = (level + 1, min(r[1] for r in full), max(r[2] for r in full))
+            write_once(self.spark, self._path(merged), lambda: self.reduce(self._load(list(full.values())))
+                       .repartitionByRange(self.sort_key).sortWithinPartitions(self.sort_key))
+            level += 1
+
+    def next_batch(self) -> int:
+        """The number after the last complete batch."""
+        return max((last + 1 for _, _, last in self.runs()), default=0)
+
+    def _path(self, run: tuple[int, int, int]) -> str:
+        return f"{self.folder}/run-{run[0]}-{run[1]}-{run[2]}"
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def latest_version(key: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A reduction to the rows of the largest ``version`` of each key, null keys included.
+
+    The largest versions, one small row for each key, are joined back, so a key with many rows isn't
+    gathered in one task.
+    """
+    def reduce(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*[F.col(k).alias(f"newest_{k}") for k in key]).agg(F.max("version").alias("newest_version"))
+        same = F.col("version") == F.col("newest_version")
+        for k in key:
+            same = same & F.col(k).eqNullSafe(F.col(f"newest_{k}"))
+        return rows.join(newest, same, "left_semi")
 
-class BucketedTable:
-    """A parquet table partitioned by a bucket of ``key`` (a hash bucket by default).
+    return reduce
 
-    The bucket expression must depend on the key only, so all versions of a
-    key fall into the same bucket.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 64,
-                 partition_cols: list[str] | None = None, bucket: Column | None = None):
-        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
-        self.partition_cols = partition_cols or []
-        self.bucket = bucket if bucket is not None else bucket_of(key, buckets)
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path) and self._has_data()
-
-    def _has_data(self) -> bool:
-        fs, p = _fs(self.spark, self.path)
-        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
-
-    def read(self, columns: list[str] | None = None) -> DataFrame:
-        """The stored rows (without the bucket column)."""
-        df = self.spark.read.parquet(self.path)
-        return df.select(*columns) if columns else df.drop(BUCKET)
-
-    def read_raw(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], staging: str,
-              columns: list[str], extra_keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge ``updates`` into the table: ``combine`` reduces old + new rows of a bucket.
-
-        Only buckets that receive new rows are read and rewritten.  ``columns``
-        fixes the stored column order.
-        """
-        spark = self.spark
-        updates = updates.select(*columns).withColumn(BUCKET, self.bucket)
-        touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        merged_input = updates
-        if self.exists():
-            old = (self.read_raw().where(F.col(BUCKET).isin(touched))
-                   .select(*columns, BUCKET))
-            merged_input = old.unionByName(updates)
-        merged = combine(merged_input.drop(BUCKET)).select(*columns)
-        merged = merged.withColumn(BUCKET, self.bucket)
-        if extra_keep is not None:
-            merged = extra_keep(merged)
-        parts = self.partition_cols + [BUCKET]
-        remove_own_folder(spark, staging)
-        merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
-        staged = spark.read.parquet(staging)
-        (staged.select(*columns, *[c for c in parts if c not in columns]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(self.path))
-        remove_own_folder(spark, staging)
+def check_owner(spark: SparkSession, table: RunTable, checkpoint_dir: str) -> None:
+    """Refuse a stream that starts from scratch on a table that already holds another stream's batches."""
+    if table.runs() and not path_exists(spark, f"{checkpoint_dir}/offsets"):
+        raise ValueError(f"{table.folder} holds batches of a stream whose progress is not in {checkpoint_dir}")

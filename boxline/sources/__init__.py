@@ -1,6 +1,6 @@
 """Readers for the raw inputs, with explicit schemas."""
 
+from boxline.sources.inputs import read_input
 from boxline.sources.tables import (
-    BOX_SCORES_SCHEMA, GAMES_SCHEMA, PLAYER_STAT_SCHEMA, SEASONS_SCHEMA, TEAMS_SCHEMA,
-    SCHEMAS, read_input, table_path,
+    BOX_SCORES_SCHEMA, GAMES_SCHEMA, PLAYER_STAT_SCHEMA, SCHEMAS, SEASONS_SCHEMA, TEAMS_SCHEMA,
 )

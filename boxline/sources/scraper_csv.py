@@ -1,10 +1,14 @@
-"""Reader for box-score CSV exports as the scraper writes them.
+"""Reader for CSV folders as the scraper writes them.
 
-The export names its columns in upper case, writes three-pointers as
-``3PT`` and plus-minus as ``+/-`` (``X3PT`` and ``X...`` after some tools
-rewrite headers), and names the player id ``ID`` and turnovers ``TO``.
-Headers are matched case-insensitively and mapped to the box-score schema;
-every stat stays text, as delivered, for the cleaning step to parse.
+Columns are found by their header names, in any order; further columns are
+ignored.  Box scores name three-pointers ``3PT`` and plus-minus ``+/-``
+(``X3PT`` and ``X...`` after some tools rewrite headers); results use the
+column names in upper case.  Text stays as delivered: only ``NA`` is missing,
+empty text is not.
+
+All files of a folder must list their columns in the same order; Spark stops
+with an error at a file that doesn't.  A file whose text holds line breaks can't be
+split, so each file is read by one task.
 """
 
 from __future__ import annotations
@@ -13,34 +17,39 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxline.sources.tables import BOX_SCORES_SCHEMA
 
-# Scraper header (upper case) -> box-score column.
-HEADER_NAMES = {
-    "GAME_ID": "game_id", "TEAM": "team", "NAME": "name", "ID": "player_id", "MIN": "min",
-    "FG": "fg", "3PT": "fg3", "X3PT": "fg3", "FT": "ft", "OREB": "oreb", "DREB": "dreb", "REB": "reb",
-    "AST": "ast", "STL": "stl", "BLK": "blk", "TO": "tov", "PF": "pf", "+/-": "plus_minus",
-    "X...": "plus_minus", "PLUS_MINUS": "plus_minus", "PTS": "pts",
-}
+# Headers of box-score columns that aren't the column's name in upper case.
+BOX_HEADERS = {"player_id": ["ID"], "fg3": ["3PT", "X3PT"], "tov": ["TO"], "plus_minus": ["+/-", "X..."]}
 
 
-def read_scraper_csv(spark: SparkSession, path: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Read a scraper CSV export as box-score rows (``NA`` is missing).
+def read_by_header(spark: SparkSession, path: str | list[str], schema: StructType, headers: dict[str, list[str]] | None = None,
+                   defaults: dict[str, object] | None = None) -> DataFrame:
+    """Read CSV files into ``schema``, taking each column from the first of its ``headers`` that is there.
 
-    ``loaded_at`` stamps the delivery; without it the file's rows carry NULL
-    and should be stamped before they are merged with other deliveries.
+    A missing column takes its value from ``defaults``, or stops the job.
     """
-    raw = (spark.read.option("header", True).option("nullValue", "NA").option("escape", '"')
-           .option("inferSchema", False).csv(path))
-    renamed = raw.select(*[F.col(f"`{c}`").alias(HEADER_NAMES.get(c.strip().upper(), c)) for c in raw.columns])
-    cols = []
-    for field in BOX_SCORES_SCHEMA.fields:
-        if field.name == "loaded_at":
-            value = F.lit(loaded_at) if loaded_at is not None else F.lit(None)
-            cols.append(value.cast("timestamp").alias("loaded_at"))
-        elif field.name in renamed.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+    raw = (spark.read.option("header", True).option("enforceSchema", False).option("multiLine", True)
+           .option("escape", '"').option("inferSchema", False).csv(path))
+    found = {name.strip().upper(): name for name in reversed(raw.columns)}
+    columns = []
+    for field in schema.fields:
+        names = (headers or {}).get(field.name, []) + [field.name.upper()]
+        header = next((found[n] for n in names if n in found), None)
+        if header is not None:
+            # The reader gives empty text as null, and nothing else.
+            text = F.coalesce(F.col(f"`{header}`"), F.lit(""))
+            value = F.when(text != "NA", text).try_cast(field.dataType)
+        elif field.name in (defaults or {}):
+            value = F.lit(defaults[field.name]).cast(field.dataType)
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return renamed.select(*cols)
+            raise ValueError(f"{path} has no column {names[0]}")
+        columns.append(value.alias(field.name))
+    return raw.select(*columns)
+
+
+def read_scraper_csv(spark: SparkSession, path: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Read a box-score export; ``loaded_at`` stamps files that have no LOADED_AT column."""
+    return read_by_header(spark, path, BOX_SCORES_SCHEMA, BOX_HEADERS, {} if loaded_at is None else {"loaded_at": loaded_at})

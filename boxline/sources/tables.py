@@ -1,4 +1,4 @@
-"""Explicit schemas and readers for the five raw inputs.
+"""Explicit schemas of the five raw inputs.
 
 Reading with a fixed schema keeps types stable whatever a delivery's file
 metadata says, lets Spark prune columns and push filters into the parquet
@@ -7,7 +7,6 @@ scan, and avoids a schema-inference pass over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _S, _L, _D = T.StringType(), T.LongType(), T.DoubleType()
@@ -52,29 +51,3 @@ SCHEMAS = {
     "player_stat": PLAYER_STAT_SCHEMA,
     "seasons": SEASONS_SCHEMA,
 }
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Location of input table ``name`` inside a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw input with its explicit schema.
-
-    ``fmt`` may be ``parquet`` (default) or ``csv``; CSV files need a header
-    row, and the text ``NA`` is read as missing.
-    """
-    schema = SCHEMAS[name]
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(table_path(data_dir, name))
-    if fmt == "csv":
-        return read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", name)
-    raise ValueError(f"unknown input format {fmt!r}")
-
-
-def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan a CSV export of input ``name`` (header row, ``NA`` as missing)."""
-    return (spark.read.schema(SCHEMAS[name])
-            .option("header", True).option("nullValue", "NA").option("escape", '"')
-            .option("enforceSchema", False).csv(path))

@@ -1,12 +1,12 @@
 """Current box-score table maintained from a stream of deliveries.
 
 The stream reads new parquet files of box-score lines with a fixed schema.
-Each micro-batch is reduced to its latest delivery per team-game and
-merged into the stored table bucket by bucket (see ``plans.store``); the
-merge keeps, per team-game, only the rows of the newest load time, so an
-older delivery arriving late changes nothing.  Progress lives in the
-stream's checkpoint, and the merge is idempotent, so a batch replayed after
-a failure or restart is neither lost nor applied twice.
+Each micro-batch is reduced to its latest delivery per team-game and stored as
+a run of its own (see ``plans.store``).  Readers keep, per team-game, only the
+rows of the newest load time, so an older delivery arriving late changes
+nothing.  Progress lives in the stream's checkpoint; a batch replayed after a
+failure or restart finds its run or writes it again, and is neither lost nor
+applied twice.
 """
 
 from __future__ import annotations
@@ -14,40 +14,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from boxline.operators.ingest import DELIVERY_KEY, current_box_scores
-from boxline.plans.store import BucketedTable, game_range_bucket
+from boxline.operators.ingest import current_box_scores
+from boxline.plans.store import RunTable, check_owner
 from boxline.sources import BOX_SCORES_SCHEMA
 
-BOX_COLUMNS = [f.name for f in BOX_SCORES_SCHEMA.fields]
 
-
-def current_box_table(spark: SparkSession, table_dir: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(spark, table_dir, DELIVERY_KEY, buckets, bucket=game_range_bucket())
-
-
-def merge_box_batch(spark: SparkSession, batch: DataFrame, table_dir: str, staging_dir: str,
-                    buckets: int = 64) -> None:
-    """Upsert one batch of raw box-score rows into the current table."""
-    table = current_box_table(spark, table_dir, buckets)
-    table.merge(current_box_scores(batch), current_box_scores, staging_dir, BOX_COLUMNS)
+def current_box_table(spark: SparkSession, table_dir: str) -> RunTable:
+    return RunTable(spark, table_dir, BOX_SCORES_SCHEMA, "game_id", current_box_scores)
 
 
 def start_box_score_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                           available_now: bool = True, max_files_per_trigger: int | None = None,
-                           buckets: int = 64) -> StreamingQuery:
+                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream from ``source_dir`` into the current table at ``table_dir``.
 
     With ``available_now`` the query processes what has arrived and stops,
-    which suits scheduled runs; otherwise it runs continuously.
+    which suits scheduled runs; otherwise it runs continuously.  A table
+    belongs to the stream whose progress ``checkpoint_dir`` holds.
     """
+    check_owner(spark, current_box_table(spark, table_dir), checkpoint_dir)
     reader = spark.readStream.schema(BOX_SCORES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_box_batch(batch.sparkSession, batch, table_dir, f"{checkpoint_dir}/_staging/{epoch_id}",
-                        buckets)
+        current_box_table(batch.sparkSession, table_dir).add(epoch_id, lambda: batch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -55,5 +46,5 @@ def start_box_score_stream(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def read_current_box_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored current box-score table with its original columns."""
-    return spark.read.parquet(table_dir).select(*BOX_COLUMNS)
+    """The current box-score table with its original columns."""
+    return current_box_table(spark, table_dir).read()

@@ -1,10 +1,11 @@
 """Season standings kept current while results and corrections stream in.
 
-Each micro-batch of game rows is merged into a stored current-games table
-(latest load per game, bucketed by game_id).  The seasons touched by the
-batch, including the old season of a game whose correction moved it, are
-then recomputed from the current games and replaced in a standings table
-partitioned by season, so ranks stay exact within every season.
+Each micro-batch of game rows becomes a run of a current-games table (see
+``plans.store``).  The seasons it touches, including the old season of a game
+that a correction moved, are then computed anew and become the next version of
+their standings, so ranks stay exact within every season.  The old season is
+read from the games as they were before the batch, so a batch that is replayed
+gives the same standings wherever it was stopped.
 """
 
 from __future__ import annotations
@@ -16,56 +17,52 @@ from pyspark.sql.streaming import StreamingQuery
 from boxline.operators.game_features import game_outcomes
 from boxline.operators.ingest import GAMES_COLUMNS, current_games
 from boxline.operators.seasons import season_standings
-from boxline.plans.store import BucketedTable, game_range_bucket, path_exists, remove_own_folder
+from boxline.plans.store import RunTable, check_owner, latest_version
 from boxline.sources import GAMES_SCHEMA
 
-STANDINGS_COLUMNS = ["PLAY_SEASON", "TEAM", "home_success", "away_success", "tot_success",
-                     "home_avg_diff", "away_avg_diff", "tot_avg_diff", "rank"]
-
-
-def merge_games_batch(spark: SparkSession, batch: DataFrame, games_dir: str, standings_dir: str,
-                      staging_dir: str, buckets: int = 64) -> None:
-    """Apply one batch of game rows to the current games and the standings."""
-    table = BucketedTable(spark, games_dir, ["game_id"], buckets, bucket=game_range_bucket())
-    new_rows = current_games(batch).select(*GAMES_COLUMNS)
-    ids = new_rows.select("game_id")
-    seasons = new_rows.select("play_season")
-    if table.exists():
-        old = table.read(GAMES_COLUMNS).join(ids, "game_id", "left_semi").select("play_season")
-        seasons = seasons.unionByName(old)
-    touched = sorted(r[0] for r in seasons.distinct().collect() if r[0] is not None)
-    table.merge(new_rows, current_games, f"{staging_dir}/games", GAMES_COLUMNS)
-    if not touched:
-        return
-    games = table.read(GAMES_COLUMNS).where(F.col("play_season").isin(touched))
-    standings = season_standings(game_outcomes(games)).select(*STANDINGS_COLUMNS)
-    stage = f"{staging_dir}/standings"
-    remove_own_folder(spark, stage)
-    standings.write.mode("overwrite").partitionBy("PLAY_SEASON").parquet(stage)
-    staged = spark.read.parquet(stage)
-    if path_exists(spark, standings_dir):
-        # Seasons whose games all moved elsewhere must disappear too.
-        present = {r[0] for r in staged.select("PLAY_SEASON").distinct().collect()}
-        gone = [s for s in touched if s not in present]
-        for season in gone:
-            remove_own_folder(spark, f"{standings_dir}/PLAY_SEASON={season.replace('/', '%2F')}")
-    (staged.select(*STANDINGS_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("PLAY_SEASON").parquet(standings_dir))
-    remove_own_folder(spark, stage)
+STANDINGS_SCHEMA = ("PLAY_SEASON string, TEAM string, home_success double, away_success double, tot_success double, "
+                    "home_avg_diff double, away_avg_diff double, tot_avg_diff double, rank int")
+
+
+def games_table(spark: SparkSession, games_dir: str) -> RunTable:
+    return RunTable(spark, games_dir, GAMES_SCHEMA, "game_id", current_games)
+
+
+def standings_table(spark: SparkSession, standings_dir: str) -> RunTable:
+    return RunTable(spark, standings_dir, STANDINGS_SCHEMA + ", in_season boolean, version bigint", "PLAY_SEASON", latest_version(["PLAY_SEASON"]))
+
+
+def touched_standings(games: RunTable, number: int) -> DataFrame:
+    """Standings of the seasons that a batch touched, and one marking row for each of these seasons."""
+    ids = games.batch(number).select("game_id")
+    rows = games.read(before=number).union(games.read(before=number + 1)).join(ids, "game_id", "left_semi")
+    touched = rows.select(F.col("play_season").alias("PLAY_SEASON")).distinct().checkpoint()
+    now = games.read(before=number + 1)
+    now = now.join(touched, now["play_season"].eqNullSafe(touched["PLAY_SEASON"]), "left_semi")
+    standings = season_standings(game_outcomes(now)).withColumn("in_season", F.lit(True))
+    marks = touched.withColumn("in_season", F.lit(False))
+    return standings.unionByName(marks, allowMissingColumns=True).withColumn("version", F.lit(number).cast("bigint"))
+
+
+def merge_games_batch(spark: SparkSession, batch: DataFrame, number: int, games_dir: str, standings_dir: str) -> None:
+    """Apply one numbered batch of game rows to the current games and the standings."""
+    games = games_table(spark, games_dir)
+    games.add(number, lambda: batch.select(*GAMES_COLUMNS))
+    standings_table(spark, standings_dir).add(number, lambda: touched_standings(games, number))
 
 
 def start_standings_stream(spark: SparkSession, source_dir: str, games_dir: str, standings_dir: str,
                            checkpoint_dir: str, available_now: bool = True,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the results stream that maintains current games and standings."""
+    check_owner(spark, games_table(spark, games_dir), checkpoint_dir)
     reader = spark.readStream.schema(GAMES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_games_batch(batch.sparkSession, batch, games_dir, standings_dir,
-                          f"{checkpoint_dir}/_staging/{epoch_id}")
+        merge_games_batch(batch.sparkSession, batch, epoch_id, games_dir, standings_dir)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -73,5 +70,5 @@ def start_standings_stream(spark: SparkSession, source_dir: str, games_dir: str,
 
 
 def read_standings(spark: SparkSession, standings_dir: str) -> DataFrame:
-    """The stored standings table in its published column order."""
-    return spark.read.parquet(standings_dir).select(*STANDINGS_COLUMNS)
+    """The current standings."""
+    return standings_table(spark, standings_dir).read().where("in_season").drop("in_season", "version")

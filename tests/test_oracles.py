@@ -7,7 +7,7 @@ import os
 import pytest
 
 from boxline import catalog
-from boxline.operators import cleaning, game_features, ingest, linear, pairs, quality, roc, seasons
+from boxline.operators import cleaning, corrections, game_features, ingest, linear, pairs, quality, roc, seasons
 from boxline.plans import checks
 from tests.conftest import data_root, rows_equal
 
@@ -46,6 +46,7 @@ CASES = [
     ("best_accuracy", catalog.best_accuracy, roc.BEST_ACCURACY_SQL),
     ("correlation_matrix", catalog.correlation_matrix, linear.CORRELATION_MATRIX_SQL),
     ("success_correlations", catalog.success_correlations, linear.SUCCESS_CORRELATIONS_SQL),
+    ("box_score_corrections", catalog.box_score_corrections, corrections.BOX_SCORE_CORRECTIONS_SQL),
     ("quality_summary", catalog.quality_summary, checks.QUALITY_SUMMARY_SQL),
 ]
 
