@@ -85,7 +85,7 @@ def overlaps(text: str, chunk_chars: int, overlap_chars: int) -> list[tuple[int,
             length *= 2
         if resynchronised(text[start:start + length]) is None:
             break
-        found.append((start, length))
+        found.append((start, min(length, len(text) - start)))
         start += max(length, chunk_chars)
     return found
 

@@ -147,6 +147,17 @@ def test_chunked_encoding_equals_whole_text_encoding_and_round_trips(spark, docu
         assert ordered(map(digest, found)) == ordered(map(digest, expected))
 
 
+@pytest.mark.parametrize("words", ["aa bb cc d e ", "a's  longer-word\n12 ", "unbrokenunbrokenunbroken b "])
+def test_chunks_of_texts_of_any_length_hold_every_token_once(words, ranks):
+    with open(ranks, "rb") as file:
+        bpe = byte_bpe.ByteBpe(file.read())
+    for length in range(24, 2 * 24 + 8 + 1):
+        text = (words * length)[:length]
+        parts = [byte_bpe.own_part(*chunk) for chunk in byte_bpe.chunks(text, 24, 8)]
+        assert "".join(parts) == text
+        assert b"".join(map(bpe.encode, parts)) == bpe.encode(text)
+
+
 def test_language_model_base_score_and_even_mixture(documents, rows):
     """Without held-out texts the three shares weigh the same, which plain counting can follow."""
     learned = F.coalesce(F.col("doc_id"), F.lit(0)) % 4 != 1
