@@ -4,7 +4,9 @@ Every vector is filed in a few tables.  In each, a handful of random projections
 entries) are cut into cells of equal width, and the cells together name the vector's bucket.  A query visits
 more buckets than its own: each bucket gets the chance that it holds a neighbour of the similarity to be
 expected, and buckets are visited from the most promising down until the chances add up to the wanted success.
-Candidates of all tables are merged and ranked by their exact inner product.
+Candidates of all tables are merged and ranked by their exact inner product.  A query that then has too few
+neighbours, or a last one less similar than expected, visits the other buckets of one table as well, and so
+meets every vector.
 
 A largest inner product becomes a smallest distance when vectors are scaled by the largest norm and given one
 more component that brings them to length one; queries get length one and a zero there.
@@ -13,7 +15,7 @@ Vectors of a bucket are compared in blocks of bounded size, so a bucket may hold
 
 Defined results: vectors that are null, empty, zero or hold null or non-finite components take no part, nor do
 rows without an id; shorter vectors count as filled up with zeros; equal rows count once, and a row never
-appears among its own id's neighbours; queries with fewer candidates than wanted return them all, as far as found.
+appears among its own id's neighbours; queries with fewer candidates than wanted return them all.
 """
 
 from __future__ import annotations
@@ -130,10 +132,14 @@ def expected_similarity(vectors: np.ndarray, total: int, wanted: int, largest_no
     return float(np.clip(np.quantile(np.partition(found, -rank, axis=1)[:, -rank], 0.1), 0.0, 0.999))
 
 
+def length(vector: str) -> Column:
+    """The Euclidean norm of a vector column."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
 def fit_tables(vectors: DataFrame, wanted: int) -> HashTables:
     """Draw hash tables for cleaned vectors; only sizes and at most ``SAMPLE_ROWS`` vectors reach the driver."""
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    total, dimensions, largest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+    total, dimensions, largest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(length("vector"))).first()
     if not total:
         return HashTables.drawn(1, 1.0, 0.0)
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()["vector"]
@@ -163,6 +169,11 @@ def nearest_vectors(rows: DataFrame, row_id: str, vector: str, is_query: Column,
     def visited(batch: pd.Series) -> pd.Series:
         return pd.Series(tables.probes(matrix(batch, dimensions)))
 
+    @F.pandas_udf("array<long>")
+    def left_over(batch: pd.Series) -> pd.Series:
+        """The buckets of the first table that a query has not visited."""
+        return pd.Series([np.setdiff1d(np.arange(CELLS ** HASHES), own) for own in tables.probes(matrix(batch, dimensions))])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in range(batch.num_rows):
@@ -179,9 +190,21 @@ def nearest_vectors(rows: DataFrame, row_id: str, vector: str, is_query: Column,
         numbered = found.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         return numbered.groupBy("bucket", "block").agg(F.collect_list(F.struct("id", "vector")).alias(name)).drop("block")
 
-    members = blocks(vectors.select("id", "vector", F.explode(filed("vector")).alias("bucket")), CANDIDATE_BLOCK, "members")
-    queries = blocks(vectors.where("is_query").select("id", "vector", F.explode(visited("vector")).alias("bucket")), QUERY_BLOCK, "queries")
-    found = (queries.join(members, "bucket").select("queries", "members").mapInArrow(compare, "query_id long, id long, score double")
-             .groupBy("query_id", "id").agg(F.max("score").alias("score")))
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "id", "score").where(F.col("rank") <= wanted)
+    def met(queries: DataFrame, members: DataFrame) -> DataFrame:
+        """(query_id, id, score) of the best pairs in each common bucket."""
+        pairs = blocks(queries, QUERY_BLOCK, "queries").join(blocks(members, CANDIDATE_BLOCK, "members"), "bucket")
+        return pairs.select("queries", "members").mapInArrow(compare, "query_id long, id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+                .select("query_id", F.row_number().over(nearest_first).alias("rank"), "id", "score").where(F.col("rank") <= wanted))
+
+    members = vectors.select("id", "vector", F.explode(filed("vector")).alias("bucket"))
+    queries = vectors.where("is_query").select("id", "vector")
+    likely = stored(ranked(met(queries.select("*", F.explode(visited("vector")).alias("bucket")), members)), "likely-neighbours")
+    reached = likely.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("found"), F.min("score").alias("last"))
+    expected = length("vector") * (tables.similarity * tables.largest_norm)
+    unsure = queries.join(reached, "id", "left").where(F.col("found").isNull() | (F.col("found") < wanted) | (F.col("last") < expected))
+    others = met(unsure.select("id", "vector", F.explode(left_over("vector")).alias("bucket")), members.where(F.col("bucket") < CELLS ** HASHES))
+    return ranked(likely.drop("rank").union(others))
