@@ -27,10 +27,11 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document assigned to training sequences; copies share a cluster."""
-    docs = read_table(spark, data_dir, "documents")
-    return packing.pack_documents(docs, packing.word_tokens(F.col("text")), F.col("source"),
-                                  F.xxhash64(F.lower("text")), SEQUENCE_TOKENS)
+    """Every document assigned to training sequences; copies and near copies, in any case, share a cluster."""
+    docs = read_table(spark, data_dir, "documents").withColumn("text", F.lower("text"))
+    sized = docs.select("doc_id", "source", packing.word_tokens(F.col("text")).alias("size"), *simhash.row_hashes())
+    clustered = sized.join(simhash.row_components(docs, SHINGLE_WORDS, FINGERPRINT_RADIUS), ["row_hash", "row_check"])
+    return packing.pack_documents(clustered, F.col("size"), F.col("source"), F.col("root"), SEQUENCE_TOKENS)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

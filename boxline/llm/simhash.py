@@ -119,6 +119,11 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int, radius: int)
     return _components(docs, shingle_words, radius).select("doc_id", "fingerprint", "component_id")
 
 
+def row_components(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """(row_hash, row_check, root) of every distinct row; near-duplicates, with or without ids, share their root."""
+    return _components(docs, shingle_words, radius).select("row_hash", "row_check", "root").distinct()
+
+
 def keep_one_per_component(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """The rows of ``docs`` that stay when every component keeps its document with the smallest id.
 
