@@ -8,11 +8,11 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxline.llm import (byte_bpe, html_content, language_model, line_runs, packing, quality, simhash, url_rules, vector_search,
-                         warc)
+from boxline.llm import (byte_bpe, filter_audit, html_content, language_model, line_runs, packing, phrases, quality, simhash,
+                         toxic_spans, url_rules, vector_search, warc)
 from boxline.llm.tables import read_table
 from boxline.session import scratch_dir
 
@@ -21,6 +21,8 @@ SHINGLE_WORDS = 3
 FINGERPRINT_RADIUS = 2
 LINE_DOCUMENTS = 10
 NEIGHBOURS = 20
+PHRASES = 2000
+TOXIC_SCORE = 0.3
 
 # Which hosts and paths are allowed or blocked whatever their pages' labels say.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -81,10 +83,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+def id_group(groups: int) -> Column:
+    """Which of ``groups`` parts of the documents a document belongs to, by the digits of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % groups
+
+
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, chosen by id, is not learned from."""
     docs = read_table(spark, data_dir, "documents")
-    group = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
+    group = id_group(7)
     scored = language_model.score_documents(docs, learned=group != 2, held_out=group == 3)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
@@ -104,3 +111,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = pages.join(labels, pages["page_id"] == labels["doc_id"]).select(
         "url", F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).alias("bad"))
     return url_rules.judge_urls(pages, URL_RULES, url_rules.mine_rules(labelled))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove, repeat and cost in each language, in every order in which they can run."""
+    found = filter_audit.audit_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return found.drop("filter")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of two to four words in each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), F.col("text"), F.col("lang"), PHRASES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, and where; a quarter of the labels, chosen by id, is not learned from."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    scored = toxic_spans.score_documents(read_table(spark, data_dir, "documents"), labels, learned=id_group(4) != 2)
+    return scored.select("doc_id", (id_group(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+                         "spans")
