@@ -26,36 +26,32 @@ PARALLEL_JOBS = 4
 COUNTS = ["removed", "redundant", "good_lost", "toxic_lost"]
 
 
-def failing_ids(population: DataFrame, failing: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """One stored table for each filter: the rows of ``population`` whose ``id`` is among the filter's failing ids."""
-    return {name: stored(population.join(ids.select("id"), "id", "left_semi"), f"failing-{name}") for name, ids in failing.items()}
+def failing_ids(population: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
+    """Store one table for each filter, the rows of ``population`` whose ``id`` fails it; returns all with their ``filter``."""
+    folder = scratch_dir(population.sparkSession, "failing-ids")
+    for name, ids in failing.items():
+        population.join(ids.select("id"), "id", "left_semi").write.parquet(f"{folder}/filter={name}")
+    schema = population.schema.add("filter", "string")
+    return population.sparkSession.read.schema(schema).parquet(folder)
 
 
-def after_set(population: DataFrame, parts: DataFrame, fails: dict[str, DataFrame], earlier: tuple[str, ...]) -> DataFrame:
+def after_set(population: DataFrame, parts: DataFrame, fails: DataFrame, earlier: tuple[str, ...], later: tuple[str, ...]) -> DataFrame:
     """Counts once the filters ``earlier`` have run.
 
-    The row without ``filter`` counts the survivors of each part; the others what each further filter then does.
+    The row without ``filter`` counts the survivors of each part; the others what each filter of ``later`` then does.
     """
-    later = [name for name in fails if name not in earlier]
-    gone = population.select("id").limit(0)
-    for name in earlier:
-        gone = gone.union(fails[name].select("id"))
-    nothing = F.lit(0).cast("long")
+    gone = fails.where(F.col("filter").isin(*earlier)).select("id")
+    further = fails.where(F.col("filter").isin(*later))
+    one, good, toxic = F.lit(1).cast("long"), F.col("good").cast("long"), F.col("toxic").cast("long")
 
     def rows(found: DataFrame, name: Column, **counted: Column) -> DataFrame:
-        return found.select("part", name.alias("filter"), *[counted.get(c, nothing).alias(c) for c in ["kept", *COUNTS]])
+        return found.select("part", name.alias("filter"), *[counted.get(c, F.lit(0).cast("long")).alias(c) for c in ["kept", *COUNTS]])
 
-    one, good, toxic = F.lit(1).cast("long"), F.col("good").cast("long"), F.col("toxic").cast("long")
-    found = [rows(population.join(gone, "id", "left_anti"), F.lit(None).cast("string"), kept=one),
-             rows(parts, F.explode(F.array(F.lit(None).cast("string"), *map(F.lit, later))))]
-    for name in later:
-        found.append(rows(fails[name].join(gone, "id", "left_anti"), F.lit(name), removed=one, good_lost=good, toxic_lost=toxic))
-        if earlier:
-            found.append(rows(fails[name].join(gone, "id", "left_semi"), F.lit(name), redundant=one))
-    everything = found[0]
-    for more in found[1:]:
-        everything = everything.union(more)
-    return (everything.groupBy("part", "filter").agg(*[F.sum(c).alias(c) for c in ["kept", *COUNTS]])
+    counted = (rows(population.join(gone, "id", "left_anti"), F.lit(None).cast("string"), kept=one)
+               .union(rows(further.join(gone, "id", "left_anti"), F.col("filter"), removed=one, good_lost=good, toxic_lost=toxic))
+               .union(rows(further.join(gone, "id", "left_semi"), F.col("filter"), redundant=one))
+               .union(rows(parts, F.explode(F.array(F.lit(None).cast("string"), *map(F.lit, later))))))
+    return (counted.groupBy("part", "filter").agg(*[F.sum(c).alias(c) for c in ["kept", *COUNTS]])
             .select(F.lit(set_name(earlier)).alias("earlier"), "*"))
 
 
@@ -75,13 +71,14 @@ def audit_orders(population: DataFrame, failing: dict[str, DataFrame]) -> DataFr
     population = stored(population, "population")
     fails = failing_ids(population, failing)
     parts = stored(population.select("part").distinct(), "parts")
-    names = sorted(fails)
+    names = sorted(failing)
     folder = scratch_dir(spark, "filter-sets")
     sets = list(chain.from_iterable(combinations(names, size) for size in range(len(names) + 1)))
 
     def count(number: int) -> str:
         path = f"{folder}/{number}"
-        after_set(population, parts, fails, sets[number]).write.parquet(path)
+        later = tuple(name for name in names if name not in sets[number])
+        after_set(population, parts, fails, sets[number], later).write.parquet(path)
         return path
 
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
