@@ -22,8 +22,8 @@ from boxline.names import (
     SUCCESS_FEATURES, TTEST_FEATURES, WIN_FEATURES,
 )
 from boxline.operators import (
-    absence, cleaning, corrections, elastic_net, forecast, game_features as gf, grouped, ingest, linear, logistic,
-    pairs, quality, roc, seasons as season_tables, strength,
+    absence, cleaning, corrections, elastic_net, forecast, form, game_features as gf, grouped, history, impact, ingest, linear,
+    logistic, pairs, quality, roc, seasons as season_tables, shooting, strength,
 )
 from boxline.plans.inputs import Inputs
 from boxline.session import checkpoint_root, scratch_dir
@@ -147,6 +147,34 @@ def player_absence_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return absence.player_absence_effect(inp.clean(), inp.current_games())
 
 
+def player_impact(spark: SparkSession, data_dir: str, penalty: float = impact.PENALTY) -> DataFrame:
+    """Points per 48 minutes that each player adds to the margin, given who else played."""
+    inp = Inputs(spark, data_dir)
+    return impact.player_impact(inp.clean(), inp.current_games(), penalty)
+
+
+def shooting_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shooting rates of every player and season, corrected for luck where a player took few shots."""
+    inp = Inputs(spark, data_dir)
+    return shooting.shooting_skill(inp.clean(), inp.current_games())
+
+
+def season_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of games between lasting shifts in each team's score margin."""
+    return form.season_turning_points(Inputs(spark, data_dir).current_games())
+
+
+def standings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings of every season as known on each day on which results were loaded."""
+    return history.standings_as_of(Inputs(spark, data_dir).raw("games"))
+
+
+def player_team_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the player history: which team each player belonged to and when."""
+    inp = Inputs(spark, data_dir)
+    return written(spark, {"player_team_history": history.player_team_history(inp.current_box(), inp.current_games())}, out_dir)
+
+
 # Data-quality checks -------------------------------------------------------
 
 def delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,11 +203,14 @@ def stepwise_regression(df: DataFrame, label: str, candidates: list[str], max_st
 
 
 def added_feature_gain(df: DataFrame, label: str, basic: list[str], added: str) -> DataFrame:
-    """Adjusted R-squared with and without one added feature, each on its own complete rows."""
+    """Adjusted R-squared with and without one added feature, each on its own complete rows.
+
+    Both fits read the few columns they need from one persisted projection.
+    """
     spark = df.sparkSession
 
-    def adj_r2(features: list[str]):
-        m = moments(df, [label] + features)
+    def adj_r2(data: DataFrame, features: list[str]):
+        m = moments(data, [label] + features)
         if m.n == 0:
             return 0, None
         rss = _rss(m, label, independent(m, features))
@@ -218,8 +221,9 @@ def added_feature_gain(df: DataFrame, label: str, basic: list[str], added: str)
         r2 = 1.0 - rss / tss
         return m.n, 1.0 - (1.0 - r2) * (m.n - 1) / (m.n - k - 1)
 
-    n0, a0 = adj_r2(basic)
-    n1, a1 = adj_r2(basic + [added])
+    with persisted(df.select(label, *basic, added)) as data:
+        n0, a0 = adj_r2(data, basic)
+        n1, a1 = adj_r2(data, basic + [added])
     gain = a1 - a0 if a0 is not None and a1 is not None else None
     return spark.createDataFrame(
         [tuple(_clean(v) for v in (n0, n1, a0, a1, gain))],

@@ -7,9 +7,11 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from boxline import catalog
-from boxline.names import GROUP_KEYS, MARGIN_FEATURES, MODEL_SEASONS, WIN_FEATURES
+from boxline.names import GROUP_KEYS, MARGIN_FEATURES, MODEL_FEATURES, MODEL_SEASONS, WIN_FEATURES
+from boxline.operators.grouped import CV_SEED
 from tests.conftest import data_root
 
 FEW = ["steals", "d_rebounds", "shots_perc"]
@@ -97,9 +99,58 @@ def test_team_season_fits_and_held_out_scores(spark, folder, stats):
             assert own == pytest.approx(logit(rows[FEW], rows["Is_Winner"])[2], abs=1e-6)
             checked += 1
     assert checked
-    held_out = catalog.logistic_cv(spark, folder, [team], None, FEW).toPandas()
-    ability = catalog.prediction_ability(spark, folder, [team], None, FEW).toPandas()
-    assert held_out["cv_accuracy"].between(0, 1).all() and len(held_out) == len(ability) == stats[stats["TEAM"] == team]["PLAY_SEASON"].nunique()
+
+
+def test_held_out_scores_and_ability_equal_plain_fits(spark, folder, stats):
+    """Ten folds by hashed game id, each scored by a model of the other nine; AUC over all pairs; accuracy over all cut-offs."""
+    few = ["steals", "d_rebounds"]
+    team = stats["TEAM"].max()
+    hashed = spark.createDataFrame([(int(g),) for g in stats["GAME_ID"].unique()], "GAME_ID long").select(
+        "GAME_ID", F.xxhash64("GAME_ID", F.lit(CV_SEED)).alias("hash")).toPandas()
+    held_out = catalog.logistic_cv(spark, folder, [team], None, few).toPandas().set_index("PLAY_SEASON")
+    ability = catalog.prediction_ability(spark, folder, [team], None, few).toPandas().set_index("PLAY_SEASON")
+    seasons = dict(list(stats[stats["TEAM"] == team].dropna(subset=few).merge(hashed).groupby("PLAY_SEASON")))
+    assert set(held_out.index) == set(ability.index) == set(seasons)
+    checked = 0
+    for season, rows in seasons.items():
+        rows = rows.sort_values(["hash", "GAME_ID"])
+        fold, won = np.arange(len(rows)) % 10, rows["Is_Winner"].to_numpy()
+        try:
+            with np.errstate(all="ignore"):
+                fitted = logit(rows[few], rows["Is_Winner"])[2]
+                models = [logit(rows[few][fold != k], rows["Is_Winner"][fold != k])[0] for k in range(10) if (fold == k).any()]
+        except np.linalg.LinAlgError:
+            continue  # the features separate wins from losses, so a fit has no finite maximum
+        eta = np.array([m[0] + row @ m[1:] for row, m in zip(rows[few].to_numpy(float), (models[k] for k in fold))])
+        error = np.mean((won - 1 / (1 + np.exp(-eta))) ** 2)
+        assert held_out.loc[season, "cv_accuracy"] == pytest.approx(1 - error, abs=1e-6) == ability.loc[season, "cv_accuracy"]
+        above = fitted[won == 1][:, None] - fitted[won == 0]
+        assert ability.loc[season, "auc"] == pytest.approx(np.mean((above > 0) + 0.5 * (above == 0)), abs=1e-9)
+        best = max(np.mean((fitted >= cut) == won) for cut in [*fitted, 2.0])
+        assert ability.loc[season, "accuracy"] == pytest.approx(best) and ability.loc[season, "rows"] == len(rows)
+        checked += 1
+    assert checked
+
+
+def test_cohorts_and_top_features_follow_from_the_selection(spark, folder):
+    shares = catalog.feature_influence(spark, folder).toPandas()
+    top = catalog.top_features(spark, folder, k=2).toPandas()
+    want = shares.sort_values("variance_diff", ascending=False, kind="stable").groupby(GROUP_KEYS).head(2)
+    assert len(top) == len(want) > 0
+    for key, rows in want.groupby(GROUP_KEYS):
+        own = top[(top["PLAY_SEASON"] == key[0]) & (top["TEAM"] == key[1])].sort_values("position")
+        assert own["feature"].tolist() == rows["feature"].tolist() and own["position"].tolist() == list(range(1, len(rows) + 1))
+        assert own["variance_diff"].tolist() == pytest.approx(rows["variance_diff"].tolist())
+    groups = {tuple(g) for g in catalog.forward_selection(spark, folder).select(*GROUP_KEYS).distinct().collect()}
+    cohorts = {"all": groups}
+    for row in catalog.extreme_seasons(spark, folder, 3).collect():
+        cohorts.setdefault(row["cohort"], set()).add((row["PLAY_SEASON"], row["TEAM"]))
+    often = catalog.cohort_frequency(spark, folder, 3).toPandas()
+    assert set(often["cohort"]) == set(cohorts) and len(often) == len(cohorts) * len(MODEL_FEATURES)
+    for row in often.itertuples():
+        members = cohorts[row.cohort] & groups
+        chosen = sum((s.PLAY_SEASON, s.TEAM) in members for s in shares[shares["feature"] == row.feature].itertuples())
+        assert (row.teams, row.selected, row.share) == (len(members), chosen, pytest.approx(chosen / len(members)))
 
 
 def test_influence_queries_follow_from_the_selection(spark, folder, stats):

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from boxline import catalog
-from boxline.operators import cleaning, corrections, game_features, ingest, linear, pairs, quality, roc, seasons
+from boxline.operators import cleaning, corrections, game_features, history, ingest, linear, pairs, quality, roc, seasons
 from boxline.plans import checks
 from tests.conftest import data_root, rows_equal
 
@@ -47,6 +47,8 @@ CASES = [
     ("correlation_matrix", catalog.correlation_matrix, linear.CORRELATION_MATRIX_SQL),
     ("success_correlations", catalog.success_correlations, linear.SUCCESS_CORRELATIONS_SQL),
     ("box_score_corrections", catalog.box_score_corrections, corrections.BOX_SCORE_CORRECTIONS_SQL),
+    ("standings_as_of", catalog.standings_as_of, history.STANDINGS_AS_OF_SQL),
+    ("player_team_history", catalog.player_team_history, history.PLAYER_TEAM_HISTORY_SQL),
     ("quality_summary", catalog.quality_summary, checks.QUALITY_SUMMARY_SQL),
 ]
 
