@@ -106,8 +106,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl each page's URL, by the stated rules and by rules mined from labelled pages."""
-    pages = read_table(spark, data_dir, "pages")
-    labels = read_table(spark, data_dir, "labels")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
     labelled = pages.join(labels, pages["page_id"] == labels["doc_id"]).select(
         "url", F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).alias("bad"))
     return url_rules.judge_urls(pages, URL_RULES, url_rules.mine_rules(labelled))

@@ -8,7 +8,7 @@ next to nothing.  An element that lies in the run with both its tags, such as a
 never costs more than plain tags do.  A run within an ``article`` element is widened to all of it.
 
 Elements that hold no article text wherever they stand (menus, forms, scripts, adverts, reader comments and
-so on, by element name or by a whole name in their class, id and role) score nothing and are left out with
+so on, by element name or, for containers, by a whole name in their class, id and role) score nothing and are left out with
 their tags, unless they enclose the page's longest ``article`` or ``main`` element.
 
 Defined results: a null or empty page has an empty text; an unclosed element leaves out nothing but its tag;
@@ -41,9 +41,12 @@ LEFT_OUT_NAMES = frozenset("ad ads advert adverts advertisement banner sponsor s
                            "breadcrumbs sidebar complementary footer header masthead cookie cookies consent notice notices alert "
                            "popup modal newsletter subscribe signup share sharing social related recommended comment comments "
                            "replies disqus search contentinfo".split())
+# Elements of running text, which such a name doesn't leave out: an article's heading may have the class "header".
+RUNNING_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote li dt dd td th caption figcaption".split())
 # Elements within a line of text; all others separate blocks.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time "
                    "tt u var wbr".split())
+NOT_BY_NAME = RUNNING_TEXT | INLINE | {"html", "body", "article", "main"}
 WITHOUT_END = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 TOKENS = re.compile(r"""
@@ -72,7 +75,8 @@ def page_tokens(page: str) -> list[Token]:
             if name not in WITHOUT_END:
                 open_at[name].append(len(found))
             names = " ".join(value.strip("\"'") for value in NAMES.findall(m[4])).lower().split() if m[4] else ()
-            found.append((name, "", name in LEFT_OUT or not LEFT_OUT_NAMES.isdisjoint(names) and name not in ("html", "body", "article", "main"), -1))
+            named = not LEFT_OUT_NAMES.isdisjoint(names) and name not in NOT_BY_NAME
+            found.append((name, "", name in LEFT_OUT or named, -1))
         elif page[m.start()] != "<" or m.end() == m.start() + 1:
             found.append(("", m[0], False, -1))
     elements = [(start, end) for end, (*_, start) in enumerate(found) if start >= 0]
