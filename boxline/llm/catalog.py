@@ -20,6 +20,7 @@ SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 3
 FINGERPRINT_RADIUS = 2
 LINE_DOCUMENTS = 10
+LINE_BATCHES = 10
 NEIGHBOURS = 20
 PHRASES = 2000
 TOXIC_SCORE = 0.3
@@ -54,7 +55,7 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because ten documents or more hold them, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     runs = line_runs.LineRuns(spark, scratch_dir(spark, "line-runs"))
-    runs.add(docs, 0)
+    runs.add_in_batches(docs, LINE_BATCHES)
     return line_runs.drop_shared_lines(docs, runs, LINE_DOCUMENTS).select(
         "doc_id", "line_counts.n_lines", "line_counts.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 

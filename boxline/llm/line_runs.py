@@ -2,8 +2,9 @@
 
 Each batch of documents writes one run: the hashes of its lines, sorted, with the number of documents
 that hold them.  When a level has gathered ``FAN_IN`` runs, they are merged into one run of the next
-level, so a corpus of many batches stays in a few files per level.  A batch is cleaned by a merge join of
-its line hashes with the runs, its own included.
+level, so a corpus of many batches stays in a few files per level, and adding a batch touches no earlier
+run until its level is full.  Lines that enough documents share are then written to a table of their own,
+and documents lose them by a join with it, in which Spark splits lines that very many documents hold.
 
 Lines are compared without white space at their ends and with A-Z in lower case.  Hashes have 96 bits.
 
@@ -18,7 +19,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxline.llm.tables import unused_name
+from boxline.llm.tables import stored, unused_name
+from boxline.session import scratch_dir
 
 FAN_IN = 8
 WHITE_SPACE = " \t\n\v\f\r"
@@ -66,11 +68,25 @@ class LineRuns:
 
     def add(self, docs: DataFrame, batch: int) -> None:
         """Write the run of a batch, unless it is there already, and merge full levels."""
+        self._add_lines(self._lines(docs), batch)
+
+    def add_in_batches(self, docs: DataFrame, batches: int) -> None:
+        """Add documents as ``batches`` numbered batches, chosen by a hash of their id; texts are read once."""
+        path = scratch_dir(self.spark, "batch-lines")
+        lines = self._lines(docs).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int"))
+        lines.write.partitionBy("batch").parquet(path)
+        written = self.spark.read.schema(lines.schema).parquet(path)
+        for batch in range(batches):
+            self._add_lines(written.where(F.col("batch") == batch), batch)
+
+    def _lines(self, docs: DataFrame) -> DataFrame:
+        """The hashes of each document's distinct lines."""
+        lines = docs.select("doc_id", F.explode(F.array_distinct(line_hashes(F.col("text"), self.min_chars))).alias("line"))
+        return lines.where("line IS NOT NULL").select("doc_id", "line.*")
+
+    def _add_lines(self, lines: DataFrame, batch: int) -> None:
         if not any(first <= batch <= last for _, first, last in self.live()):
-            lines = docs.select("doc_id", F.explode(F.array_distinct(line_hashes(F.col("text"), self.min_chars))).alias("line"))
-            counts = (lines.where("line IS NOT NULL").groupBy("line.line_hash", "line.line_check")
-                      .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc")))
-            self._write(counts, (0, batch, batch))
+            self._write(lines.groupBy(*HASH).agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc")), (0, batch, batch))
         level = 0
         while len(full := [r for r in self.live() if r[0] == level]) >= FAN_IN:
             self._write(self.read(full), (level + 1, full[0][1], full[-1][2]))
@@ -93,7 +109,7 @@ def drop_shared_lines(docs: DataFrame, runs: LineRuns, min_docs: int, keep_first
     content = unused_name(docs, "content_hash")
     found = docs.select("doc_id", F.xxhash64("text").alias(content),
                         F.posexplode(line_hashes(F.col("text"), runs.min_chars)).alias("position", "line"))
-    shared = runs.read().where(F.col("n_docs") >= min_docs)
+    shared = stored(runs.read().where(F.col("n_docs") >= min_docs), "shared-lines")
     hits = (found.where("line IS NOT NULL")
             .select("doc_id", content, "position", F.col("line.line_hash"), F.col("line.line_check")).join(shared, HASH))
     if keep_first:

@@ -36,6 +36,7 @@ BLOCK_TOKENS = 1_000_000
 # Suffixes that a group may hold in memory.
 GROUP_SUFFIXES = 1_000_000
 ID_BUCKETS = 1024
+RANK_BUCKETS = 64
 BATCH = "4m"
 
 BREAK = b"."
@@ -220,7 +221,10 @@ def collocations(docs: DataFrame, text: Column, lang: Column, top: int, min_coun
     covers = phrases.where(size > 2).select("lang", F.explode(within).alias("phrase"), "uses").groupBy("lang", "phrase").agg(F.max("uses").alias("longest"))
     left = weakest.join(covers, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longest") < COVERED_PERCENT * F.col("a"), F.lit(True)))
 
-    best_first = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    ranked = left.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+    # The best of each bucket first, so that one task ranks a bounded number of phrases for a language.
+    order = F.desc("weakest.score"), F.desc("a"), F.col("phrase")
+    bucket = F.pmod(F.xxhash64("phrase"), F.lit(RANK_BUCKETS))
+    ahead = left.withColumn("rank", F.row_number().over(Window.partitionBy("lang", bucket).orderBy(*order))).where(F.col("rank") <= top)
+    ranked = ahead.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     sizes = blocks.groupBy("lang").agg(F.sum("tokens").alias("n"))
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")

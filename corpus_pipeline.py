@@ -20,7 +20,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that many others share; the first document keeps its copy."""
     runs = line_runs.LineRuns(spark, scratch_dir(spark, "line-runs"))
-    runs.add(docs, 0)
+    runs.add_in_batches(docs, catalog.LINE_BATCHES)
     cleaned = line_runs.drop_shared_lines(docs, runs, catalog.LINE_DOCUMENTS, keep_first=True)
     return cleaned.select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
