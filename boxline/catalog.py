@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxline.names import (
-    CORR_COLUMNS, MARGIN_FEATURES, MODEL_FEATURES, MODEL_SEASONS, RANK_FEATURES, SEQUENTIAL_FEATURES,
+    BOX_FEATURES, CORR_COLUMNS, MARGIN_FEATURES, MODEL_FEATURES, MODEL_SEASONS, RANK_FEATURES, SEQUENTIAL_FEATURES,
     SUCCESS_FEATURES, TTEST_FEATURES, WIN_FEATURES,
 )
 from boxline.operators import (
     absence, cleaning, corrections, elastic_net, forecast, form, game_features as gf, grouped, history, impact, ingest, linear,
-    logistic, pairs, quality, roc, seasons as season_tables, shooting, strength,
+    logistic, outliers, pairs, quality, roc, seasons as season_tables, shooting, strength,
 )
 from boxline.plans.inputs import Inputs
 from boxline.session import checkpoint_root, scratch_dir
@@ -254,6 +254,11 @@ def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feature_completeness(Inputs(spark, data_dir).game_stats())
 
 
+def box_score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-games whose totals are implausible taken together."""
+    return outliers.box_score_outliers(gf.team_game_totals(Inputs(spark, data_dir).clean()), BOX_FEATURES)
+
+
 # Opponent pairs and t-tests ------------------------------------------------
 
 def opponent_pairs(spark: SparkSession, data_dir: str, feature: str = "d_rebounds") -> DataFrame:

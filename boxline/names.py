@@ -78,3 +78,7 @@ TTEST_FEATURES = ["d_rebounds", "shots_perc"]
 
 # Team-season averages correlated with the season win rate.
 SUCCESS_FEATURES = ["avg_assists", "avg_fouls", "avg_points", "avg_plus_minus"]
+
+# Features that tell whether a team-game's box score is plausible.
+BOX_FEATURES = ["o_rebounds", "d_rebounds", "assists", "steals", "blocks", "turnovers", "fouls", "shots_perc", "three_shots_perc",
+                "FT_perc", "shots", "three_points_shots", "FT_shots"]
