@@ -5,15 +5,17 @@ It keeps team-game totals, not player lines, so the text of a delivery is
 parsed once.  The team-seasons that the new rows touch are those of every team
 with box scores in a touched game, in the game's current season and, if a
 correction moved it, in its previous one.  They, and only they, are computed
-anew from the stored totals and become the next version of their rows.
+anew from the stored totals and replace their earlier rows.
 
-Each step writes a run of its own (see ``plans.store``) and reads only
-finished ones, so a refresh that was stopped is completed by the next.  The
-high-water marks are the latest load times among the stored rows.
+Each step writes a folder of its own (see ``plans.store``) and reads only
+finished ones, so a refresh that was stopped is completed by the next.  How far
+each input has been read is kept as two small rows for each run.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from boxline.names import GAME_STATS_COLUMNS, GROUP_KEYS
 from boxline.operators.cleaning import clean_box_scores
 from boxline.operators.game_features import TEAM_GAME_COLUMNS, game_stats, team_game_rows, team_game_totals
 from boxline.operators.ingest import GAMES_COLUMNS, current_box_scores, current_games
-from boxline.plans.store import RunTable, latest_version
+from boxline.plans.store import BatchTable, latest_version
 from boxline.sources import GAMES_SCHEMA
+from boxline.streaming.standings import games_of_seasons, seasons_of
 
 COLUMN_TYPES = {"PLAY_SEASON": "string", "TEAM": "string", "GAME_ID": "bigint", "Is_Hosting": "int", "Is_Winner": "int",
                    "game_diff": "bigint", "Players_counter": "bigint"}
@@ -48,21 +51,21 @@ def delivered_totals(box_scores: DataFrame) -> DataFrame:
 
 
 class GameStatsStore:
-    """The three tables behind the incrementally maintained feature table."""
+    """The tables behind the incrementally maintained feature table."""
 
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
-        self.totals = RunTable(spark, f"{root}/team_game_totals", _schema(TEAM_GAME_COLUMNS, "loaded_at timestamp"), "GAME_ID", latest_totals)
-        self.games = RunTable(spark, f"{root}/games", GAMES_SCHEMA, "game_id", current_games)
-        self.stats = RunTable(spark, f"{root}/game_stats", _schema(GAME_STATS_COLUMNS, "version int"), "GAME_ID", latest_version(GROUP_KEYS))
+        self.totals = BatchTable(spark, f"{root}/team_game_totals", _schema(TEAM_GAME_COLUMNS, "loaded_at timestamp"), latest_totals)
+        self.games = BatchTable(spark, f"{root}/games", GAMES_SCHEMA, current_games)
+        self.stats = BatchTable(spark, f"{root}/game_stats", _schema(GAME_STATS_COLUMNS, "version int"), latest_version(GROUP_KEYS))
+        self.progress = BatchTable(spark, f"{root}/progress", "box_scores_until timestamp, games_until timestamp", lambda rows: rows)
 
     def read_game_stats(self) -> DataFrame:
         # A row without a game marks a team-season that was computed, whether it has games left or not.
         return self.stats.read().where("GAME_ID IS NOT NULL").select(*GAME_STATS_COLUMNS)
 
 
-def _loaded_since(rows: DataFrame, stored: DataFrame, until: str | None) -> DataFrame:
-    mark = stored.agg(F.max("loaded_at").alias("mark")).first()["mark"]
+def _loaded_since(rows: DataFrame, mark: datetime | None, until: str | None) -> DataFrame:
     if mark is not None:
         rows = rows.where(F.col("loaded_at") > F.lit(mark))
     if until is not None:
@@ -71,12 +74,14 @@ def _loaded_since(rows: DataFrame, stored: DataFrame, until: str | None) -> Data
 
 
 def touched_team_seasons(store: GameStatsStore, number: int) -> DataFrame:
-    """(PLAY_SEASON, TEAM) whose feature rows a batch may change."""
-    games = store.totals.batch(number).select("GAME_ID").union(store.games.batch(number).select("game_id")).distinct()
-    seasons = store.games.read(before=number).union(store.games.read(before=number + 1)).select(
-        F.col("game_id").alias("GAME_ID"), F.col("play_season").alias("PLAY_SEASON"))
-    teams = store.totals.read(before=number + 1).select("GAME_ID", "TEAM")
-    return teams.join(games, "GAME_ID", "left_semi").join(seasons, "GAME_ID").select(*GROUP_KEYS).distinct()
+    """(PLAY_SEASON, TEAM) whose feature rows a batch may change.
+
+    Every season and team that a touched game has ever had counts, so no stored row has to be reduced first.
+    """
+    ids = store.totals.batch(number).select(F.col("GAME_ID").alias("game_id")).union(store.games.batch(number).select("game_id")).distinct()
+    seasons = seasons_of(store.games.rows(until=number), ids)
+    teams = store.totals.rows(until=number).select(F.col("GAME_ID").alias("game_id"), "TEAM").join(ids, "game_id", "left_semi")
+    return teams.join(seasons, "game_id").select(F.col("play_season").alias("PLAY_SEASON"), "TEAM").distinct()
 
 
 def refresh_game_stats(spark: SparkSession, box_scores: DataFrame, games: DataFrame, store_root: str,
@@ -88,13 +93,16 @@ def refresh_game_stats(spark: SparkSession, box_scores: DataFrame, games: DataFr
     """
     store = GameStatsStore(spark, store_root)
     number = store.stats.next_batch()
-    new_box = _loaded_since(box_scores, store.totals.read(before=number), until)
-    new_games = _loaded_since(games, store.games.read(before=number), until).select(*GAMES_COLUMNS)
+    box_mark, games_mark = store.progress.rows(until=number - 1).agg(F.max("box_scores_until"), F.max("games_until")).first()
+    new_box = _loaded_since(box_scores, box_mark, until)
+    new_games = _loaded_since(games, games_mark, until).select(*GAMES_COLUMNS)
     begun = store.totals.next_batch() > number
     if not begun and new_box.isEmpty() and new_games.isEmpty():
         return None
     store.totals.add(number, lambda: delivered_totals(new_box))
     store.games.add(number, lambda: new_games)
+    store.progress.add(number, lambda: store.totals.batch(number).agg(F.max("loaded_at").alias("box_scores_until")).unionByName(
+        store.games.batch(number).agg(F.max("loaded_at").alias("games_until")), allowMissingColumns=True))
     store.stats.add(number, lambda: recomputed(store, number))
     return number
 
@@ -102,12 +110,10 @@ def refresh_game_stats(spark: SparkSession, box_scores: DataFrame, games: DataFr
 def recomputed(store: GameStatsStore, number: int) -> DataFrame:
     """Feature rows of the team-seasons that a batch touched, and one marking row for each."""
     touched = touched_team_seasons(store, number).checkpoint()
-    games = store.games.read(before=number + 1)
-    seasons = touched.select(F.col("PLAY_SEASON").alias("play_season")).distinct()
-    games = games.join(seasons, "play_season", "left_semi")
+    games = games_of_seasons(store.games.rows(until=number), touched.select("PLAY_SEASON").distinct()).checkpoint()
     # Game ids follow the schedule, so their span lets the scan skip the totals of other seasons.
     span = games.agg(F.min("game_id").alias("low"), F.max("game_id").alias("high")).first()
-    totals = store.totals.read(before=number + 1).where(F.col("GAME_ID").between(span["low"], span["high"]))
-    played = totals.where("Players_counter IS NOT NULL")
-    rows = team_game_rows(played, games).join(touched, GROUP_KEYS, "left_semi")
+    stored = store.totals.rows(until=number).where(F.col("GAME_ID").between(span["low"], span["high"]))
+    totals = latest_totals(stored.join(games.select(F.col("game_id").alias("GAME_ID")), "GAME_ID", "left_semi"))
+    rows = team_game_rows(totals.where("Players_counter IS NOT NULL"), games).join(touched, GROUP_KEYS, "left_semi")
     return game_stats(rows).unionByName(touched, allowMissingColumns=True).withColumn("version", F.lit(number))

@@ -15,10 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Runs of one level that are merged into a run of the next.
-FAN_IN = 8
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,63 +47,48 @@ def write_once(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) ->
     return finished(spark, path)
 
 
-class RunTable:
-    """A current-state table kept as runs, one for each numbered batch.
+class BatchTable:
+    """A current-state table kept as one ordinary Parquet folder for each numbered batch.
 
-    ``reduce`` brings old and new rows of the same keys down to the current
-    ones.  It is applied to a batch when its run is written, to several runs
-    when they are merged, and to all of them when the table is read.  Once
-    ``FAN_IN`` runs of a level have gathered, they are merged into one run of
-    the next level, ordered by ``sort_key``; readers take the widest runs, so
-    a table of many batches is read from a few folders, and its size on disk
-    is its rows times the number of levels.
+    ``reduce`` brings old and new rows of the same keys down to the current ones.  It is applied to a
+    batch before it is written, and to the batches together when the table is read.  Jobs that need
+    only some keys select them from ``rows`` first and reduce what is left.
 
-    Because the merged runs' parts stay, the table can also be read as it
-    was before any batch, which is what makes replaying a batch exact.
+    A table of very many batches is made shorter by :func:`rewrite_tables`, a plain job to run now and then.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, sort_key: str,
-                 reduce: Callable[[DataFrame], DataFrame]):
-        self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
-        self.sort_key, self.reduce = sort_key, reduce
-
-    def runs(self, before: int | None = None) -> dict[tuple[int, int, int], str]:
-        """Folders of the widest complete runs by (level, first batch, last batch)."""
-        named = [tuple(map(int, n.split("-")[1:])) for n in folder_names(self.spark, self.folder) if n.startswith("run-")]
-        eligible = sorted((r for r in named if before is None or r[2] < before), reverse=True)
-        widest: dict[tuple[int, int, int], str] = {}
-        for run in eligible:
-            if not any(w[1] <= run[1] and run[2] <= w[2] for w in widest):
-                attempt = finished(self.spark, self._path(run))
-                if attempt:
-                    widest[run] = attempt
-        return dict(sorted(widest.items()))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a batch."""
-        return self.reduce(self._load(list(self.runs(before).values())))
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, reduce: Callable[[DataFrame], DataFrame]):
+        self.spark, self.folder, self.schema, self.reduce = spark, folder.rstrip("/"), schema, reduce
+
+    def batches(self, until: int | None = None) -> dict[int, str]:
+        """Folders of the complete batches by number, all of them or those up to ``until``."""
+        numbers = sorted(int(name.removeprefix("batch-")) for name in folder_names(self.spark, self.folder) if name.startswith("batch-"))
+        found = {n: finished(self.spark, self._path(n)) for n in numbers if until is None or n <= until}
+        return {n: path for n, path in found.items() if path}
+
+    def rows(self, until: int | None = None) -> DataFrame:
+        """The stored rows, replaced ones included."""
+        return self._load(list(self.batches(until).values()))
+
+    def read(self, until: int | None = None) -> DataFrame:
+        """The current rows, or those that were current after a batch."""
+        return self.reduce(self.rows(until))
 
     def batch(self, number: int) -> DataFrame:
         """The rows that one batch brought."""
-        attempt = finished(self.spark, self._path((0, number, number)))
-        return self._load([attempt] if attempt else [])
+        path = finished(self.spark, self._path(number))
+        return self._load([path] if path else [])
 
     def add(self, number: int, rows: Callable[[], DataFrame]) -> None:
-        """Write the run of a batch unless it is there already, then merge full levels."""
-        write_once(self.spark, self._path((0, number, number)), lambda: self.reduce(rows()))
-        level = 0
-        while len(full := {r: path for r, path in self.runs().items() if r[0] == level}) >= FAN_IN:
-            merged = (level + 1, min(r[1] for r in full), max(r[2] for r in full))
-            write_once(self.spark, self._path(merged), lambda: self.reduce(self._load(list(full.values())))
-                       .repartitionByRange(self.sort_key).sortWithinPartitions(self.sort_key))
-            level += 1
+        """Write a batch unless it is there already."""
+        write_once(self.spark, self._path(number), lambda: self.reduce(rows()))
 
     def next_batch(self) -> int:
         """The number after the last complete batch."""
-        return max((last + 1 for _, _, last in self.runs()), default=0)
+        return max(self.batches(), default=-1) + 1
 
-    def _path(self, run: tuple[int, int, int]) -> str:
-        return f"{self.folder}/run-{run[0]}-{run[1]}-{run[2]}"
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/batch-{number}"
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -115,6 +96,19 @@ class RunTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+def rewrite_tables(tables: dict[str, BatchTable]) -> None:
+    """Write the current rows of a job's tables to new folders, each as one batch with the last batch's number.
+
+    ``tables`` maps each new folder to the table it replaces; the job goes on with the new folders.  All
+    tables must have come equally far: finish a job that was stopped within a batch first.
+    """
+    lasts = {table.next_batch() - 1 for table in tables.values()}
+    if len(lasts) != 1 or -1 in lasts:
+        raise ValueError("the tables do not end with the same batch")
+    for folder, table in tables.items():
+        BatchTable(table.spark, folder, table.schema, table.reduce).add(max(lasts), table.rows)
+
+
 def latest_version(key: list[str]) -> Callable[[DataFrame], DataFrame]:
     """A reduction to the rows of the largest ``version`` of each key, null keys included.
 
@@ -131,7 +125,7 @@ def latest_version(key: list[str]) -> Callable[[DataFrame], DataFrame]:
     return reduce
 
 
-def check_owner(spark: SparkSession, table: RunTable, checkpoint_dir: str) -> None:
+def check_owner(spark: SparkSession, table: BatchTable, checkpoint_dir: str) -> None:
     """Refuse a stream that starts from scratch on a table that already holds another stream's batches."""
-    if table.runs() and not path_exists(spark, f"{checkpoint_dir}/offsets"):
+    if table.batches() and not path_exists(spark, f"{checkpoint_dir}/offsets"):
         raise ValueError(f"{table.folder} holds batches of a stream whose progress is not in {checkpoint_dir}")

@@ -1,11 +1,11 @@
 """Season standings kept current while results and corrections stream in.
 
-Each micro-batch of game rows becomes a run of a current-games table (see
+Each micro-batch of game rows is added to a current-games table (see
 ``plans.store``).  The seasons it touches, including the old season of a game
-that a correction moved, are then computed anew and become the next version of
-their standings, so ranks stay exact within every season.  The old season is
-read from the games as they were before the batch, so a batch that is replayed
-gives the same standings wherever it was stopped.
+that a correction moved, are then computed anew and replace their earlier
+standings, so ranks stay exact within every season.  Stored rows are never
+changed, so a batch that is replayed gives the same standings wherever it was
+stopped.
 """
 
 from __future__ import annotations
@@ -17,28 +17,41 @@ from pyspark.sql.streaming import StreamingQuery
 from boxline.operators.game_features import game_outcomes
 from boxline.operators.ingest import GAMES_COLUMNS, current_games
 from boxline.operators.seasons import season_standings
-from boxline.plans.store import RunTable, check_owner, latest_version
+from boxline.plans.store import BatchTable, check_owner, latest_version
 from boxline.sources import GAMES_SCHEMA
 
 STANDINGS_SCHEMA = ("PLAY_SEASON string, TEAM string, home_success double, away_success double, tot_success double, "
                     "home_avg_diff double, away_avg_diff double, tot_avg_diff double, rank int")
 
 
-def games_table(spark: SparkSession, games_dir: str) -> RunTable:
-    return RunTable(spark, games_dir, GAMES_SCHEMA, "game_id", current_games)
+def games_table(spark: SparkSession, games_dir: str) -> BatchTable:
+    return BatchTable(spark, games_dir, GAMES_SCHEMA, current_games)
 
 
-def standings_table(spark: SparkSession, standings_dir: str) -> RunTable:
-    return RunTable(spark, standings_dir, STANDINGS_SCHEMA + ", in_season boolean, version bigint", "PLAY_SEASON", latest_version(["PLAY_SEASON"]))
+def standings_table(spark: SparkSession, standings_dir: str) -> BatchTable:
+    return BatchTable(spark, standings_dir, STANDINGS_SCHEMA + ", in_season boolean, version bigint", latest_version(["PLAY_SEASON"]))
 
 
-def touched_standings(games: RunTable, number: int) -> DataFrame:
+def seasons_of(game_rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """(game_id, play_season) for every season that the games ``ids`` have ever been filed under."""
+    return game_rows.join(ids, "game_id", "left_semi").select("game_id", "play_season").distinct()
+
+
+def games_of_seasons(game_rows: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Current games of the seasons in column ``PLAY_SEASON``; only games ever filed there are reduced."""
+    def within(rows: DataFrame) -> DataFrame:
+        return rows.join(seasons, rows["play_season"].eqNullSafe(seasons["PLAY_SEASON"]), "left_semi")
+
+    ids = within(game_rows).select("game_id").distinct()
+    return within(current_games(game_rows.join(ids, "game_id", "left_semi")))
+
+
+def touched_standings(games: BatchTable, number: int) -> DataFrame:
     """Standings of the seasons that a batch touched, and one marking row for each of these seasons."""
-    ids = games.batch(number).select("game_id")
-    rows = games.read(before=number).union(games.read(before=number + 1)).join(ids, "game_id", "left_semi")
-    touched = rows.select(F.col("play_season").alias("PLAY_SEASON")).distinct().checkpoint()
-    now = games.read(before=number + 1)
-    now = now.join(touched, now["play_season"].eqNullSafe(touched["PLAY_SEASON"]), "left_semi")
+    rows = games.rows(until=number)
+    seasons = seasons_of(rows, games.batch(number).select("game_id"))
+    touched = seasons.select(F.col("play_season").alias("PLAY_SEASON")).distinct().checkpoint()
+    now = games_of_seasons(rows, touched)
     standings = season_standings(game_outcomes(now)).withColumn("in_season", F.lit(True))
     marks = touched.withColumn("in_season", F.lit(False))
     return standings.unionByName(marks, allowMissingColumns=True).withColumn("version", F.lit(number).cast("bigint"))

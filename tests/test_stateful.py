@@ -86,13 +86,31 @@ def test_standings_survive_stops_and_season_moves(spark, batches, tmp_path, monk
     assert len(want) == 4 and rows_equal(got, want)[0]
 
 
-def test_runs_are_merged_and_still_readable_as_before(spark, tmp_path):
-    table = store.RunTable(spark, str(tmp_path / "t"), "k int, version int", "k", store.latest_version(["k"]))
-    for n in range(store.FAN_IN + 1):
-        table.add(n, lambda: spark.createDataFrame([(n % 3, n), (None, n)], "k int, version int"))
-    assert list(table.runs()) == [(0, store.FAN_IN, store.FAN_IN), (1, 0, store.FAN_IN - 1)]
-    assert sorted(map(tuple, table.read().collect()), key=str) == sorted([(0, 6), (1, 7), (2, 8), (None, 8)], key=str)
-    assert sorted(map(tuple, table.read(before=2).collect()), key=str) == sorted([(0, 0), (1, 1), (None, 1)], key=str)
+def test_batches_are_readable_as_before_and_after_a_rewrite(spark, tmp_path):
+    schema = "k int, version int"
+    table = store.BatchTable(spark, str(tmp_path / "t"), schema, store.latest_version(["k"]))
+    for n in range(9):
+        table.add(n, lambda: spark.createDataFrame([(n % 3, n), (None, n)], schema))
+    now = sorted([(0, 6), (1, 7), (2, 8), (None, 8)], key=str)
+    assert sorted(map(tuple, table.read().collect()), key=str) == now
+    assert sorted(map(tuple, table.read(until=1).collect()), key=str) == sorted([(0, 0), (1, 1), (None, 1)], key=str)
+    store.rewrite_tables({str(tmp_path / "new"): table})
+    new = store.BatchTable(spark, str(tmp_path / "new"), schema, store.latest_version(["k"]))
+    assert list(new.batches()) == [8] and sorted(map(tuple, new.rows().collect()), key=str) == now
+    with pytest.raises(ValueError):
+        store.rewrite_tables({str(tmp_path / "x"): new, str(tmp_path / "y"): store.BatchTable(spark, str(tmp_path / "none"), schema, new.reduce)})
+
+
+def test_refresh_goes_on_after_a_rewrite(spark, batches, tmp_path):
+    (box1, box2), (games1, games2) = batches
+    box, games = box1.union(box2), games1.union(games2)
+    incremental.refresh_game_stats(spark, box, games, str(tmp_path / "old"), LOADED.isoformat())
+    old, new = (incremental.GameStatsStore(spark, str(tmp_path / name)) for name in ("old", "new"))
+    names = ("totals", "games", "progress", "stats")
+    store.rewrite_tables({getattr(new, name).folder: getattr(old, name) for name in names})
+    assert incremental.refresh_game_stats(spark, box, games, str(tmp_path / "new")) == 1
+    want = gf.build_game_stats(ingest.current_box_scores(box), ingest.current_games(games)).collect()
+    assert rows_equal(new.read_game_stats().collect(), want)[0]
 
 
 def test_unfinished_attempts_do_not_count(spark, tmp_path):
