@@ -23,7 +23,7 @@ from boxline.names import (
 )
 from boxline.operators import (
     absence, cleaning, corrections, elastic_net, forecast, form, game_features as gf, grouped, history, impact, ingest, linear,
-    logistic, outliers, pairs, quality, roc, seasons as season_tables, shooting, strength,
+    logistic, outliers, outlook, pairs, quality, roc, seasons as season_tables, shooting, strength,
 )
 from boxline.plans.inputs import Inputs
 from boxline.session import checkpoint_root, scratch_dir
@@ -164,6 +164,12 @@ def season_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.season_turning_points(Inputs(spark, data_dir).current_games())
 
 
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half way through each season: every team's expected final wins and its chance of winning its division."""
+    inp = Inputs(spark, data_dir)
+    return outlook.season_outlook(inp.current_games(), ingest.team_dimension(inp.raw("teams"))[0], inp.raw("seasons"))
+
+
 def standings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings of every season as known on each day on which results were loaded."""
     return history.standings_as_of(Inputs(spark, data_dir).raw("games"))
@@ -375,6 +381,13 @@ def forward_selection(spark: SparkSession, data_dir: str, k: int = 5, teams: lis
     return grouped.forward_selection(stats, features, seasons, k)
 
 
+def selection_stability(spark: SparkSession, data_dir: str, k: int = 5, resamples: int = 100, teams: list[str] | None = None,
+                        seasons: list[str] | None = MODEL_SEASONS, features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """Per team-season and candidate, how often forward selection chooses it again when the games are resampled."""
+    stats = of_teams(Inputs(spark, data_dir).game_stats(), teams)
+    return grouped.selection_stability(stats, features, seasons, k, resamples)
+
+
 def feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team-season deviance share of each feature forward selection added."""
     return grouped.feature_influence(forward_selection(spark, data_dir))

@@ -196,3 +196,81 @@ def probabilities(X: np.ndarray, kept: list[int], beta: np.ndarray) -> np.ndarra
     """Fitted probabilities of a model fitted by :func:`fit_full`."""
     eta = beta[0] + X[:, kept] @ beta[1:]
     return np.exp(-np.logaddexp(0.0, -eta))
+
+
+def race(basis: np.ndarray, y: np.ndarray, eta: np.ndarray, owner: np.ndarray, tie: float) -> tuple[np.ndarray, np.ndarray]:
+    """Deviance and log-odds of the best fits among rival models; infinite deviance for those that can't win.
+
+    Model i has the orthonormal ``basis[i]`` (n, p), labels ``y[i]`` and first log-odds ``eta[i]``, and competes with
+    the models of the same ``owner``.  Close to its maximum a model has at most twice the product of step and gradient
+    of its deviance left to gain; one that stays behind a rival even so is not fitted any further.
+    """
+    eta, dev = eta.copy(), deviance(eta, y)
+    best = np.full(owner.max(initial=-1) + 1, np.inf)
+    active = np.arange(len(owner))
+    for _ in range(MAX_STEPS):
+        if not active.size:
+            break
+        q, labels = basis[active], y[active]
+        residual, weight = residuals_and_weights(eta[active], labels)
+        gradient = (residual[:, None, :] @ q)[:, 0]
+        information = (q * weight[:, :, None]).transpose(0, 2, 1) @ q
+        step = np.linalg.solve(information + 1e-15 * np.eye(q.shape[2]), gradient[:, :, None])[:, :, 0]
+        move = (q @ step[:, :, None])[:, :, 0]
+        moved, gain = np.abs(move).max(axis=1), (gradient * step).sum(axis=1)
+        np.minimum.at(best, owner[active], dev[active])
+        behind = (moved < 0.5) & (dev[active] - 2.0 * gain > best[owner[active]] + tie)
+        dev[active[behind]] = np.inf
+        arrived, endless = settled(moved, gain)
+        on = ~(behind | arrived | endless)
+        active, move, labels = active[on], move[on], labels[on]
+        size = np.ones(len(active))
+        reached = deviance(eta[active] + move, labels)
+        while (worse := (reached > dev[active] * (1.0 + 1e-12) + 1e-12) & (size > 1e-9)).any():
+            size[worse] /= 2.0
+            reached = deviance(eta[active] + size[:, None] * move, labels)
+        eta[active] += size[:, None] * move
+        dev[active] = reached
+    return dev, eta
+
+
+def forward_select_resampled(X: np.ndarray, y: np.ndarray, draws: np.ndarray, max_steps: int = 5, tie: float = 1e-7,
+                             tol: float = 1e-7) -> np.ndarray:
+    """Which columns :func:`forward_select` chooses on each of several resamples (draws, p).
+
+    ``draws`` (draws, n) holds the row numbers of every resample.  All candidates of all resamples are fitted together.
+    """
+    chosen = np.zeros((len(draws), X.shape[1]), dtype=bool)
+    labels = y[draws]
+    designs = np.ones((*draws.shape, 1))
+    share = np.clip(labels.mean(axis=1, keepdims=True), 1e-12, 1.0 - 1e-12)
+    eta = np.repeat(np.log(share / (1.0 - share)), draws.shape[1], axis=1)
+    dev = deviance(eta, labels)
+    running = np.arange(len(draws))
+    for _ in range(max_steps):
+        # A further column costs 2, more than what is left to gain.
+        running = running[dev[running] > 2.0]
+        place, column = np.nonzero(~chosen[running])
+        if not place.size:
+            break
+        draw = running[place]
+        added = X[draws[draw], column[:, None]]
+        basis, triangle = np.linalg.qr(np.concatenate([designs[draw], added[:, :, None]], axis=2))
+        norm = np.linalg.norm(added, axis=1)
+        rank = (np.abs(triangle[:, -1, -1]) > tol * norm) & (norm > 0) & (basis.shape[1] >= basis.shape[2] == triangle.shape[1])
+        draw, column, added = draw[rank], column[rank], added[rank]
+        reached, odds = race(basis[rank], labels[draw], eta[draw], draw, tie)
+        lowest = np.full(len(draws), np.inf)
+        np.minimum.at(lowest, draw, reached)
+        fit = np.flatnonzero(np.isfinite(reached) & (reached <= lowest[draw] + tie))
+        winners, first = np.unique(draw[fit], return_index=True)
+        first = fit[first]
+        better = reached[first] + 2.0 < dev[winners] - tie
+        running, first = winners[better], first[better]
+        chosen[running, column[first]] = True
+        eta[running], dev[running] = odds[first], reached[first]
+        grown = np.empty((*designs.shape[:2], designs.shape[2] + 1))
+        grown[:, :, :-1] = designs
+        grown[running, :, -1] = added[first]
+        designs = grown
+    return chosen
