@@ -7,6 +7,8 @@ range a loser tree merges the runs, which costs one comparison per level for eac
 A payload that several pages share is stored once, with the smallest page_id; the others become revisit
 records that refer to it.  Archives are written under a temporary name and moved when complete, under a name
 that a repeated task uses again, so a lost executor leaves no half-written or doubled archive in the index.
+Every crawl names its archives anew: crawls may share a folder, and the records of several crawls, read back
+together, merge into one history of each URL.
 
 Defined results: a null html is an empty payload; a null URL is filed under an empty key; rows that repeat a
 payload's smallest page_id are all responses.
@@ -16,6 +18,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
+import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime
@@ -30,6 +34,8 @@ from boxline.functions.shipping import ship_package
 from boxline.llm.tables import stored
 
 ARCHIVE_BYTES = 1_000_000_000
+# Index rows that one task merges, about 20 MB.
+RANGE_RECORDS = 50_000
 READ_BYTES = 1 << 20
 # Ids travel as text: a column with nulls would otherwise lose digits on its way to pandas.
 RECORD = ("url_key string, captured_at timestamp, page_id string, payload_bytes long, payload_digest string, record_type string, "
@@ -114,6 +120,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_byt
     ``folder`` is a path or URI that every executor can write to.
     """
     ship_package()
+    crawl = f"{captured_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = pyarrow.fs.FileSystem.from_uri(folder)
@@ -123,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_byt
 
         def finish() -> pd.DataFrame:
             out.close()
-            name = f"captures-{task.partitionId():06d}-{number:04d}.warc.gz"
+            name = f"captures-{crawl}-{task.partitionId():06d}-{number:04d}.warc.gz"
             files.move(draft, f"{root}/{name}")
             return pd.DataFrame({"archive": [name]})
 
@@ -208,10 +215,11 @@ class LoserTree:
             self._replay(winner)
 
 
-def merge_captures(records: DataFrame) -> DataFrame:
+def merge_captures(records: DataFrame, range_records: int = RANGE_RECORDS) -> DataFrame:
     """``records`` in global order of URL key, capture time and page: the capture history of every URL.
 
-    Within an archive, records lie in that order already.  A range holds index rows only, never payloads.
+    Within an archive, records lie in that order already.  A range holds about ``range_records`` index rows, whatever
+    the number of records, and never payloads; a URL with more captures than that is spread over several ranges.
     """
     ship_package()
 
@@ -226,5 +234,7 @@ def merge_captures(records: DataFrame) -> DataFrame:
 
     kept = stored(records, "captures")
     as_text = kept.withColumns({c: F.col(c).cast("string") for c in IDS})
-    return (as_text.repartitionByRange("url_key", "captured_at", F.col("page_id").cast("long")).sortWithinPartitions("archive", "offset")
+    ranges = max(1, math.ceil(kept.count() / range_records))
+    return (as_text.repartitionByRange(ranges, "url_key", "captured_at", F.col("page_id").cast("long"), "archive", "offset")
+            .sortWithinPartitions("archive", "offset")
             .mapInPandas(merge, RECORD).withColumns({c: F.col(c).cast("long") for c in IDS}))
