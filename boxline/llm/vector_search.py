@@ -8,6 +8,11 @@ Candidates of all tables are merged and ranked by their exact inner product.  A
 neighbours, or a last one less similar than expected, visits the other buckets of one table as well, and so
 meets every vector.
 
+How many tables and projections there are is chosen on a sample, so that queries meet the fewest vectors: many
+narrow buckets where vectors lie in groups, more of them the larger the table is.  Where hashing tells nothing,
+as among random directions, one table is left, whose buckets together hold every vector just once; a search
+then costs no more comparisons than brute force.
+
 A largest inner product becomes a smallest distance when vectors are scaled by the largest norm and given one
 more component that brings them to length one; queries get length one and a zero there.
 
@@ -33,14 +38,19 @@ from pyspark.sql import functions as F
 from boxline.functions.shipping import ship_package
 from boxline.llm.tables import stored
 
-TABLES = 2
-HASHES = 3
+# Numbers of tables, and of projections in each, to choose from.
+TABLES = 1, 2, 3
+HASHES = 2, 3, 4, 5, 6
 CELLS = 4
 WIDTH = 1.0
 SUCCESS = 0.94
 # Rows that the expected similarity is estimated from, at most, and how many of them serve as queries.
 SAMPLE_ROWS = 5_000
 SAMPLE_QUERIES = 500
+# Share of queries whose last wanted neighbour may be less similar than expected; they meet every vector.
+UNSURE = 0.02
+# A visited bucket costs a copy of the query, about as much as comparing it with this many vectors.
+PROBE_COST = 50
 CANDIDATE_BLOCK = 2_000
 QUERY_BLOCK = 500
 
@@ -60,21 +70,29 @@ class HashTables:
     similarity: float
 
     @classmethod
-    def drawn(cls, dimensions: int, largest_norm: float, similarity: float, seed: int = 0) -> HashTables:
+    def drawn(cls, tables: int, hashes: int, dimensions: int, largest_norm: float, similarity: float, seed: int = 0) -> HashTables:
         rng = np.random.default_rng(seed)
-        return cls(rng.standard_normal((TABLES, HASHES, dimensions + 1)), rng.uniform(-WIDTH / 2, WIDTH / 2, (TABLES, HASHES)),
+        return cls(rng.standard_normal((tables, hashes, dimensions + 1)), rng.uniform(-WIDTH / 2, WIDTH / 2, (tables, hashes)),
                    largest_norm, similarity)
 
+    @property
+    def size(self) -> int:
+        """Buckets of one table; they are numbered table by table."""
+        return CELLS ** self.projections.shape[1]
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table; the outermost cells are open."""
         scaled = vectors / self.largest_norm
         rest = np.sqrt(np.maximum(0.0, 1.0 - (scaled ** 2).sum(axis=1)))
         places = np.einsum("nd,thd->nth", np.column_stack([scaled, rest]), self.projections)
         cells = np.clip(np.floor((places - self.shifts) / WIDTH) + CELLS // 2, 0, CELLS - 1).astype(np.int64)
-        return cells @ CELLS ** np.arange(HASHES) + CELLS ** HASHES * np.arange(TABLES)
+        return cells @ CELLS ** np.arange(cells.shape[2]) + self.size * np.arange(cells.shape[1])
 
     def probes(self, queries: np.ndarray) -> list[np.ndarray]:
         """The buckets each query visits, in falling order of success within a table."""
+        return [own for start in range(0, len(queries), QUERY_BLOCK) for own in self._probes(queries[start:start + QUERY_BLOCK])]
+
+    def _probes(self, queries: np.ndarray) -> list[np.ndarray]:
         units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         places = np.einsum("nd,thd->nth", units, self.projections[:, :, :-1])
         lengths = (self.projections ** 2).sum(axis=2)
@@ -82,17 +100,23 @@ class HashTables:
         edges = (np.arange(1, CELLS) - CELLS // 2) * WIDTH
         below = normal_cdf((edges + self.shifts[..., None] - self.similarity * places[..., None]) / spread[..., None])
         chances = np.diff(below, axis=-1, prepend=0.0, append=1.0)
-        wanted = 1.0 - (1.0 - SUCCESS) ** (1.0 / TABLES)
+        tables = len(self.projections)
+        wanted = 1.0 - (1.0 - SUCCESS) ** (1.0 / tables)
         visited = []
-        for table in range(TABLES):
+        for table in range(tables):
             # The first hash varies fastest, as in the bucket numbers.
             joint = reduce(lambda done, new: (new[:, :, None] * done[:, None, :]).reshape(len(done), -1), chances[:, table].transpose(1, 0, 2))
             order = np.argsort(-joint, axis=1, kind="stable")
             reached = np.cumsum(np.take_along_axis(joint, order, axis=1), axis=1)
             counts = (reached < wanted).sum(axis=1) + 1
-            visited.append([own[:n] + CELLS ** HASHES * table for own, n in zip(order, counts)])
+            visited.append([own[:n] + self.size * table for own, n in zip(order, counts)])
         return [np.concatenate(parts) for parts in zip(*visited)]
 
+    def compared(self, vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """How many of ``vectors`` each query meets in the buckets it visits, once for each table."""
+        sizes = np.bincount(self.buckets(vectors).ravel(), minlength=self.size * len(self.projections))
+        return np.array([sizes[own].sum() for own in self.probes(queries)])
+
 
 def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, wanted: int) -> tuple[np.ndarray, ...]:
     """(query id, id, inner product) of each query's best vectors in one block; ties go to smaller ids.
@@ -122,14 +146,25 @@ def clean_vectors(rows: DataFrame, row_id: str, vector: str, is_query: Column) -
 
 
 def expected_similarity(vectors: np.ndarray, total: int, wanted: int, largest_norm: float) -> float:
-    """Similarity that nine of ten sampled queries' last wanted neighbours exceed, on vectors of length one."""
+    """Similarity that nearly all sampled queries' last wanted neighbours exceed, on vectors of length one."""
     if len(vectors) < 2:
         return 0.0
     queries = vectors[:SAMPLE_QUERIES]
     found = (queries @ vectors.T) / np.linalg.norm(queries, axis=1, keepdims=True) / largest_norm
     np.fill_diagonal(found, -np.inf)
     rank = min(max(1, round(wanted * len(vectors) / total)), len(vectors) - 1)
-    return float(np.clip(np.quantile(np.partition(found, -rank, axis=1)[:, -rank], 0.1), 0.0, 0.999))
+    return float(np.clip(np.quantile(np.partition(found, -rank, axis=1)[:, -rank], UNSURE), 0.0, 0.999))
+
+
+def cheapest_tables(vectors: np.ndarray, total: int, largest_norm: float, similarity: float) -> HashTables:
+    """The hash tables that make queries cheapest in a table of ``total`` vectors like the sampled ones."""
+    queries = vectors[:SAMPLE_QUERIES // 5]
+
+    def cost(tables: HashTables) -> float:
+        visits = sum(map(len, tables.probes(queries)))
+        return tables.compared(vectors, queries).sum() * total / len(vectors) + PROBE_COST * visits
+
+    return min((HashTables.drawn(t, h, vectors.shape[1], largest_norm, similarity) for t in TABLES for h in HASHES), key=cost)
 
 
 def length(vector: str) -> Column:
@@ -141,9 +176,9 @@ def fit_tables(vectors: DataFrame, wanted: int) -> HashTables:
     """Draw hash tables for cleaned vectors; only sizes and at most ``SAMPLE_ROWS`` vectors reach the driver."""
     total, dimensions, largest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(length("vector"))).first()
     if not total:
-        return HashTables.drawn(1, 1.0, 0.0)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()["vector"]
-    return HashTables.drawn(dimensions, largest, expected_similarity(matrix(sample, dimensions), total, wanted, largest))
+        return HashTables.drawn(1, 1, 1, 1.0, 0.0)
+    sample = matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()["vector"], dimensions)
+    return cheapest_tables(sample, total, largest, expected_similarity(sample, total, wanted, largest))
 
 
 def matrix(vectors: pd.Series, dimensions: int) -> np.ndarray:
@@ -172,7 +207,7 @@ def nearest_vectors(rows: DataFrame, row_id: str, vector: str, is_query: Column,
     @F.pandas_udf("array<long>")
     def left_over(batch: pd.Series) -> pd.Series:
         """The buckets of the first table that a query has not visited."""
-        return pd.Series([np.setdiff1d(np.arange(CELLS ** HASHES), own) for own in tables.probes(matrix(batch, dimensions))])
+        return pd.Series([np.setdiff1d(np.arange(tables.size), own) for own in tables.probes(matrix(batch, dimensions))])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,5 +241,5 @@ def nearest_vectors(rows: DataFrame, row_id: str, vector: str, is_query: Column,
     reached = likely.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("found"), F.min("score").alias("last"))
     expected = length("vector") * (tables.similarity * tables.largest_norm)
     unsure = queries.join(reached, "id", "left").where(F.col("found").isNull() | (F.col("found") < wanted) | (F.col("last") < expected))
-    others = met(unsure.select("id", "vector", F.explode(left_over("vector")).alias("bucket")), members.where(F.col("bucket") < CELLS ** HASHES))
+    others = met(unsure.select("id", "vector", F.explode(left_over("vector")).alias("bucket")), members.where(F.col("bucket") < tables.size))
     return ranked(likely.drop("rank").union(others))
