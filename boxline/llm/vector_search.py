@@ -53,6 +53,8 @@ UNSURE = 0.02
 PROBE_COST = 50
 CANDIDATE_BLOCK = 2_000
 QUERY_BLOCK = 500
+# Neighbours that a task gathers before it drops those that are no longer among their query's best.
+GATHERED = 500_000
 
 
 def normal_cdf(x: np.ndarray) -> np.ndarray:
@@ -138,6 +140,20 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
     return query_ids[of[best]], ids[at[best]], exact[best]
 
 
+def best_of(found: list[tuple[np.ndarray, ...]], wanted: int) -> tuple[np.ndarray, ...]:
+    """The ``wanted`` best (query id, id, score) of each query among several blocks' results, each id once."""
+    query_ids, ids, scores = (np.concatenate(parts) for parts in zip(*found))
+    order = np.lexsort((-scores, ids, query_ids))
+    query_ids, ids, scores = query_ids[order], ids[order], scores[order]
+    first = np.ones(len(ids), dtype=bool)
+    first[1:] = (query_ids[1:] != query_ids[:-1]) | (ids[1:] != ids[:-1])
+    query_ids, ids, scores = query_ids[first], ids[first], scores[first]
+    order = np.lexsort((ids, -scores, query_ids))
+    of = query_ids[order]
+    best = order[np.arange(len(of)) - np.searchsorted(of, of) < wanted]
+    return query_ids[best], ids[best], scores[best]
+
+
 def clean_vectors(rows: DataFrame, row_id: str, vector: str, is_query: Column) -> DataFrame:
     """(id, vector, is_query) of the distinct rows that take part."""
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
@@ -210,11 +226,23 @@ def nearest_vectors(rows: DataFrame, row_id: str, vector: str, is_query: Column,
         return pd.Series([np.setdiff1d(np.arange(tables.size), own) for own in tables.probes(matrix(batch, dimensions))])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             for pair in range(batch.num_rows):
                 (query_ids, queries), (ids, others) = (unpacked(batch.column(side)[pair].values) for side in ("queries", "members"))
-                best = nearest_in_block(query_ids, queries, ids, others, wanted)
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in best], names=["query_id", "id", "score"])
+                found.append(nearest_in_block(query_ids, queries, ids, others, wanted))
+                size += len(found[-1][0])
+                if size > GATHERED:
+                    found = [best_of(found, wanted)]
+                    size = len(found[0][0])
+                    if size > GATHERED // 2:
+                        yield as_batch(found.pop())
+                        size = 0
+        if found:
+            yield as_batch(best_of(found, wanted))
+
+    def as_batch(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["query_id", "id", "score"])
 
     def unpacked(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         return members.field("id").to_numpy(), matrix(pd.Series(members.field("vector").to_numpy(zero_copy_only=False)), dimensions)
