@@ -80,6 +80,27 @@ def test_resampled_selections_equal_single_ones():
         assert (glm.forward_select_resampled(x, y, draws) == want).all()
 
 
+def test_selection_equals_fits_of_every_candidate_but_needs_few_of_them(monkeypatch):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(80, 16))
+    x = np.hstack([x, x / 3.0 - 1.0])
+    fitted, race = [], glm.race
+    monkeypatch.setattr(glm, "race", lambda basis, *more: fitted.append(len(basis)) or race(basis, *more))
+    for signal in (0.3, 1.0, 8.0):
+        y = (signal * (x[:, 3] + x[:, 7] - x[:, 1]) + rng.logistic(size=80) > 0).astype(float)
+        want, best = [], glm.fit_logistic(np.ones((1, 80, 1)), y)[1][0] + 2.0
+        while len(want) < 5:
+            designs = {j: np.column_stack([np.ones(80), x[:, [*want, j]]]) for j in range(32) if j % 16 not in {w % 16 for w in want}}
+            aics = {j: glm.fit_logistic(design[None], y)[1][0] + 2.0 * (len(want) + 2) for j, design in designs.items()}
+            j = next(j for j, aic in aics.items() if aic <= min(aics.values()) + 1e-7)
+            if aics[j] >= best - 1e-7:
+                break
+            want, best = [*want, j], aics[j]
+        got = glm.forward_select(x, y)
+        assert [j for _, j, _, _ in got[1:]] == want and got[-1][3] == pytest.approx(best, abs=1e-6)
+    assert np.mean(fitted) < 10
+
+
 def test_stability_does_not_depend_on_the_input_order(spark):
     path = os.path.join(data_root(), "sf0.001")
     stats = Inputs(spark, path).shared_game_stats()
