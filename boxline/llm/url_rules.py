@@ -1,7 +1,7 @@
 """URL filtering by stated rules and by association rules mined from labelled pages.
 
-A URL is a set of tokens: the domains its host lies in, its path segments and its query keys.  FP-growth
-finds token combinations that are frequent among labelled pages; those after which a page is surely nearly
+A URL is a set of tokens: the domains its host lies in, its path segments and its query keys.  The
+token combinations that are frequent among bad labelled pages are counted; those with which a page is surely nearly
 always bad become blocking rules.  A rule is filed under its rarest token, so a URL is only compared with the rules
 filed under its own tokens.
 
@@ -15,7 +15,6 @@ import string
 from collections import Counter, defaultdict
 
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +27,6 @@ MIN_PAGES = 20
 MIN_SUPPORT = 0.0005
 MIN_CONFIDENCE = 0.8
 DEVIATIONS = 2.0
-# Tokens of one URL that can be combined.
-MAX_TOKENS = 10
-BAD = "label:bad"
 
 HOST_AND_PATH = "(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -70,8 +66,10 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
 
     A rule must match at least ``min_pages`` bad URLs, besides the share ``min_support`` of all, and the lower end of the
     interval for its confidence must reach ``min_confidence``, so a few pages never make a rule.  Equal URLs count once.
-    Only tokens that are that frequent among bad URLs take part, the ``MAX_TOKENS`` most frequent of each URL, which bounds
-    the combinations: at most 2^MAX_TOKENS for every ``min_pages`` URLs.  A rule that contains another is left out.
+    A rule that contains another is left out.
+
+    Combinations grow by one token at a time, from two that differ in their last token.  One that is too rare or a rule
+    itself grows no further, nor does one that matches the same URLs as a part of it, which would be as good a rule.
     """
     urls = stored(labelled.groupBy("url").agg(F.max(F.coalesce("bad", F.lit(False))).alias("bad")).select(
         F.xxhash64("url").alias("id"), "bad", url_tokens(F.col("url")).alias("tokens")), "labelled-urls")
@@ -79,24 +77,27 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     least = max(min_pages, min_support * total)
     if total < least:
         return []
-    tokens = urls.select("id", "bad", F.explode("tokens").alias("token"))
-    common = tokens.where("bad").groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= least)
-    by_use = F.slice(F.reverse(F.array_sort(F.collect_list(F.struct("uses", "token")))), 1, MAX_TOKENS)
-    kept = tokens.join(common, "token").groupBy("id", "bad").agg(by_use["token"].alias("items"))
-    items = kept.select(F.when(F.col("bad"), F.concat("items", F.array(F.lit(BAD)))).otherwise(F.col("items")).alias("items"))
-    matching = items.count()
-    if not matching:
-        return []
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / matching), minConfidence=min_confidence).fit(items)
-    right = F.col("support") * matching
-    matched = right / F.col("confidence")
-    found = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
-             .where(surely_right(F.col("confidence"), matched) >= min_confidence).select("antecedent").collect())
+    sets = urls.select("id", "bad", F.explode("tokens").alias("token")).select(
+        "id", "bad", F.array().cast("array<string>").alias("others"), "token", F.lit(total + 1).alias("part_matches"))
     rules: list[frozenset[str]] = []
-    for rule in sorted({frozenset(r.antecedent) for r in found}, key=lambda r: (len(r), sorted(r))):
-        if not any(shorter <= rule for shorter in rules):
-            rules.append(rule)
-    return rules
+    while True:
+        uses = sets.groupBy("others", "token").agg(F.count("*").alias("matches"), F.count_if("bad").alias("right"), F.min("part_matches").alias("part_matches"))
+        sure = surely_right(F.col("right") / F.col("matches"), F.col("matches")) >= min_confidence
+        common = stored(uses.where((F.col("right") >= least) & (F.col("matches") < F.col("part_matches"))).withColumn("sure", sure), "url-rules")
+        rules += [frozenset([*r.others, r.token]) for r in common.where("sure").select("others", "token").collect()]
+        growing = common.where("NOT sure").select("others", "token", "matches")
+        if growing.isEmpty():
+            break
+        kept = stored(sets.drop("part_matches").join(growing, ["others", "token"]), "url-rules")
+        more = kept.select("id", "others", F.col("token").alias("next"), F.col("matches").alias("next_matches"))
+        sets = kept.join(more, ["id", "others"]).where("token < next").select(
+            "id", "bad", F.concat("others", F.array("token")).alias("others"), F.col("next").alias("token"),
+            F.least("matches", "next_matches").alias("part_matches"))
+    shortest: list[frozenset[str]] = []
+    for rule in sorted(rules, key=lambda r: (len(r), sorted(r))):
+        if not any(shorter <= rule for shorter in shortest):
+            shortest.append(rule)
+    return shortest
 
 
 def surely_right(share: Column, n: Column) -> Column:

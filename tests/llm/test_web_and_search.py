@@ -281,6 +281,13 @@ def test_mined_rules_equal_counting_all_combinations(spark):
     assert {frozenset({"host:h1.net"}), frozenset({"host:h2.net", "path:p3"})} <= set(sure) and found == sure
 
 
+def test_rules_are_found_among_any_number_of_tokens(spark):
+    """Made-up labels: the 24 keys of one form are in every URL, and two rarer ones are bad together only."""
+    form = "&".join(f"k{i}=1" for i in range(24))
+    seen = [(f"http://h.net/{i}?{form}{'&x=1' * (i % 2)}{'&y=1' * (i // 2 % 2)}", i % 4 == 3) for i in range(400)]
+    assert url_rules.mine_rules(spark.createDataFrame(seen, "url string, bad boolean")) == [frozenset({"key:x", "key:y"})]
+
+
 def test_few_or_random_labels_give_no_rules(spark):
     rng = np.random.default_rng(8)
     for pages, share in ((19, 1.0), (100, 0.5), (100, 0.2)):
