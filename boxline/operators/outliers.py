@@ -71,6 +71,19 @@ def best_start(x: np.ndarray, seed: int = 0) -> Core:
     return min((concentrated(x, core, MAX_STEPS) for core in ready[:FINALISTS]), key=lambda c: c[0])
 
 
+def front(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Those of ``n`` rows that may be among the first ``SAMPLE_ROWS`` by the hash of their keys: a tenth more than these."""
+    return rows.where(F.xxhash64(*keys) <= min(2**63 - 1, int(2**64 * 1.1 * SAMPLE_ROWS / n) - 2**63))
+
+
+def sampled(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """The first ``SAMPLE_ROWS`` of ``n`` rows by the hash of their keys.
+
+    To find them every task sends as many rows as are wanted in all, so the others are left out before.
+    """
+    return front(rows, keys, n).orderBy(F.xxhash64(*keys), *keys).limit(SAMPLE_ROWS)
+
+
 def box_score_outliers(totals: DataFrame, features: list[str]) -> DataFrame:
     """(GAME_ID, TEAM, core, distance, outlier) for every team-game complete in ``features``.
 
@@ -86,8 +99,7 @@ def box_score_outliers(totals: DataFrame, features: list[str]) -> DataFrame:
     if n <= len(features) + 1 or whole.constant.any():
         return unknown
     scale = np.sqrt(np.diag(whole.covariance()))
-    sample = complete.orderBy(F.xxhash64(*keys), *keys).limit(SAMPLE_ROWS).select(*features).toPandas().to_numpy(float)
-    core = best_start((sample - whole.mean) / scale)
+    core = best_start((sampled(complete, keys, n).select(*features).toPandas().to_numpy(float) - whole.mean) / scale)
 
     def measured(core: Core) -> DataFrame:
         @F.pandas_udf("double")

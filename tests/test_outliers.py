@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from boxline.operators import outliers
 
@@ -43,3 +44,13 @@ def test_rows_in_a_plane_have_no_distance(spark):
     x[:30, 2] = x[:30, 0] + x[:30, 1]
     assert {(r.core, r.distance, r.outlier) for r in outliers.box_score_outliers(*frame(spark, x)).collect()} == {(None, None, None)}
     assert outliers.box_score_outliers(*frame(spark, x[:0])).count() == 0
+
+
+def test_sample_is_the_same_after_most_rows_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(outliers, "SAMPLE_ROWS", 2_000)
+    rows = spark.range(50_000).selectExpr("id AS GAME_ID", "'t' AS TEAM").repartition(20)
+    keys = ["GAME_ID", "TEAM"]
+    first = rows.orderBy(F.xxhash64(*keys)).limit(2_000)
+    assert {r.GAME_ID for r in outliers.sampled(rows, keys, 50_000).collect()} == {r.GAME_ID for r in first.collect()}
+    assert outliers.front(rows, keys, 50_000).count() < 2_500
+    assert outliers.front(rows, keys, 1_000).count() == 50_000
