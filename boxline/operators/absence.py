@@ -10,9 +10,10 @@ from boxline.names import GROUP_KEYS
 from boxline.operators.game_features import with_outcomes
 from boxline.operators.pairs import welch_p_value
 
-# Sums from which counts, means and variances of any set of games follow.
-SUMS = {"games": "1", "wins": "Is_Winner", "diffs": "int(game_diff IS NOT NULL)", "diff": "coalesce(game_diff, 0)",
-        "square": "coalesce(game_diff * game_diff, 0)"}
+# Sums from which counts, means and variances of any set of games follow.  No game lowers any of them: the margin, which
+# may be negative, is added to its square, which is never smaller.
+SUMS = {"games": "1", "wins": "Is_Winner", "diffs": "int(game_diff IS NOT NULL)", "square": "coalesce(game_diff * game_diff, 0)",
+        "square_and_diff": "coalesce(game_diff * game_diff + game_diff, 0)"}
 
 
 def player_absence_effect(clean: DataFrame, games: DataFrame) -> DataFrame:
@@ -23,7 +24,9 @@ def player_absence_effect(clean: DataFrame, games: DataFrame) -> DataFrame:
     games in that span as a difference; the missed games are what the played
     ones leave.  All sums are whole numbers, so the differences are exact, and
     no player is matched with the games they missed.  A team-season, one row for
-    each game, is summed up in one task.
+    each game, is summed up in one task.  The running sums never fall, so those of
+    a player's last and first day are their largest and smallest, which Spark finds
+    without sorting or keeping a row for each player and game.
     """
     rosters = clean.groupBy("GAME_ID", "TEAM").agg(F.collect_set("ID").alias("players"))
     rows = with_outcomes(rosters, games, ["game_date", "players"]).where("PLAY_SEASON IS NOT NULL AND TEAM IS NOT NULL AND game_date IS NOT NULL")
@@ -31,12 +34,15 @@ def player_absence_effect(clean: DataFrame, games: DataFrame) -> DataFrame:
     season = Window.partitionBy(*GROUP_KEYS).orderBy("day")
     until = season.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before = season.rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.select("*", F.struct(*[F.sum(s).over(until).alias(s) for s in SUMS]).alias("until"),
-                       F.struct(*[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(s) for s in SUMS]).alias("before"))
+    rows = rows.select("*", *[F.sum(s).over(until).alias(f"{s}_until") for s in SUMS],
+                       *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"{s}_before") for s in SUMS])
     players = rows.select("*", F.explode("players").alias("ID")).groupBy(*GROUP_KEYS, "ID").agg(
-        *[F.sum(s).alias(s) for s in SUMS], F.max_by("until", "day").alias("until"), F.min_by("before", "day").alias("before"))
+        *[F.sum(s).alias(s) for s in SUMS], *[F.max(f"{s}_until").alias(f"{s}_until") for s in SUMS],
+        *[F.min(f"{s}_before").alias(f"{s}_before") for s in SUMS])
     played = {s: F.col(s) for s in SUMS}
-    missed = {s: F.col("until")[s] - F.col("before")[s] - F.col(s) for s in SUMS}
+    missed = {s: F.col(f"{s}_until") - F.col(f"{s}_before") - F.col(s) for s in SUMS}
+    for sums in (played, missed):
+        sums["diff"] = sums["square_and_diff"] - sums["square"]
 
     def variance(g: dict) -> Column:
         n = g["diffs"].cast("double")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from boxline import catalog
 from boxline.functions import glm
 from boxline.functions.distributions import welch_test
-from boxline.operators import forecast, strength
+from boxline.operators import absence, forecast, strength
 from boxline.sources import BOX_SCORES_SCHEMA, GAMES_SCHEMA, read_input
 from boxline.sources.scraper_csv import BOX_HEADERS, read_by_header
 from tests.conftest import data_root
@@ -88,6 +88,13 @@ def test_absence_matches_brute_force(spark):
             assert r["p_val"] == pytest.approx(p, abs=1e-9)
 
 
+def test_absence_keeps_no_row_for_each_player_and_game(spark):
+    """Sorting those rows took the most memory of the job."""
+    clean = spark.createDataFrame([(1, "a", 7)], "GAME_ID bigint, TEAM string, ID bigint")
+    effect = absence.player_absence_effect(clean, spark.createDataFrame([game(1, "s1", "a", "b", 5)], GAMES_SCHEMA))
+    assert "SortAggregate" not in effect._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_forecast_uses_only_the_past(spark):
     path = os.path.join(data_root(), "sf0.001")
     stats, games = catalog.game_stats(spark, path), catalog.games_ingest(spark, path)
