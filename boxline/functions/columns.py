@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # Spark's cast would otherwise accept, does not match.
 NUMBER_PATTERN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$"
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+# The characters that text matching the pattern consists of.
+NUMBER_CHARACTERS = "0123456789+-.eE" + WHITE_SPACE
+
 # One or more ASCII digits and nothing else.
 DIGITS_PATTERN = r"\A[0-9]+\z"
 
@@ -22,17 +26,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def read_number(c) -> Column:
-    """Text read as a finite double, or NULL when it is not a plain number.
+def read_numbers(texts: list) -> Column:
+    """An array with each text read as a finite double, or NULL when it is not a plain number.
 
-    ``regexp_extract`` yields the empty string when the pattern does not
-    match, and casting that gives NULL, so one regex evaluation decides both
-    whether the text is a number and what it says.  The pattern admits no
-    infinity or NaN text; only an exponent beyond the double range can still
-    overflow, and the comparison with infinity maps that to NULL.
+    Text made of the characters of plain numbers alone is either such a number or
+    no number for the cast, so no regular expression is needed.  Only an exponent
+    beyond the double range can still overflow, and the comparison with infinity maps
+    that to NULL.  Working on an array keeps the generated code of a wide table
+    short enough to be compiled, and reads each text once.
     """
-    value = F.regexp_extract(_col(c), NUMBER_PATTERN, 1).try_cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    read = F.transform(F.array(*map(_col, texts)),
+                       lambda text: F.when(F.ltrim(text, F.lit(NUMBER_CHARACTERS)) == "", text).try_cast("double"))
+    return F.transform(read, lambda number: F.when(F.abs(number) < F.lit(float("inf")), number))
+
+
+def read_number(c) -> Column:
+    """Text read as a finite double, or NULL when it is not a plain number."""
+    return F.get(read_numbers([c]), F.lit(0))
 
 
 def is_number(c) -> Column:
@@ -57,7 +67,7 @@ def is_made_attempted(c) -> Column:
 
 def strip_space(c) -> Column:
     """Remove surrounding white space (tabs and new lines included)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def ratio(numerator, denominator) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxline.functions.columns import (
-    NUMBER_PATTERN, is_made_attempted, is_number, read_number, split_piece, strip_space,
+    NUMBER_PATTERN, is_made_attempted, is_number, read_number, read_numbers, strip_space,
 )
 
 # Minutes a line needs, strictly more than this, to count as played.
@@ -39,19 +39,21 @@ def played(current: DataFrame) -> DataFrame:
 
 def clean_box_scores(current: DataFrame) -> DataFrame:
     """Typed player rows: one per played line of the current box scores."""
-    split_cols = []
-    for raw, (made, attempted) in SPLIT_STATS.items():
-        split_cols += [split_piece(raw, 0).alias(made), split_piece(raw, 1).alias(attempted)]
-    return played(current).select(
+    pieces = played(current).withColumns({raw: F.split(raw, "-") for raw in SPLIT_STATS})
+    texts = {"MIN": F.col("min")}
+    for raw, names in SPLIT_STATS.items():
+        texts |= {name: F.get(raw, F.lit(i)) for i, name in enumerate(names)}
+    texts |= {typed: F.col(raw) for raw, typed in PLAIN_STATS.items()}
+    lines = pieces.select(
         F.col("game_id").alias("GAME_ID"),
         F.col("team").alias("TEAM"),
         strip_space("name").alias("NAME"),
         F.col("player_id").alias("ID"),
-        read_number("min").alias("MIN"),
-        *split_cols,
-        *[read_number(raw).alias(typed) for raw, typed in PLAIN_STATS.items()],
+        read_numbers(list(texts.values())).alias("numbers"),
         F.col("loaded_at"),
     )
+    return lines.select("GAME_ID", "TEAM", "NAME", "ID", *[F.get("numbers", F.lit(i)).alias(name) for i, name in enumerate(texts)],
+                        "loaded_at")
 
 
 def box_score_validation(current: DataFrame) -> DataFrame:

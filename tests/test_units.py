@@ -57,6 +57,20 @@ def test_made_attempted_split(spark):
     assert got == [(5.0, 10.0), (5.0, None), (5.0, 10.0), (None, None), (None, None)]
 
 
+def test_player_lines_are_read_without_regular_expressions(two_games):
+    """They took most of the time of reading large tables."""
+    plan = cleaning.clean_box_scores(two_games[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and "RLIKE" not in plan
+
+
+def test_numbers_are_read_only_from_plain_text(spark):
+    # Invented values, spoiled on purpose.
+    plain = {"+3": 3.0, " .5 \t": 0.5, "5.": 5.0, "1E-3": 0.001, "\n7\n": 7.0}
+    other = ["1e400", "NaN", "Infinity", "2f", "0x10", "", "  ", "-", "1-2", "e5", "5 5", "1_0", None]
+    df = spark.createDataFrame([(v,) for v in [*plain, *other]], "text string")
+    assert [r[0] for r in df.select(read_number("text")).collect()] == [*plain.values(), *[None] * len(other)]
+
+
 def test_signed_numbers_read(spark):
     df = spark.createDataFrame([("+8",), ("-3",), ("—",), ("",)], "v string")
     assert [r[0] for r in df.select(read_number("v")).collect()] == [8.0, -3.0, None, None]
