@@ -18,6 +18,11 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 # The characters that text matching the pattern consists of.
 NUMBER_CHARACTERS = "0123456789+-.eE" + WHITE_SPACE
 
+# The characters of numbers without exponent and white space, and the comma that separates texts.
+USUAL_CHARACTERS = "0123456789-+.,"
+# Fewer digits than a number beyond the double range has.
+SHORT = 300
+
 # One or more ASCII digits and nothing else.
 DIGITS_PATTERN = r"\A[0-9]+\z"
 
@@ -29,15 +34,19 @@ def _col(c) -> Column:
 def read_numbers(texts: list) -> Column:
     """An array with each text read as a finite double, or NULL when it is not a plain number.
 
-    Text made of the characters of plain numbers alone is either such a number or
-    no number for the cast, so no regular expression is needed.  Only an exponent
-    beyond the double range can still overflow, and the comparison with infinity maps
-    that to NULL.  Working on an array keeps the generated code of a wide table
-    short enough to be compiled, and reads each text once.
+    Nearly all texts are made of digits, signs and points, which one look at all of them
+    together tells; such text is a plain number or no number for the cast, and too
+    short to overflow.  Otherwise each text is looked at: text made of the characters of
+    plain numbers alone is either such a number or no number for the cast, and only an
+    exponent beyond the double range can still overflow, which the comparison with
+    infinity maps to NULL.
     """
-    read = F.transform(F.array(*map(_col, texts)),
-                       lambda text: F.when(F.ltrim(text, F.lit(NUMBER_CHARACTERS)) == "", text).try_cast("double"))
-    return F.transform(read, lambda number: F.when(F.abs(number) < F.lit(float("inf")), number))
+    texts = list(map(_col, texts))
+    together = F.concat_ws(",", *texts)
+    usual = (F.ltrim(together, F.lit(USUAL_CHARACTERS)) == "") & (F.length(together) < SHORT)
+    read = F.transform(F.array(*texts), lambda text: F.when(F.ltrim(text, F.lit(NUMBER_CHARACTERS)) == "", text).try_cast("double"))
+    return F.when(usual, F.array(*[text.try_cast("double") for text in texts])).otherwise(
+        F.transform(read, lambda number: F.when(F.abs(number) < F.lit(float("inf")), number)))
 
 
 def read_number(c) -> Column:
@@ -50,9 +59,16 @@ def is_number(c) -> Column:
     return F.coalesce(read_number(c).isNotNull(), F.lit(False))
 
 
+def made_and_attempted(c) -> tuple[Column, Column]:
+    """The first two pieces of a ``made-attempted`` text; the second is NULL when there is no '-'."""
+    c = _col(c)
+    second = F.substring_index(F.substring_index(c, "-", 2), "-", -1)
+    return F.substring_index(c, "-", 1), F.when(F.contains(c, F.lit("-")), second)
+
+
 def split_piece(c, index: int) -> Column:
-    """The ``index``-th piece (0-based) of a ``made-attempted`` text, as a number."""
-    return read_number(F.get(F.split(_col(c), "-"), F.lit(index)))
+    """The made (0) or attempted (1) number of a ``made-attempted`` text."""
+    return read_number(made_and_attempted(c)[index])
 
 
 def is_made_attempted(c) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxline.functions.columns import (
-    NUMBER_PATTERN, is_made_attempted, is_number, read_number, read_numbers, strip_space,
+    NUMBER_PATTERN, is_made_attempted, is_number, made_and_attempted, read_number, read_numbers, strip_space,
 )
 
 # Minutes a line needs, strictly more than this, to count as played.
@@ -39,12 +39,11 @@ def played(current: DataFrame) -> DataFrame:
 
 def clean_box_scores(current: DataFrame) -> DataFrame:
     """Typed player rows: one per played line of the current box scores."""
-    pieces = played(current).withColumns({raw: F.split(raw, "-") for raw in SPLIT_STATS})
     texts = {"MIN": F.col("min")}
     for raw, names in SPLIT_STATS.items():
-        texts |= {name: F.get(raw, F.lit(i)) for i, name in enumerate(names)}
+        texts |= dict(zip(names, made_and_attempted(raw)))
     texts |= {typed: F.col(raw) for raw, typed in PLAIN_STATS.items()}
-    lines = pieces.select(
+    lines = played(current).select(
         F.col("game_id").alias("GAME_ID"),
         F.col("team").alias("TEAM"),
         strip_space("name").alias("NAME"),

@@ -21,19 +21,34 @@ GAMES_COLUMNS = ["game_id", "play_season", "game_date", "home_team", "visit_team
                  "home_team_score", "visit_team_score", "loaded_at"]
 
 
-def current_box_scores(box_scores: DataFrame) -> DataFrame:
-    """Rows of the latest delivery of each team-game, exact repeats once.
+def latest_deliveries(box_scores: DataFrame) -> DataFrame:
+    """Rows of the latest delivery of each team-game, repeats included.
 
     A delivery is the set of rows sharing (game_id, team, loaded_at).  Earlier
-    deliveries are dropped whole; text is kept exactly as delivered.  The
-    operator is idempotent: applied to its own output it returns it unchanged.
+    deliveries are dropped whole; text is kept exactly as delivered.  Reports that
+    repeats don't change read this, so that only their columns are shuffled.
     """
     latest = F.max("loaded_at").over(Window.partitionBy(*DELIVERY_KEY))
     return (box_scores.where(F.col("game_id").isNotNull() & F.col("team").isNotNull())
             .select("*", latest.alias("latest_load"))
             .where(F.col("loaded_at") == F.col("latest_load"))
-            .select(*box_scores.columns)
-            .dropDuplicates())
+            .select(*box_scores.columns))
+
+
+def current_box_scores(box_scores: DataFrame) -> DataFrame:
+    """Rows of the latest delivery of each team-game, exact repeats once.
+
+    The lines are sorted once, by all their columns, which serves both steps: repeats
+    follow each other, so no table of whole lines is held in memory to find them.
+    The operator is idempotent: applied to its own output it returns it unchanged.
+    """
+    content = DELIVERY_KEY + [c for c in box_scores.columns if c not in (*DELIVERY_KEY, "loaded_at")]
+    in_order = (box_scores.where(F.col("game_id").isNotNull() & F.col("team").isNotNull())
+                .repartition(*DELIVERY_KEY).sortWithinPartitions(*content, "loaded_at"))
+    # Current lines have a load time, so only the first of equal lines has none before it.
+    before = F.lag("loaded_at").over(Window.partitionBy(*content).orderBy("loaded_at"))
+    return (latest_deliveries(in_order).select("*", before.alias("same_before"))
+            .where(F.col("same_before").isNull()).select(*box_scores.columns))
 
 
 def current_games(games: DataFrame) -> DataFrame:

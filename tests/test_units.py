@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxline.functions import glm
-from boxline.functions.columns import read_number, split_piece
+from boxline.functions.columns import read_number, read_numbers, split_piece
 from boxline.functions.distributions import welch_test
 from boxline.operators import cleaning, game_features as gf, grouped, ingest, linear, logistic, pairs, roc
 from boxline.operators import seasons
@@ -271,3 +271,20 @@ def test_scraper_csv_reads_like_the_table(spark, two_games, tmp_path):
     got = sorted(map(tuple, cleaning.clean_box_scores(from_csv).collect()))
     want = sorted(map(tuple, cleaning.clean_box_scores(box).collect()))
     assert got == want
+
+
+def test_repeats_are_found_without_a_table_of_whole_lines(spark):
+    lines = [(1, "a", "A1", 1, "5", stamp) for stamp in ("2011-01-01", "2011-01-02", "2011-01-02")] + [(1, "a", "A1", 1, None, "2011-01-02")] * 2
+    box = spark.createDataFrame(lines, "game_id long, team string, name string, player_id long, pts string, loaded_at string")
+    current = ingest.current_box_scores(box)
+    assert sorted(current.collect(), key=str) == sorted([lines[1], lines[3]], key=str)
+    assert "Aggregate" not in current._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unusual_text_among_plain_numbers(spark):
+    # Made-up values: none but the plain numbers may be read.
+    texts = ["7", "+8", "-1.5", "1e2", " 4\t", "NaN", "1d", "0x10", "\x014", "1,5", "", None, "9" * 400]
+    row = spark.createDataFrame([(texts,)], "t array<string>")
+    read = row.select(read_numbers([row.t[i] for i in range(len(texts))])).first()[0]
+    assert read == [7.0, 8.0, -1.5, 100.0, 4.0] + [None] * 8
+    assert [row.select(read_number(row.t[i])).first()[0] for i in range(len(texts))] == read
