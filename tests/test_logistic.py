@@ -74,3 +74,17 @@ def test_deviance_shares_lie_between_nothing_and_everything(spark):
     shares = grouped.sequential_deviance(table, features, None).toPandas()
     assert (shares["variance_diff"] > -1e-6).all()
     assert (shares.groupby("TEAM")["variance_diff"].sum() < 100 + 1e-6).all()
+
+
+def test_fits_of_subsets_equal_single_fits():
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(60, 4))
+    X[:, 3] = 2.0 * X[:, 0]
+    y = (X[:, 0] + rng.normal(size=60) > 0).astype(float)
+    used = np.vstack([np.ones(60, dtype=bool), np.arange(60) % 10 != np.arange(10)[:, None], np.where(y > 0.5, X[:, 1] > 0, X[:, 1] < 0)])
+    odds, found = glm.fit_subsets(X, y, used)
+    assert found.tolist() == [True] * 11 + [False]
+    for rows, got in zip(used[:11], odds):
+        kept, beta, exists = glm.fit_full(X[rows], y[rows])
+        assert exists and kept == [0, 1, 2]
+        assert np.allclose(got, beta[0] + X[:, kept] @ beta[1:], atol=1e-8)
