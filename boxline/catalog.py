@@ -178,7 +178,7 @@ def standings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_team_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the player history: which team each player belonged to and when."""
     inp = Inputs(spark, data_dir)
-    return written(spark, {"player_team_history": history.player_team_history(inp.current_box(), inp.current_games())}, out_dir)
+    return written(spark, {"player_team_history": history.player_team_history(inp.latest_box(), inp.current_games())}, out_dir)
 
 
 # Data-quality checks -------------------------------------------------------
@@ -211,13 +211,13 @@ def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct players seen in each team's box scores per season."""
     inp = Inputs(spark, data_dir)
-    return quality.season_roster(inp.current_box(), inp.current_games())
+    return quality.season_roster(inp.latest_box(), inp.current_games())
 
 
 def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer match of season rosters against the season player table."""
     inp = Inputs(spark, data_dir)
-    return quality.roster_reconciliation(quality.season_roster(inp.current_box(), inp.current_games()),
+    return quality.roster_reconciliation(quality.season_roster(inp.latest_box(), inp.current_games()),
                                          ingest.normalised_player_stat(inp.raw("player_stat")))
 
 

@@ -50,14 +50,19 @@ def player_team_history(current_box: DataFrame, games: DataFrame) -> DataFrame:
 
     A player who comes back starts a new spell; one may span seasons.  The name is that of the spell's last game.
     """
-    listed = (current_box.where("player_id <> 0").groupBy(F.col("player_id").alias("ID"), "game_id", F.col("team").alias("TEAM"))
+    listed = (current_box.where("player_id <> 0").groupBy("game_id", F.col("team").alias("TEAM"), F.col("player_id").alias("ID"))
               .agg(F.min(strip_space("name")).alias("NAME")).join(games.select("game_id", "game_date"), "game_id"))
     in_order = Window.partitionBy("ID").orderBy("game_date", "game_id", "TEAM")
-    moved = listed.withColumn("moved", F.coalesce(F.lag("TEAM").over(in_order) != F.col("TEAM"), F.lit(True)).cast("int"))
-    spells = moved.withColumn("spell", F.sum("moved").over(in_order).cast("int"))
+    moved = F.coalesce(F.lag("TEAM").over(in_order) != F.col("TEAM"), F.lit(True))
+    moves = F.coalesce(F.lead("TEAM").over(in_order) != F.col("TEAM"), F.lit(True))
+    first_dated = F.col("game_date").isNotNull() & F.lag("game_date").over(in_order).isNull()
+    marked = listed.select("*", moved.cast("int").alias("moved"), (moved | moves | first_dated).alias("bounds"),
+                           F.row_number().over(in_order).alias("number"))
+    # The games at the ends of a spell tell all about it, so only they are grouped.
+    spells = marked.withColumn("spell", F.sum("moved").over(in_order).cast("int")).where("bounds")
     return (spells.groupBy("ID", "spell", "TEAM")
             .agg(F.max_by("NAME", F.struct("game_date", "game_id")).alias("NAME"), F.min("game_date").alias("first_day"),
-                 F.max("game_date").alias("last_day"), F.count("*").alias("games")))
+                 F.max("game_date").alias("last_day"), (F.max("number") - F.min("number") + 1).cast("bigint").alias("games")))
 
 
 # Reference SQL (DuckDB dialect) over the raw inputs.  The standings are worked out anew for every day.

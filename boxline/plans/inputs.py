@@ -44,6 +44,11 @@ class Inputs:
     def current_box(self) -> DataFrame:
         return ingest.current_box_scores(self.raw("box_scores"))
 
+    def latest_box(self) -> DataFrame:
+        """Lines of the latest deliveries, repeats included, sorted so that grouping them by player needs no second sort."""
+        by_player = self.raw("box_scores").repartition(*ingest.DELIVERY_KEY).sortWithinPartitions(*ingest.DELIVERY_KEY, "player_id")
+        return ingest.latest_deliveries(by_player)
+
     def current_games(self) -> DataFrame:
         return ingest.current_games(self.raw("games"))
 

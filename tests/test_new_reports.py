@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from boxline import catalog
 from boxline.functions import glm
 from boxline.functions.distributions import welch_test
-from boxline.operators import absence, forecast, strength
-from boxline.sources import BOX_SCORES_SCHEMA, GAMES_SCHEMA, read_input
+from boxline.operators import absence, forecast, history, strength
+from boxline.plans.inputs import Inputs
+from boxline.sources import BOX_SCORES_SCHEMA, GAMES_SCHEMA, SCHEMAS, read_input
 from boxline.sources.scraper_csv import BOX_HEADERS, read_by_header
 from tests.conftest import data_root
 from tests.test_units import LOADED
@@ -139,3 +140,13 @@ def test_missing_csv_column_is_named(spark, tmp_path):
     (tmp_path / "games.csv").write_text("GAME_ID,PLAY_SEASON\n1,2011/2012\n")
     with pytest.raises(ValueError, match="GAME_DATE"):
         read_by_header(spark, str(tmp_path / "games.csv"), GAMES_SCHEMA)
+
+
+def test_player_history_sorts_the_lines_once(spark, tmp_path):
+    for name in ("box_scores", "games"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    inputs = Inputs(spark, str(tmp_path))
+    plan = history.player_team_history(inputs.latest_box(), inputs.current_games())._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [game_id" in line and "team" in line]
+    assert len(sorts) == 1 and "player_id" in sorts[0], plan
+    assert "Sort [player_id" not in plan
