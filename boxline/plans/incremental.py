@@ -43,10 +43,13 @@ def latest_totals(totals: DataFrame) -> DataFrame:
 
 
 def delivered_totals(box_scores: DataFrame) -> DataFrame:
-    """Totals of each team-game's latest delivery; null totals where nobody played, to replace earlier ones."""
-    current = current_box_scores(box_scores)
-    deliveries = current.groupBy(F.col("game_id").alias("GAME_ID"), F.col("team").alias("TEAM")).agg(F.max("loaded_at").alias("loaded_at"))
-    return (deliveries.join(team_game_totals(clean_box_scores(current)), ["GAME_ID", "TEAM"], "left")
+    """Totals of each team-game's latest delivery; null totals where nobody played, to replace earlier ones.
+
+    The load times come from the rows as delivered, so that whole lines are sorted and compared for the totals alone.
+    """
+    deliveries = (box_scores.where("game_id IS NOT NULL AND team IS NOT NULL AND loaded_at IS NOT NULL")
+                  .groupBy(F.col("game_id").alias("GAME_ID"), F.col("team").alias("TEAM")).agg(F.max("loaded_at").alias("loaded_at")))
+    return (deliveries.join(team_game_totals(clean_box_scores(current_box_scores(box_scores))), ["GAME_ID", "TEAM"], "left")
             .select(*TEAM_GAME_COLUMNS, "loaded_at"))
 
 

@@ -130,3 +130,15 @@ def test_stream_refuses_a_table_of_another_stream(spark, batches, tmp_path):
     assert box_stream.read_current_box_table(spark, str(tmp_path / "table")).count() == len(PLAYER_LINES)
     with pytest.raises(ValueError):
         start("b")
+
+
+def windows(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Window [")
+
+
+def test_delivered_lines_are_sorted_for_their_totals_alone(spark, batches):
+    # Lines without a load time belong to no delivery.
+    untimed = spark.createDataFrame([(3,) + PLAYER_LINES[0][1:] + (None,)], BOX_SCORES_SCHEMA)
+    totals = incremental.delivered_totals(batches[0][0].union(untimed))
+    assert windows(totals) == 2
+    assert sorted((r["GAME_ID"], r["TEAM"]) for r in totals.collect()) == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
