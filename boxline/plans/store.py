@@ -52,13 +52,16 @@ class BatchTable:
 
     ``reduce`` brings old and new rows of the same keys down to the current ones.  It is applied to a
     batch before it is written, and to the batches together when the table is read.  Jobs that need
-    only some keys select them from ``rows`` first and reduce what is left.
+    only some keys select them from ``rows`` first and reduce what is left.  ``reduce_batch`` may stand in
+    for it at a batch: a cheaper step that leaves some work to the reading, such as removing repeats.
 
     A table of very many batches is made shorter by :func:`rewrite_tables`, a plain job to run now and then.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, reduce: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, reduce: Callable[[DataFrame], DataFrame],
+                 reduce_batch: Callable[[DataFrame], DataFrame] | None = None):
         self.spark, self.folder, self.schema, self.reduce = spark, folder.rstrip("/"), schema, reduce
+        self.reduce_batch = reduce_batch or reduce
 
     def batches(self, until: int | None = None) -> dict[int, str]:
         """Folders of the complete batches by number, all of them or those up to ``until``."""
@@ -81,7 +84,7 @@ class BatchTable:
 
     def add(self, number: int, rows: Callable[[], DataFrame]) -> None:
         """Write a batch unless it is there already."""
-        write_once(self.spark, self._path(number), lambda: self.reduce(rows()))
+        write_once(self.spark, self._path(number), lambda: self.reduce_batch(rows()))
 
     def next_batch(self) -> int:
         """The number after the last complete batch."""

@@ -4,7 +4,7 @@ The stream reads new parquet files of box-score lines with a fixed schema.
 Each micro-batch is reduced to its latest delivery per team-game and stored in
 a folder of its own (see ``plans.store``).  Readers keep, per team-game, only the
 rows of the newest load time, so an older delivery arriving late changes
-nothing.  Progress lives in the stream's checkpoint; a batch replayed after a
+nothing, and remove exact repeats, which may also lie in different batches.  Progress lives in the stream's checkpoint; a batch replayed after a
 failure or restart finds its folder or writes it again, and is neither lost nor
 applied twice.
 """
@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from boxline.operators.ingest import current_box_scores
+from boxline.operators.ingest import current_box_scores, latest_deliveries
 from boxline.plans.store import BatchTable, check_owner
 from boxline.sources import BOX_SCORES_SCHEMA
 
 
 def current_box_table(spark: SparkSession, table_dir: str) -> BatchTable:
-    return BatchTable(spark, table_dir, BOX_SCORES_SCHEMA, current_box_scores)
+    return BatchTable(spark, table_dir, BOX_SCORES_SCHEMA, current_box_scores, latest_deliveries)
 
 
 def start_box_score_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,

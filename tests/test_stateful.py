@@ -142,3 +142,12 @@ def test_delivered_lines_are_sorted_for_their_totals_alone(spark, batches):
     totals = incremental.delivered_totals(batches[0][0].union(untimed))
     assert windows(totals) == 2
     assert sorted((r["GAME_ID"], r["TEAM"]) for r in totals.collect()) == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
+
+
+def test_stream_batches_leave_repeats_to_the_reading(spark, batches, tmp_path):
+    table = box_stream.current_box_table(spark, str(tmp_path / "table"))
+    box = batches[0][0]
+    assert windows(table.reduce_batch(box)) == 1
+    for number, rows in enumerate([box.union(box), box]):
+        table.add(number, lambda: rows)
+    assert sorted(table.read().collect(), key=str) == sorted(box.collect(), key=str)
