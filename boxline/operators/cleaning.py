feature_build_job: take apart only lines with unreadable values

Symptom: Checking box-score text for unreadable values was the slowest stage of the build, and took a quarter or more of its CPU time.
Evidence: On 4.7 million lines the stage took 96 s of JVM CPU. Each line's values were put in an array and filtered there, which Spark doesn't run as generated code.
Fix: Lines without an unreadable value, nearly all, are filtered out first, in generated code. box_score_validation and quality_summary share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3976 -> 2878 s, shuffle 10.38 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.30 GB, longest task 109 -> 37 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 20878 -> 14212 s, shuffle 73.87 -> 73.87 GB, spill 13.30 -> 13.12 GB, read 28.23 -> 28.23 GB, longest task 144 -> 46 s, peak JVM execution memory of a task 2215 -> 839 MB; with hot keys, at 1 GB of input CPU 3556 -> 2542 s, shuffle 10.00 -> 10.00 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.95 GB, longest task 83 -> 33 s, peak JVM execution memory of a task 545 -> 545 MB.

@@ -8,6 +8,9 @@ team-total lines (their minutes are NULL).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,14 +64,13 @@ def box_score_validation(current: DataFrame) -> DataFrame:
     'made-attempted' columns must be two numbers joined by one '-'; the
     others must read as a number.  The failing values of a row are built as
     an array and exploded in place, so the check is a single narrow pass.
+    Lines without a failing value, nearly all, are filtered out before: a filter runs
+    as generated code, the functions on arrays don't.
     """
-    checks = []
-    for raw in ["fg", "fg3", "ft"] + list(PLAIN_STATS):
-        ok = is_made_attempted(raw) if raw in SPLIT_STATS else is_number(raw)
-        checks.append(F.struct(F.lit(raw).alias("column_name"), F.col(raw).alias("value"),
-                               ok.alias("ok")))
+    readable = {raw: is_made_attempted(raw) if raw in SPLIT_STATS else is_number(raw) for raw in [*SPLIT_STATS, *PLAIN_STATS]}
+    checks = [F.struct(F.lit(raw).alias("column_name"), F.col(raw).alias("value"), ok.alias("ok")) for raw, ok in readable.items()]
     failures = F.filter(F.array(*checks), lambda s: ~s["ok"])
-    return (played(current)
+    return (played(current).where(~reduce(and_, readable.values()))
             .select("game_id", "team", "player_id", "name", F.explode(failures).alias("f"))
             .select("game_id", "team", "player_id", "name",
                     F.col("f.column_name").alias("column_name"), F.col("f.value").alias("value")))

@@ -288,3 +288,15 @@ def test_unusual_text_among_plain_numbers(spark):
     read = row.select(read_numbers([row.t[i] for i in range(len(texts))])).first()[0]
     assert read == [7.0, 8.0, -1.5, 100.0, 4.0] + [None] * 8
     assert [row.select(read_number(row.t[i])).first()[0] for i in range(len(texts))] == read
+
+
+def test_only_lines_with_unreadable_values_are_taken_apart(spark):
+    """Functions on arrays are not part of the generated code, and took most of the time of the check."""
+    good = PLAYER_LINES[0]
+    # Invented lines, spoiled on purpose; the last two are equal.
+    lines = [good, good[:5] + ("5-10-2", "", None, *good[8:17], "1,2"), good[:4] + ("2", "x", *good[6:]), good[:17] + (" ",), good[:17] + (" ",)]
+    found = cleaning.box_score_validation(spark.createDataFrame([r + (LOADED,) for r in lines], BOX_SCORES_SCHEMA))
+    bad = [("fg", "5-10-2"), ("fg3", ""), ("ft", None), ("pts", "1,2"), ("pts", " "), ("pts", " ")]
+    assert [(r["column_name"], r["value"]) for r in found.collect()] == bad
+    filtered = found._jdf.queryExecution().optimizedPlan().toString().partition("Filter ")[2]
+    assert filtered.count("pts#") > 1, "the filter looks at the points, not only the table below it"
