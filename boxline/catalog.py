quality_summary: write the current box-score lines once for all checks

Symptom: The checks read far more shuffled data than the tables hold.
Evidence: On 4.7 million lines, 589 MB were shuffled and 1856 MB read back: four checks each read, sorted and compared all delivered lines to find the current ones.
Fix: The current lines are found once and written to the shared checkpoint folder, and each check reads only its columns from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2951 -> 1521 s, shuffle 5.94 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.92 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 17352 -> 7667 s, shuffle 41.54 -> 42.11 GB, spill 0.81 -> 0.81 GB, read 4.35 -> 12.66 GB, longest task 64 -> 81 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2615 -> 1479 s, shuffle 6.04 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.82 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -460,9 +460,13 @@ def prediction_ability(spark: SparkSession, data_dir: str, teams: list[str] | No
 # Composite jobs ------------------------------------------------------------
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of findings of every data-quality check, over one input snapshot."""
+    """Number of findings of every data-quality check, over one input snapshot.
+
+    Four checks read the current box scores, so these are written once instead of being found anew for each.
+    """
     from boxline.plans.checks import quality_summary as summary
-    return summary(Inputs(spark, data_dir, pinned=True))
+    inp = Inputs(spark, data_dir, pinned=True)
+    return summary(inp, written(spark, {"current_box_scores": inp.current_box()}, None))
 
 
 def feature_build_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,11 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from boxline import catalog
 from boxline.operators import game_features as gf, ingest, seasons
 from boxline.plans import incremental, store
 from boxline.sources import BOX_SCORES_SCHEMA, GAMES_SCHEMA
 from boxline.streaming import box_scores as box_stream, standings
-from tests.conftest import rows_equal
+from tests.conftest import data_root, rows_equal
 from tests.test_units import GAME_ROWS, LOADED, PLAYER_LINES
 
 LATER = LOADED + dt.timedelta(days=3)
@@ -151,3 +152,8 @@ def test_stream_batches_leave_repeats_to_the_reading(spark, batches, tmp_path):
     for number, rows in enumerate([box.union(box), box]):
         table.add(number, lambda: rows)
     assert sorted(table.read().collect(), key=str) == sorted(box.collect(), key=str)
+
+
+def test_quality_summary_reads_stored_current_lines(spark):
+    """Finding the current lines sorts whole deliveries; the checks share them."""
+    assert windows(catalog.quality_summary(spark, f"{data_root()}/sf0.001")) == 0
