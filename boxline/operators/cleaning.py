@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxline.functions.columns import (
@@ -34,24 +34,37 @@ CLEAN_COLUMNS = (["GAME_ID", "TEAM", "NAME", "ID", "MIN"]
                  + list(PLAIN_STATS.values()) + ["loaded_at"])
 
 
+def has_played() -> Column:
+    """Whether the player of a box row played more than two minutes."""
+    return F.coalesce(read_number("min") > MIN_MINUTES, F.lit(False))
+
+
 def played(current: DataFrame) -> DataFrame:
     """Current box rows of players who played more than two minutes."""
-    minutes = read_number("min")
-    return current.where(F.coalesce(minutes > MIN_MINUTES, F.lit(False)))
+    return current.where(has_played())
 
 
-def clean_box_scores(current: DataFrame) -> DataFrame:
-    """Typed player rows: one per played line of the current box scores."""
+def clean_box_scores(current: DataFrame, unplayed: bool = False) -> DataFrame:
+    """Typed player rows: one per played line of the current box scores.
+
+    With ``unplayed``, the other lines are kept too, with neither name nor numbers.
+    """
     texts = {"MIN": F.col("min")}
     for raw, names in SPLIT_STATS.items():
         texts |= dict(zip(names, made_and_attempted(raw)))
     texts |= {typed: F.col(raw) for raw, typed in PLAIN_STATS.items()}
-    lines = played(current).select(
+    name, numbers = strip_space("name"), read_numbers(list(texts.values()))
+    if unplayed:
+        current = current.withColumn("has_played", has_played())
+        name, numbers = F.when(F.col("has_played"), name), F.when(F.col("has_played"), numbers)
+    else:
+        current = played(current)
+    lines = current.select(
         F.col("game_id").alias("GAME_ID"),
         F.col("team").alias("TEAM"),
-        strip_space("name").alias("NAME"),
+        name.alias("NAME"),
         F.col("player_id").alias("ID"),
-        read_numbers(list(texts.values())).alias("numbers"),
+        numbers.alias("numbers"),
         F.col("loaded_at"),
     )
     return lines.select("GAME_ID", "TEAM", "NAME", "ID", *[F.get("numbers", F.lit(i)).alias(name) for i, name in enumerate(texts)],

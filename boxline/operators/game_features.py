@@ -22,8 +22,8 @@ TEAM_GAME_COLUMNS = (["GAME_ID", "TEAM"] + TOTAL_NAMES + RATE_NAMES
                      + ["points_std", "minutes_std", "Players_counter"])
 
 
-def team_game_totals(clean: DataFrame) -> DataFrame:
-    """One row per (GAME_ID, TEAM): totals, shooting rates, spread, player count.
+def team_game_totals(clean: DataFrame, *more: Column) -> DataFrame:
+    """One row per (GAME_ID, TEAM): totals, shooting rates, spread, player count, and any ``more`` aggregates.
 
     The player count is the size of the set of distinct names rather than a
     DISTINCT aggregate, which Spark would plan as a second shuffle of the
@@ -36,11 +36,12 @@ def team_game_totals(clean: DataFrame) -> DataFrame:
         sample_std("PTS").alias("points_std"),
         sample_std("MIN").alias("minutes_std"),
         F.size(F.collect_set("NAME")).cast("bigint").alias("Players_counter"),
+        *more,
     )
     return totals.select(
         "GAME_ID", "TEAM", *TOTAL_NAMES,
         *[ratio(made, attempted).alias(rate) for rate, made, attempted in RATES],
-        "points_std", "minutes_std", "Players_counter")
+        *totals.columns[2 + len(TOTAL_NAMES):])
 
 
 def game_outcomes(games: DataFrame) -> DataFrame:

@@ -45,12 +45,11 @@ def latest_totals(totals: DataFrame) -> DataFrame:
 def delivered_totals(box_scores: DataFrame) -> DataFrame:
     """Totals of each team-game's latest delivery; null totals where nobody played, to replace earlier ones.
 
-    The load times come from the rows as delivered, so that whole lines are sorted and compared for the totals alone.
+    Lines of players who didn't play stay in, without numbers, so that one pass gives the totals and the load times.
     """
-    deliveries = (box_scores.where("game_id IS NOT NULL AND team IS NOT NULL AND loaded_at IS NOT NULL")
-                  .groupBy(F.col("game_id").alias("GAME_ID"), F.col("team").alias("TEAM")).agg(F.max("loaded_at").alias("loaded_at")))
-    return (deliveries.join(team_game_totals(clean_box_scores(current_box_scores(box_scores))), ["GAME_ID", "TEAM"], "left")
-            .select(*TEAM_GAME_COLUMNS, "loaded_at"))
+    lines = clean_box_scores(current_box_scores(box_scores), unplayed=True)
+    totals = team_game_totals(lines, F.max("loaded_at").alias("loaded_at"), F.count("MIN").alias("played"))
+    return totals.select("GAME_ID", "TEAM", *[F.when(F.col("played") > 0, F.col(c)).alias(c) for c in TEAM_GAME_COLUMNS[2:]], "loaded_at")
 
 
 class GameStatsStore:
@@ -100,7 +99,8 @@ def refresh_game_stats(spark: SparkSession, box_scores: DataFrame, games: DataFr
     new_box = _loaded_since(box_scores, box_mark, until)
     new_games = _loaded_since(games, games_mark, until).select(*GAMES_COLUMNS)
     begun = store.totals.next_batch() > number
-    if not begun and new_box.isEmpty() and new_games.isEmpty():
+    # Results are the smaller table, and usually have new rows whenever box scores do.
+    if not begun and new_games.isEmpty() and new_box.isEmpty():
         return None
     store.totals.add(number, lambda: delivered_totals(new_box))
     store.games.add(number, lambda: new_games)

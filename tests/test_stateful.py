@@ -142,6 +142,7 @@ def test_delivered_lines_are_sorted_for_their_totals_alone(spark, batches):
     untimed = spark.createDataFrame([(3,) + PLAYER_LINES[0][1:] + (None,)], BOX_SCORES_SCHEMA)
     totals = incremental.delivered_totals(batches[0][0].union(untimed))
     assert windows(totals) == 2
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 2, "each of the two tables is read once"
     assert sorted((r["GAME_ID"], r["TEAM"]) for r in totals.collect()) == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
 
 
@@ -154,6 +155,26 @@ def test_stream_batches_leave_repeats_to_the_reading(spark, batches, tmp_path):
     assert sorted(table.read().collect(), key=str) == sorted(box.collect(), key=str)
 
 
+def test_delivered_totals_of_odd_lines(spark):
+    """Invented lines: a played one without a name, and a later delivery in which nobody played."""
+    first = PLAYER_LINES[0]
+    lines = [first[:2] + (None,) + first[3:] + (LOADED,), (2, *first[1:], LOADED), (2, *first[1:4], None, *first[5:], LATER),
+             (None, *first[1:], LOADED), (3, None, *first[2:], LOADED)]
+    totals = {r["GAME_ID"]: r.asDict() for r in incremental.delivered_totals(spark.createDataFrame(lines, BOX_SCORES_SCHEMA)).collect()}
+    assert totals.keys() == {1, 2}
+    assert (totals[1]["points"], totals[1]["Players_counter"], totals[1]["loaded_at"]) == (12.0, 0, LOADED)
+    assert totals[2].pop("loaded_at") == LATER
+    assert {k for k, v in totals[2].items() if v is not None} == {"GAME_ID", "TEAM"}
+
+
+def test_new_results_spare_a_look_at_the_box_scores(spark, batches, tmp_path, monkeypatch):
+    (box, _), (games, _) = batches
+    looked_at, real = [], type(box).isEmpty
+    monkeypatch.setattr(type(box), "isEmpty", lambda df: looked_at.append("fg" in df.columns) or real(df))
+    incremental.refresh_game_stats(spark, box, games, str(tmp_path))
+    assert looked_at == [False]
+
+
 def test_quality_summary_reads_stored_current_lines(spark):
     """Finding the current lines sorts whole deliveries; the checks share them."""
     assert windows(catalog.quality_summary(spark, f"{data_root()}/sf0.001")) == 0
